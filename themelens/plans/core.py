@@ -16,7 +16,7 @@ joins them to the same context.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +69,12 @@ def call_context(tables: Tables, window: DateWindow, region: str | None = config
     """
     scalar = _dated(filters.eligible_calls(tables.speech_calls, window, min_duration,
                                            require_transcript_array=False))
-    keys = enrich.deal_days(scalar)
+    return context_for_keys(enrich.deal_days(scalar), tables, window, region, roles_by_day)
+
+
+def context_for_keys(keys: DataFrame, tables: Tables, window: DateWindow, region: str | None = config.REP_REGION,
+                     roles_by_day: DataFrame | None = None) -> DataFrame:
+    """Context rows for given ``(opportunity_id, call_date)`` keys (e.g. those of one stream batch)."""
     if roles_by_day is None:
         roles_by_day = enrich.owner_roles_on_day(tables.user_snapshots, window)
     return enrich.deal_day_context(keys, tables.opportunities, tables.accounts, roles_by_day,
@@ -80,11 +85,20 @@ def prospect_sentences_detail(tables: Tables, window: DateWindow, region: str |
                               roles_by_day: DataFrame | None = None,
                               min_duration: float = config.MIN_DURATION_MINUTES,
                               min_chars: int = config.MIN_SENTENCE_CHARS,
-                              extra_call_columns: Sequence[str] = ()) -> DataFrame:
-    """Prospect sentences with every context column (deal, account, owner, raw labels, e-mail)."""
+                              extra_call_columns: Sequence[str] = (),
+                              before_join: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Prospect sentences with every context column (deal, account, owner, raw labels, e-mail).
+
+    Sentence rows carry ``n_chars`` (code points of the text). ``before_join`` runs on
+    the sentence rows before they meet the context, so per-sentence work (pattern
+    tests, filters) is done once per sentence and only what it keeps is joined.
+    """
     calls = eligible_calls(tables, window, min_duration)
     keep = [*CALL_COLUMNS, *extra_call_columns]
     sentences = transcripts.prospect_sentence_rows(calls, keep, min_chars)
+    sentences = sentences.withColumn("n_chars", F.length("speaker_text").cast("long"))
+    if before_join is not None:
+        sentences = before_join(sentences)
     ctx = call_context(tables, window, region, roles_by_day, min_duration)
     return sentences.join(ctx, ["opportunity_id", "call_date"])
 

@@ -6,6 +6,10 @@ instant), but UTC sessions make displayed timestamps agree with the data.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -34,9 +38,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     Written tables and streaming checkpoints live under it, so they survive the loss
     of any executor. Raises when neither is set.
     """
-    value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables and checkpoints")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables and checkpoints")
+        # A single-machine session has no shared folder to name; a fresh local one serves.
+        value = tempfile.mkdtemp(prefix="themelens-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder under the checkpoint root, for one run's written tables."""
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
