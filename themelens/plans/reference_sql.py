@@ -242,3 +242,266 @@ def render_exprs(sql: str, start_expr: str, end_expr: str) -> str:
 def render_rolling(sql: str, days: int = 90) -> str:
     """The window of the ``days`` days ending at the end of the calls' span."""
     return render_exprs(sql, f"{FULL_SPAN_END} - {days}", FULL_SPAN_END)
+
+
+# ---------------------------------------------------------------------------
+# Oracles of the derived views. They build on a detail view of the prospect
+# sentences that keeps the deal, account, owner and speaker e-mail as well.
+
+PROSPECT_DETAIL = (
+    PROSPECT_SENTENCES
+    .replace("c.transcript_details, c.attendee_details\n    FROM c",
+             "c.transcript_details, c.attendee_details, o.opportunity_id, o.account_id, o.owner_id,\n"
+             "           a.account_subregion, c.call_duration_minutes, c.loaded_at\n    FROM c")
+    .replace("is_plus_acquisition, st.speaker_text AS speaker_text\nFROM sentences x",
+             "is_plus_acquisition, st.speaker_text AS speaker_text, st.speaker_email AS speaker_email,\n"
+             "       opportunity_id, account_id, owner_id, account_subregion, call_duration_minutes, loaded_at\n"
+             "FROM sentences x")
+)
+
+STAGE_GROUP_SQL = """CASE WHEN current_stage_name IN ('Pre-Qualified', 'Demonstrate', 'Solution') THEN 'Early-Stage'
+               WHEN current_stage_name IN ('Envision', 'Deal Craft') THEN 'Late-Stage'
+               WHEN current_stage_name = 'Closed Won' THEN 'Closed Won'
+               WHEN current_stage_name = 'Closed Lost' THEN 'Closed Lost'
+               ELSE 'Other' END"""
+
+_THEME_LIST = ", ".join(THEME_NAMES)
+
+
+def _tagged(source: str) -> str:
+    return f"""(SELECT d.*, (SELECT coalesce(list(l.theme ORDER BY l.theme_id), []) FROM theme_lexicon l
+                     WHERE regexp_matches(lower(d.speaker_text), l.pattern)) AS matched
+    FROM ({source}) d)"""
+
+
+def _counts_by(extra_keys: str) -> str:
+    cols = ",\n       ".join(f"count(*) FILTER (WHERE list_contains(matched, '{t}')) AS {t}" for t in THEME_NAMES)
+    keys = _KEYS + (", " + extra_keys if extra_keys else "")
+    return f"SELECT {keys},\n       {cols}\nFROM {_tagged(PROSPECT_DETAIL)} GROUP BY {keys}"
+
+
+def _long_shares(source: str, keys: str, digits: bool = True) -> str:
+    k = "count(*) FILTER (WHERE hits >= 1)"
+    n = "count(DISTINCT event_id)"
+    share = f"CAST((2000 * {k} + {n}) // (2 * {n}) AS DOUBLE) / 1000.0" if digits else f"{k} / {n}"
+    return f"""SELECT {keys}, theme, {n} AS total_calls, {share} AS share
+FROM (UNPIVOT ({source}) ON {_THEME_LIST} INTO NAME theme VALUE hits)
+GROUP BY {keys}, theme"""
+
+
+STAGED_CLOSED = f"""SELECT * FROM ({CALL_THEMES_STAGED})
+WHERE stage_group IN ('Closed Won', 'Closed Lost') AND apac_subregion <> 'Other / Unclassified'"""
+
+STAGED_CLASSIFIED = f"SELECT * FROM ({CALL_THEMES_STAGED}) WHERE apac_subregion <> 'Other / Unclassified'"
+
+THEME_WEEKLY_TREND = _long_shares(
+    f"SELECT *, CAST(date_trunc('week', call_date) AS DATE) AS week_start FROM ({STAGED_CLASSIFIED})",
+    "week_start, apac_subregion")
+THEME_PREVALENCE_BY_SENTIMENT = _long_shares(STAGED_CLOSED, "call_sentiment, stage_group")
+THEME_PREVALENCE_BY_PRODUCT = _long_shares(STAGED_CLOSED, "primary_product_interest, stage_group")
+
+THEME_HIT_HISTOGRAM = f"""
+WITH long AS (UNPIVOT ({CALL_THEME_COUNTS}) ON {_THEME_LIST} INTO NAME theme VALUE hits),
+buckets(bucket, lo, hi) AS (VALUES ('0', 0, 0), ('1', 1, 1), ('2', 2, 2), ('3-4', 3, 4), ('5-9', 5, 9),
+                                   ('10+', 10, 1000000000)),
+themes AS (SELECT theme FROM theme_lexicon)
+SELECT t.theme, b.bucket, count(l.hits) AS n_rows
+FROM themes t CROSS JOIN buckets b
+LEFT JOIN long l ON l.theme = t.theme AND l.hits BETWEEN b.lo AND b.hi
+GROUP BY t.theme, b.bucket
+"""
+
+def _entity_profile(entity: str) -> str:
+    sums = ", ".join(f"sum({t}) AS {t}" for t in THEME_NAMES)
+    return f"""
+WITH rows AS ({_counts_by(entity)}),
+per_call AS (UNPIVOT (SELECT {entity}, event_id, {sums}
+                      FROM rows GROUP BY {entity}, event_id) ON {_THEME_LIST} INTO NAME theme VALUE hits)
+SELECT {entity}, theme, count(*) AS n_calls, count(*) FILTER (WHERE hits >= 1) AS calls_raising,
+       count(*) FILTER (WHERE hits >= 1) / count(*) AS share
+FROM per_call GROUP BY {entity}, theme
+"""
+
+
+ACCOUNT_THEME_PROFILE = _entity_profile("account_id")
+OWNER_THEME_PROFILE = _entity_profile("owner_id")
+
+DEAL_THEME_PROFILE = f"""
+WITH latest AS (SELECT event_id, arg_max(opportunity_id, loaded_at) AS opportunity_id FROM calls GROUP BY event_id),
+rows AS (SELECT c.*, l.opportunity_id FROM ({CALL_THEME_COUNTS}) c JOIN latest l USING (event_id)),
+per_call AS (UNPIVOT (SELECT opportunity_id, event_id, {', '.join(f'sum({t}) AS {t}' for t in THEME_NAMES)}
+                      FROM rows GROUP BY opportunity_id, event_id) ON {_THEME_LIST} INTO NAME theme VALUE hits)
+SELECT opportunity_id, theme, count(*) AS n_calls, count(*) FILTER (WHERE hits >= 1) AS calls_raising,
+       CAST(sum(hits) AS BIGINT) AS sentence_hits
+FROM per_call GROUP BY opportunity_id, theme
+"""
+
+PROSPECT_ENGAGEMENT_PER_CALL = f"""
+SELECT event_id, count(*) AS n_sentences, count(DISTINCT speaker_email) AS n_speakers,
+       CAST(sum(length(speaker_text)) AS BIGINT) AS total_chars, CAST(max(length(speaker_text)) AS BIGINT) AS longest_chars
+FROM ({PROSPECT_DETAIL}) GROUP BY event_id
+"""
+
+MULTI_THEME_SENTENCES = f"""
+SELECT event_id, call_date, speaker_text, CAST(len(matched) AS INTEGER) AS n_themes, matched AS themes
+FROM {_tagged(PROSPECT_DETAIL)} WHERE len(matched) >= 4
+"""
+
+QUOTE_SEARCH = f"""
+SELECT event_id, call_date, apac_subregion, current_stage_name, rep_segment, speaker_text
+FROM ({PROSPECT_DETAIL})
+WHERE regexp_matches(lower(speaker_text), '(?:move|moving|switch|switching|migrate|migrating) (?:from|off)')
+"""
+
+THEME_QUOTES_PER_THEME = f"""
+SELECT theme, CAST(rank AS INTEGER) AS rank, call_date, apac_subregion, current_stage_name, speaker_text FROM (
+  SELECT theme, call_date, apac_subregion, current_stage_name, speaker_text,
+         row_number() OVER (PARTITION BY theme ORDER BY call_date DESC, apac_subregion ASC NULLS FIRST,
+                            current_stage_name ASC NULLS FIRST, speaker_text ASC NULLS FIRST) AS rank
+  FROM (SELECT *, unnest(matched) AS theme FROM {_tagged(PROSPECT_DETAIL)})
+) WHERE rank <= 20
+"""
+
+THEME_TERM_COVERAGE = f"""
+WITH t AS (SELECT * FROM {_tagged(PROSPECT_DETAIL)}),
+total AS (SELECT count(*) AS n FROM t)
+SELECT l.theme_id, l.theme,
+       (SELECT count(*) FROM t WHERE list_contains(t.matched, l.theme)) AS n_sentences,
+       (SELECT count(DISTINCT event_id) FROM t WHERE list_contains(t.matched, l.theme)) AS n_calls,
+       CASE WHEN (SELECT n FROM total) > 0 THEN
+            (SELECT count(*) FROM t WHERE list_contains(t.matched, l.theme)) / (SELECT n FROM total) END
+         AS share_of_sentences
+FROM theme_lexicon l
+"""
+
+UNMAPPED_LABEL_VALUES = f"""
+WITH d AS (SELECT *, {STAGE_GROUP_SQL} AS stage_group FROM ({PROSPECT_DETAIL}))
+SELECT 'subregion' AS mapping, account_subregion AS raw_value, count(*) AS n_sentences,
+       count(DISTINCT event_id) AS n_calls FROM d WHERE apac_subregion = 'Other / Unclassified' GROUP BY 2
+UNION ALL
+SELECT 'segment', rep_segment, count(*), count(DISTINCT event_id) FROM d WHERE segment_bucket = 'other' GROUP BY 2
+UNION ALL
+SELECT 'stage', current_stage_name, count(*), count(DISTINCT event_id) FROM d WHERE stage_group = 'Other' GROUP BY 2
+"""
+
+DAILY_CALL_VOLUME = f"""
+WITH per_call AS (SELECT call_date, apac_subregion, event_id, count(*) AS n, max(call_duration_minutes) AS d
+                  FROM ({PROSPECT_DETAIL}) GROUP BY ALL)
+SELECT call_date, apac_subregion, count(*) AS analysed_calls, CAST(sum(n) AS BIGINT) AS sentences,
+       avg(d) AS avg_duration
+FROM per_call GROUP BY call_date, apac_subregion
+"""
+
+CALLS_VALIDATION_QUARANTINE = """
+WITH r AS (
+  SELECT event_id, loaded_at, list_filter([
+    CASE WHEN event_start IS NULL THEN 'null_start' END,
+    CASE WHEN call_duration_minutes IS NULL OR call_duration_minutes < 0 THEN 'bad_duration' END,
+    CASE WHEN (has_transcript IS TRUE AND (transcript_details IS NULL OR len(transcript_details) = 0))
+           OR (has_transcript IS FALSE AND coalesce(len(transcript_details), 0) > 0) THEN 'flag_mismatch' END,
+    CASE WHEN has_transcript IS NULL THEN 'null_flag' END,
+    CASE WHEN opportunity_id IS NULL THEN 'no_opportunity' END,
+    CASE WHEN attendee_details IS NULL OR len(attendee_details) = 0 THEN 'no_attendees' END,
+    CASE WHEN coalesce(len(list_filter(attendee_details,
+              lambda a: a.is_employee IS TRUE AND a.attendee_email IS NULL)), 0) > 0 THEN 'null_employee_email' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM calls)
+SELECT event_id, loaded_at, reasons FROM r WHERE len(reasons) > 0
+"""
+
+OPPORTUNITY_KEY_CONFLICTS = """
+SELECT opportunity_id, count(*) AS n_rows, count(DISTINCT current_stage_name) AS n_stages,
+       coalesce(list_sort(list(DISTINCT current_stage_name) FILTER (WHERE current_stage_name IS NOT NULL)), [])
+         AS stages
+FROM opportunities GROUP BY opportunity_id HAVING count(*) >= 2
+"""
+
+SNAPSHOT_ROLE_CONFLICTS = """
+SELECT date, user_id, list_sort(list(DISTINCT user_role) FILTER (WHERE user_role IS NOT NULL)) AS roles,
+       count(*) AS n_rows
+FROM user_snapshots GROUP BY date, user_id HAVING count(DISTINCT user_role) >= 2
+"""
+
+OWNER_SNAPSHOT_GAPS = """
+WITH c AS (SELECT event_id, opportunity_id, CAST(timezone('UTC', event_start) AS DATE) AS call_date FROM calls)
+SELECT DISTINCT c.event_id, c.call_date, c.opportunity_id, o.owner_id
+FROM c JOIN opportunities o ON c.opportunity_id = o.opportunity_id
+WHERE o.owner_id IS NOT NULL AND c.call_date >= {start} AND c.call_date < {end}
+  AND NOT EXISTS (SELECT 1 FROM user_snapshots s WHERE s.user_id = o.owner_id AND s.date = c.call_date)
+"""
+
+ORPHAN_CALL_DEALS = """
+WITH c AS (SELECT event_id, opportunity_id, CAST(timezone('UTC', event_start) AS DATE) AS call_date FROM calls),
+o AS (SELECT * FROM c WHERE opportunity_id IS NULL
+        OR opportunity_id NOT IN (SELECT opportunity_id FROM opportunities))
+SELECT event_id, CASE WHEN bool_or(opportunity_id IS NULL) THEN 'null_id' ELSE 'unknown_id' END AS reason,
+       max(call_date) AS call_date
+FROM o GROUP BY event_id
+"""
+
+LATE_ARRIVAL_SUMMARY = """
+WITH r AS (SELECT CAST(timezone('UTC', event_start) AS DATE) AS call_date,
+                  CAST(floor((epoch_us(loaded_at) - epoch_us(event_start)) / 86400000000.0) AS BIGINT) AS lag_days
+           FROM calls WHERE event_start IS NOT NULL)
+SELECT call_date, count(*) AS n_rows, count(*) FILTER (WHERE lag_days >= 2) AS n_late, max(lag_days) AS max_lag_days,
+       count(*) FILTER (WHERE lag_days >= 2) / count(*) AS p_late
+FROM r GROUP BY call_date
+"""
+
+TRANSCRIPT_TEXT_PROFILE = """
+WITH s AS (SELECT CAST(timezone('UTC', event_start) AS DATE) AS call_date, unnest(tr.full_transcript) AS st
+           FROM (SELECT event_start, unnest(transcript_details) AS tr FROM calls WHERE event_start IS NOT NULL))
+SELECT call_date, count(*) AS n_sentences,
+       count(*) FILTER (WHERE st.speaker_text IS NULL) AS n_null_text,
+       count(*) FILTER (WHERE length(st.speaker_text) < 30) AS n_short,
+       count(*) FILTER (WHERE length(st.speaker_text) > 1000) AS n_long,
+       count(*) FILTER (WHERE regexp_matches(st.speaker_text, '[^\\x00-\\x7F]')) AS n_non_ascii,
+       count(*) FILTER (WHERE st.speaker_text LIKE '%' || chr(13) || '%'
+                         OR st.speaker_text LIKE '%' || chr(8232) || '%') AS n_odd_breaks,
+       CAST(max(length(st.speaker_text)) AS BIGINT) AS max_chars
+FROM s GROUP BY call_date
+"""
+
+OWNER_ROLE_INTERVALS = """
+WITH d AS (SELECT DISTINCT user_id, user_role, date FROM user_snapshots WHERE user_role IS NOT NULL),
+g AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY user_id, user_role ORDER BY date) AS INTEGER) AS grp FROM d)
+SELECT user_id, user_role, min(date) AS valid_from, max(date) AS valid_to,
+       CAST(max(date) - min(date) + 1 AS INTEGER) AS n_days
+FROM g GROUP BY user_id, user_role, grp
+"""
+
+OWNER_ROLE_TRANSITIONS = f"""
+WITH i AS ({OWNER_ROLE_INTERVALS}),
+s AS (SELECT user_id, user_role AS to_role,
+             lag(user_role) OVER (PARTITION BY user_id ORDER BY valid_from, user_role) AS from_role FROM i)
+SELECT from_role, to_role, count(DISTINCT user_id) AS n_users, count(*) AS n_transitions
+FROM s WHERE from_role IS NOT NULL AND from_role <> to_role GROUP BY from_role, to_role
+"""
+
+STAGE_SEGMENT_MIX_ORACLE = STAGE_SEGMENT_MIX
+
+BY_NAME.update({
+    "theme_weekly_trend": THEME_WEEKLY_TREND,
+    "theme_prevalence_by_sentiment": THEME_PREVALENCE_BY_SENTIMENT,
+    "theme_prevalence_by_product": THEME_PREVALENCE_BY_PRODUCT,
+    "theme_hit_histogram": THEME_HIT_HISTOGRAM,
+    "account_theme_profile": ACCOUNT_THEME_PROFILE,
+    "owner_theme_profile": OWNER_THEME_PROFILE,
+    "deal_theme_profile": DEAL_THEME_PROFILE,
+    "prospect_engagement_per_call": PROSPECT_ENGAGEMENT_PER_CALL,
+    "multi_theme_sentences": MULTI_THEME_SENTENCES,
+    "quote_search": QUOTE_SEARCH,
+    "theme_quotes_per_theme": THEME_QUOTES_PER_THEME,
+    "theme_term_coverage": THEME_TERM_COVERAGE,
+    "unmapped_label_values": UNMAPPED_LABEL_VALUES,
+    "daily_call_volume": DAILY_CALL_VOLUME,
+    "calls_validation_quarantine": CALLS_VALIDATION_QUARANTINE,
+    "opportunity_key_conflicts": OPPORTUNITY_KEY_CONFLICTS,
+    "snapshot_role_conflicts": SNAPSHOT_ROLE_CONFLICTS,
+    "owner_snapshot_gaps": OWNER_SNAPSHOT_GAPS,
+    "orphan_call_deals": ORPHAN_CALL_DEALS,
+    "late_arrival_summary": LATE_ARRIVAL_SUMMARY,
+    "transcript_text_profile": TRANSCRIPT_TEXT_PROFILE,
+    "owner_role_intervals": OWNER_ROLE_INTERVALS,
+    "owner_role_transitions": OWNER_ROLE_TRANSITIONS,
+})
