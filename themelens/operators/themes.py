@@ -113,11 +113,12 @@ def per_call_row_counts(eligible: DataFrame, lexicon: Lexicon, keep: Sequence[st
                         min_chars: int = config.MIN_SENTENCE_CHARS) -> DataFrame:
     """Per call row: ``keep`` columns, ``n_sentences`` surviving and one count per theme.
 
-    Rows whose sentences all drop out are removed, as they give no prospect sentence.
+    Rows whose sentences all drop out stay, with ``n_sentences = 0``; consumers drop
+    them after aggregating (``HAVING``). A row filter on the array here would be pushed
+    by the optimizer below the scan's rebalancing and compute the array twice.
     """
     kept = speech.prospect_sentences_array("transcript_details", "attendee_details", min_chars)
     staged = eligible.select(*keep, speech.lower_texts(kept).alias("_texts"))
-    staged = staged.where(F.size("_texts") > 0)
     return staged.select(
         *keep,
         F.size("_texts").cast("long").alias("n_sentences"),
@@ -126,8 +127,10 @@ def per_call_row_counts(eligible: DataFrame, lexicon: Lexicon, keep: Sequence[st
 
 
 def call_themes(rows: DataFrame, lexicon: Lexicon, keys: Sequence[str] = CALL_KEYS) -> DataFrame:
-    """Sums per-row theme counts by the call keys: one row per distinct key combination."""
-    return rows.groupBy(*keys).agg(*[F.sum(t.theme).cast("long").alias(t.theme) for t in lexicon.themes])
+    """Sums per-row theme counts by the call keys: one row per key combination with a prospect sentence."""
+    sums = rows.groupBy(*keys).agg(F.sum("n_sentences").alias("_n"),
+                                   *[F.sum(t.theme).cast("long").alias(t.theme) for t in lexicon.themes])
+    return sums.where(F.col("_n") > 0).drop("_n")
 
 
 def theme_flags(sentences: DataFrame, lexicon: Lexicon, text: str = "speaker_text") -> DataFrame:

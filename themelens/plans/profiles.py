@@ -40,7 +40,10 @@ def entity_theme_profile(rows: DataFrame, entity: str, theme_names: Sequence[str
     Two plain aggregations instead of 22 distinct counts: first per (entity, call),
     then per entity, so no ``Expand`` multiplies the rows.
     """
-    per_call = rows.groupBy(entity, "event_id").agg(*[F.sum(t).alias(t) for t in theme_names])
+    per_call = rows.groupBy(entity, "event_id").agg(*[F.sum(t).alias(t) for t in theme_names],
+                                                    *_sentences_sum(rows))
+    if "n_sentences" in rows.columns:
+        per_call = per_call.where(F.col("n_sentences") > 0)
     aggs = [F.count(F.lit(1)).alias("n_calls")]
     aggs += [F.count_if(F.col(t) >= 1).alias(f"_r{i}") for i, t in enumerate(theme_names)]
     fields = {"calls_raising": "_r{i}"}
@@ -58,6 +61,10 @@ def entity_theme_profile(rows: DataFrame, entity: str, theme_names: Sequence[str
     return out
 
 
+def _sentences_sum(rows: DataFrame) -> list:
+    return [F.sum("n_sentences").alias("n_sentences")] if "n_sentences" in rows.columns else []
+
+
 def deal_theme_profile(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None) -> DataFrame:
     """Per deal and theme: calls, calls raising it and sentence hits, over the window.
 
@@ -198,12 +205,17 @@ def _sentence_count_rows(tables: Tables, window: DateWindow, extra: Sequence[str
     return core.call_theme_rows(tables, window, EMPTY_LEXICON, extra_call_columns=extra)
 
 
+def _calls_with_sentences() -> Column:
+    """Distinct calls among rows that carry at least one prospect sentence."""
+    return F.count_distinct(F.when(F.col("n_sentences") > 0, F.col("event_id"))).alias("n_calls")
+
+
 def stage_segment_mix(tables: Tables, window: DateWindow) -> DataFrame:
     """Calls and prospect sentences by sub-region, segment bucket and stage group."""
     rows = enrich.bucket_stage(_sentence_count_rows(tables, window))
-    return rows.groupBy("apac_subregion", "segment_bucket", "stage_group").agg(
-        F.count_distinct("event_id").alias("n_calls"), F.sum("n_sentences").cast("long").alias("n_sentences")
-    )
+    out = rows.groupBy("apac_subregion", "segment_bucket", "stage_group").agg(
+        _calls_with_sentences(), F.sum("n_sentences").cast("long").alias("n_sentences"))
+    return out.where(F.col("n_sentences") > 0)
 
 
 def theme_term_coverage(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None) -> DataFrame:
@@ -212,7 +224,7 @@ def theme_term_coverage(tables: Tables, window: DateWindow, lexicon: Lexicon | N
     names = lexicon.names
     rows = core.call_theme_rows(tables, window, lexicon)
     per_call = rows.groupBy("event_id").agg(F.sum("n_sentences").alias("n_sentences"),
-                                            *[F.sum(t).alias(t) for t in names])
+                                            *[F.sum(t).alias(t) for t in names]).where(F.col("n_sentences") > 0)
     totals = per_call.agg(
         F.coalesce(F.sum("n_sentences"), F.lit(0)).cast("long").alias("_all"),
         *[F.coalesce(F.sum(t), F.lit(0)).cast("long").alias(f"_s{i}") for i, t in enumerate(names)],
@@ -241,9 +253,9 @@ def unmapped_label_values(tables: Tables, window: DateWindow) -> DataFrame:
             for name, raw, test in parts
         ])).alias("_m"),
     ).where(F.col("_m").isNotNull())
-    return tagged.groupBy(F.col("_m.mapping").alias("mapping"), F.col("_m.raw_value").alias("raw_value")).agg(
-        F.sum("n_sentences").cast("long").alias("n_sentences"), F.count_distinct("event_id").alias("n_calls")
-    )
+    out = tagged.groupBy(F.col("_m.mapping").alias("mapping"), F.col("_m.raw_value").alias("raw_value")).agg(
+        F.sum("n_sentences").cast("long").alias("n_sentences"), _calls_with_sentences())
+    return out.where(F.col("n_sentences") > 0)
 
 
 def employee_exclusion_effect(tables: Tables, window: DateWindow) -> DataFrame:
@@ -272,7 +284,7 @@ def daily_call_volume(tables: Tables, window: DateWindow) -> DataFrame:
     """Analysed calls, prospect sentences and average duration per day and sub-region."""
     rows = _sentence_count_rows(tables, window, extra=("call_duration_minutes",))
     per_call = rows.groupBy("call_date", "apac_subregion", "event_id").agg(
-        F.sum("n_sentences").alias("n"), F.max("call_duration_minutes").alias("d"))
+        F.sum("n_sentences").alias("n"), F.max("call_duration_minutes").alias("d")).where(F.col("n") > 0)
     return per_call.groupBy("call_date", "apac_subregion").agg(
         F.count(F.lit(1)).alias("analysed_calls"), F.sum("n").cast("long").alias("sentences"),
         F.avg("d").alias("avg_duration"),
