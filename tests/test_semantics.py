@@ -75,3 +75,20 @@ def test_null_transcript_keeps_the_other(spark):
         T.StructField("full_transcript", T.ArrayType(sent))])))])
     df = spark.createDataFrame([([(None,), ([("a", "x"), ("b", "y")],)],)], schema)
     assert len(df.select(all_sentences("td").alias("s")).first().s) == 2
+
+
+@pytest.mark.parametrize("pattern", [
+    r"(?:cost|price|sign.?off)", r"(?:\bai\b|copilot)", r"(?:how (?:fast|long)|migrate.*(?:month|day))",
+    r"(?:pos |point.of.sale)", r"(?:net.?(?:30|60))", r"(?:ab?c|x)", r"plain", r"(?:a|)",
+])
+def test_fast_matching_agrees_with_regex(spark, pattern):
+    from themelens.functions.regex import fast_matches
+
+    # Made-up strings chosen to sit on the edges of the patterns above.
+    texts = ["cost", "signoff now", "sign-off", "new ai tool", "said", "how fast", "how  fast", "migrate in a month",
+             "migrate\\nmonth", "pos terminal", "pos.", "point of sale", "net30", "net-60", "ac", "abc", "x", "",
+             None, "go\\rlive", "plainly"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(fast_matches(F.col("t"), pattern).alias("f"), matches_lowered("t", pattern).alias("m"),
+                     F.col("t").rlike(re2_to_java(pattern)).alias("r")).collect()
+    assert [r.f for r in rows] == [r.r for r in rows]

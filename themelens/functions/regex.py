@@ -111,4 +111,122 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def matches_lowered(text: Column | str, pattern: str) -> Column:
     """True when the lower-cased ``text`` contains a match of the RE2 ``pattern``."""
-    return matches(lowered(text), pattern)
+    return fast_matches(lowered(text), pattern)
+
+
+_META = set("\\.^$|?*+()[]{}")
+
+
+def top_level_alternatives(pattern: str) -> list[str]:
+    """Split an RE2 pattern into its top-level alternatives.
+
+    A single non-capturing group around the whole pattern is looked through, so
+    ``(?:a|b(?:c|d))`` gives ``["a", "b(?:c|d)"]``. Patterns with inline flags are
+    returned whole.
+    """
+    body = pattern
+    if body.startswith("(?:") and _closing_paren(body, 0) == len(body) - 1:
+        body = body[3:-1]
+    if body.startswith("(?") and not body.startswith("(?:"):
+        return [pattern]
+    parts, depth, start, i, in_class = [], 0, 0, 0, False
+    while i < len(body):
+        c = body[i]
+        if c == "\\":
+            i += 2
+            continue
+        if in_class:
+            in_class = c != "]"
+        elif c == "[":
+            in_class = True
+        elif c == "(":
+            depth += 1
+        elif c == ")":
+            depth -= 1
+        elif c == "|" and depth == 0:
+            parts.append(body[start:i])
+            start = i + 1
+        i += 1
+    parts.append(body[start:])
+    return parts
+
+
+def _closing_paren(pattern: str, open_at: int) -> int:
+    depth, i, in_class = 0, open_at, False
+    while i < len(pattern):
+        c = pattern[i]
+        if c == "\\":
+            i += 2
+            continue
+        if in_class:
+            in_class = c != "]"
+        elif c == "[":
+            in_class = True
+        elif c == "(":
+            depth += 1
+        elif c == ")":
+            depth -= 1
+            if depth == 0:
+                return i
+        i += 1
+    return -1
+
+
+def split_literals(pattern: str) -> tuple[list[str], str | None]:
+    """``(literal terms, RE2 pattern for the other terms or None)`` of a pattern's alternation.
+
+    A text contains a match of an alternation exactly when it contains one of the
+    alternatives, so literal alternatives can be tested with a plain substring search.
+    """
+    literals, others = [], []
+    for alt in top_level_alternatives(pattern):
+        if alt and not (set(alt) & _META):
+            literals.append(alt)
+        else:
+            others.append(alt)
+    rest = None if not others else (others[0] if len(others) == 1 else "(?:" + "|".join(others) + ")")
+    return literals, rest
+
+
+def required_literal(alternative: str) -> str | None:
+    """A substring every match of ``alternative`` must contain: its leading literal run.
+
+    Leading ``\\b``, ``\\B`` and ``^`` are skipped; a quantifier after the run makes its
+    last character optional, so that character is dropped. Runs shorter than two
+    characters are not worth a test and give ``None``.
+    """
+    i, n = 0, len(alternative)
+    while i < n and (alternative.startswith(("\\b", "\\B"), i) or alternative[i] == "^"):
+        i += 2 if alternative[i] == "\\" else 1
+    run = []
+    while i < n and alternative[i] not in _META:
+        run.append(alternative[i])
+        i += 1
+    if i < n and alternative[i] in "?*+{" and run:
+        run.pop()
+    return "".join(run) if len(run) >= 2 else None
+
+
+def fast_matches(text: Column, pattern: str) -> Column:
+    """Same result as ``matches(text, pattern)``, with far fewer regex evaluations.
+
+    Java's regex engine tries every alternative at every position and Spark decodes
+    the text for each regex call. Literal alternatives become substring searches on
+    the UTF-8 bytes; each other alternative runs its regex only when the text holds
+    the literal run the alternative starts with.
+    """
+    alternatives = top_level_alternatives(pattern)
+    tests = []
+    for alt in alternatives:
+        if alt and not (set(alt) & _META):
+            tests.append(text.contains(F.lit(alt)))
+            continue
+        regex = text.rlike(re2_to_java(alt))
+        prefix = required_literal(alt)
+        tests.append(text.contains(F.lit(prefix)) & regex if prefix else regex)
+    if not tests:
+        return text.rlike(re2_to_java(pattern))
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return out

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import config
+from .regex import fast_matches
 
 
 def all_sentences(transcripts: Column | str = "transcript_details") -> Column:
@@ -65,6 +66,6 @@ def lower_texts(sentences: Column) -> Column:
     return F.transform(sentences, lambda s: F.lower(s["speaker_text"]))
 
 
-def count_matching(lowered_texts: Column, java_pattern: str) -> Column:
-    """Number of texts in the array containing a match of an already translated pattern."""
-    return F.size(F.filter(lowered_texts, lambda x: x.rlike(java_pattern))).cast("long")
+def count_matching(lowered_texts: Column, pattern: str) -> Column:
+    """Number of texts in the array containing a match of the RE2 ``pattern``."""
+    return F.size(F.filter(lowered_texts, lambda x: fast_matches(x, pattern))).cast("long")

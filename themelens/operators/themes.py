@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import re2_to_java, speech
+from ..functions.regex import fast_matches
 
 # The lexicon is configuration; more rows than this means the wrong table was passed.
 MAX_THEMES = 1_000
@@ -106,7 +107,7 @@ class Lexicon:
 
 def theme_count_columns(lowered_texts: Column, lexicon: Lexicon) -> list[Column]:
     """One BIGINT count per theme over an array of lower-cased texts."""
-    return [speech.count_matching(lowered_texts, t.java_pattern).alias(t.theme) for t in lexicon.themes]
+    return [speech.count_matching(lowered_texts, t.pattern).alias(t.theme) for t in lexicon.themes]
 
 
 def per_call_row_counts(eligible: DataFrame, lexicon: Lexicon, keep: Sequence[str],
@@ -138,12 +139,12 @@ def theme_flags(sentences: DataFrame, lexicon: Lexicon, text: str = "speaker_tex
     low = F.lower(F.col(text))
     staged = sentences.withColumn("_low", low)
     return staged.select(
-        *sentences.columns, *[F.col("_low").rlike(t.java_pattern).alias(t.theme) for t in lexicon.themes]
+        *sentences.columns, *[fast_matches(F.col("_low"), t.pattern).alias(t.theme) for t in lexicon.themes]
     )
 
 
 def matched_theme_names(text: Column, lexicon: Lexicon) -> Column:
     """Array of the names of the themes whose pattern the lower-cased ``text`` matches, in lexicon order."""
     low = F.lower(text)
-    names = [F.when(low.rlike(t.java_pattern), F.lit(t.theme)) for t in lexicon.themes]
+    names = [F.when(fast_matches(low, t.pattern), F.lit(t.theme)) for t in lexicon.themes]
     return F.filter(F.array(*names), lambda x: x.isNotNull())
