@@ -25,6 +25,15 @@ def round_half_up_ratio(numerator: Column, denominator: Column, digits: int = co
     return F.when(n > 0, quotient.cast("long") / F.lit(float(scale))).otherwise(F.lit(None).cast("double"))
 
 
+def round_half_up_sql(numerator: str, denominator: str, digits: int = config.SHARE_DIGITS) -> Column:
+    """:func:`round_half_up_ratio` over two column names, as one SQL expression."""
+    scale = 10**digits
+    k, n = f"CAST({numerator} AS BIGINT)", f"CAST({denominator} AS BIGINT)"
+    top, bottom = f"({2 * scale} * {k} + {n})", f"(2 * {n})"
+    return F.expr(f"CASE WHEN {n} > 0 THEN CAST(({top} - pmod({top}, {bottom})) DIV {bottom} AS DOUBLE) / "
+                  f"CAST({scale} AS DOUBLE) END")
+
+
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """Unrounded ``numerator / denominator``; NULL on a zero or NULL denominator."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import config
-from .regex import fast_matches
+from .regex import fast_matches_sql
 
 
 def all_sentences(transcripts: Column | str = "transcript_details") -> Column:
@@ -66,6 +66,9 @@ def lower_texts(sentences: Column) -> Column:
     return F.transform(sentences, lambda s: F.lower(s["speaker_text"]))
 
 
-def count_matching(lowered_texts: Column, pattern: str) -> Column:
-    """Number of texts in the array containing a match of the RE2 ``pattern``."""
-    return F.size(F.filter(lowered_texts, lambda x: fast_matches(x, pattern))).cast("long")
+def count_matching(lowered_texts: str, pattern: str) -> Column:
+    """Number of texts in the array column ``lowered_texts`` containing a match of the RE2 ``pattern``.
+
+    Built as one SQL expression so a large lexicon costs one call to the JVM per theme.
+    """
+    return F.expr(f"CAST(size(filter({lowered_texts}, x -> {fast_matches_sql('x', pattern)})) AS BIGINT)")

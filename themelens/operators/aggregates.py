@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions import round_half_up_ratio, rows_at_least, safe_ratio
+from ..functions import rows_at_least, safe_ratio
+from ..functions.metrics import round_half_up_sql
 
 
 def distinct_calls(approx_rsd: float | None = None, col: str = "event_id") -> Column:
@@ -40,12 +41,13 @@ def share_report(df: DataFrame, by: Sequence[str], shares: Sequence[tuple[str, s
     numerators = [rows_at_least(count_col, min_hits).alias(f"_n{i}") for i, (_, count_col, min_hits) in
                   enumerate(shares)]
     agg = df.groupBy(*by).agg(distinct_calls(approx_rsd).cast("long").alias("total_calls"), *numerators)
-    ratio = (lambda k, n: round_half_up_ratio(k, n, digits)) if digits is not None else safe_ratio
-    return agg.select(
-        *by,
-        "total_calls",
-        *[ratio(F.col(f"_n{i}"), F.col("total_calls")).alias(name) for i, (name, _, _) in enumerate(shares)],
-    )
+
+    def ratio(i: int) -> Column:
+        if digits is None:
+            return safe_ratio(F.col(f"_n{i}"), F.col("total_calls"))
+        return round_half_up_sql(f"_n{i}", "total_calls", digits)
+
+    return agg.select(*by, "total_calls", *[ratio(i).alias(name) for i, (name, _, _) in enumerate(shares)])
 
 
 def theme_prevalence(df: DataFrame, by: Sequence[str], themes: Sequence[tuple[str, str]],
@@ -72,7 +74,7 @@ def long_theme_shares(df: DataFrame, by: Sequence[str], theme_names: Sequence[st
         *[rows_at_least(t, min_hits).alias(t) for t in theme_names],
     )
     long = wide.unpivot([*by, "total_calls"], list(theme_names), "theme", "_raising")
-    share = round_half_up_ratio(F.col("_raising"), F.col("total_calls"), digits) if digits is not None else \
+    share = round_half_up_sql("_raising", "total_calls", digits) if digits is not None else \
         safe_ratio(F.col("_raising"), F.col("total_calls"))
     cols = [*by, "theme", "total_calls"]
     if raising_col:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import re2_to_java, speech
-from ..functions.regex import fast_matches
+from ..functions.regex import fast_matches, fast_matches_sql, sql_string
 
 # The lexicon is configuration; more rows than this means the wrong table was passed.
 MAX_THEMES = 1_000
@@ -105,8 +105,8 @@ class Lexicon:
         return spark.createDataFrame([(t.theme_id, t.theme) for t in self.themes], "theme_id int, theme string")
 
 
-def theme_count_columns(lowered_texts: Column, lexicon: Lexicon) -> list[Column]:
-    """One BIGINT count per theme over an array of lower-cased texts."""
+def theme_count_columns(lowered_texts: str, lexicon: Lexicon) -> list[Column]:
+    """One BIGINT count per theme over the array column ``lowered_texts`` of lower-cased texts."""
     return [speech.count_matching(lowered_texts, t.pattern).alias(t.theme) for t in lexicon.themes]
 
 
@@ -123,7 +123,7 @@ def per_call_row_counts(eligible: DataFrame, lexicon: Lexicon, keep: Sequence[st
     return staged.select(
         *keep,
         F.size("_texts").cast("long").alias("n_sentences"),
-        *theme_count_columns(F.col("_texts"), lexicon),
+        *theme_count_columns("_texts", lexicon),
     )
 
 
@@ -143,8 +143,11 @@ def theme_flags(sentences: DataFrame, lexicon: Lexicon, text: str = "speaker_tex
     )
 
 
-def matched_theme_names(text: Column, lexicon: Lexicon) -> Column:
-    """Array of the names of the themes whose pattern the lower-cased ``text`` matches, in lexicon order."""
-    low = F.lower(text)
-    names = [F.when(fast_matches(low, t.pattern), F.lit(t.theme)) for t in lexicon.themes]
-    return F.filter(F.array(*names), lambda x: x.isNotNull())
+def matched_theme_names(text: str, lexicon: Lexicon) -> Column:
+    """Array of the themes whose pattern the lower-cased SQL expression ``text`` matches, in lexicon order."""
+    if not lexicon.themes:
+        return F.array().cast("array<string>")
+    low = f"lower({text})"
+    names = ", ".join(f"CASE WHEN {fast_matches_sql(low, t.pattern)} THEN {sql_string(t.theme)} END"
+                      for t in lexicon.themes)
+    return F.expr(f"filter(array({names}), x -> x IS NOT NULL)")

@@ -160,7 +160,7 @@ def multi_theme_sentences(tables: Tables, window: DateWindow, min_themes: int =
     lexicon = lexicon or core.lexicon_of(tables)
 
     def tag(sentences: DataFrame) -> DataFrame:
-        tagged = sentences.withColumn("themes", matched_theme_names(F.col("speaker_text"), lexicon))
+        tagged = sentences.withColumn("themes", matched_theme_names("speaker_text", lexicon))
         tagged = tagged.withColumn("n_themes", F.size("themes"))
         return tagged.where(F.col("n_themes") >= F.lit(min_themes))
 
@@ -190,7 +190,7 @@ def theme_quotes_per_theme(tables: Tables, window: DateWindow, k: int = 20,
     lexicon = lexicon or core.lexicon_of(tables)
 
     def tag(sentences: DataFrame) -> DataFrame:
-        tagged = sentences.withColumn("_themes", matched_theme_names(F.col("speaker_text"), lexicon))
+        tagged = sentences.withColumn("_themes", matched_theme_names("speaker_text", lexicon))
         return tagged.where(F.size("_themes") > 0)
 
     detail = core.prospect_sentences_detail(tables, window, before_join=tag)

@@ -66,7 +66,7 @@ def call_records(calls: DataFrame, lexicon: Lexicon | None,
         eligible.alias("eligible"),
         F.when(eligible, kept).alias("_texts"),
     )
-    counts = theme_count_columns(F.col("_texts"), lexicon) if lexicon else []
+    counts = theme_count_columns("_texts", lexicon) if lexicon else []
     return staged.select(*RECORD_COLUMNS[:-1], F.coalesce(F.size("_texts"), F.lit(0)).cast("long")
                          .alias("n_sentences"), *counts)
 
