@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..config import DateWindow
-from ..functions import labels
+from ..functions import labels, utc_date
 from .partitioning import broadcast_if_small
 
 CONTEXT_COLUMNS = (
@@ -87,17 +87,39 @@ def join_role(df: DataFrame, user_roles: DataFrame, region: str | None = config.
     return df.join(broadcast_if_small(roles), "user_role")
 
 
+def project_call_context(calls: DataFrame, ts: str = "event_start") -> DataFrame:
+    """Adds ``call_date``, the UTC date of the call's start, keeping every call column.
+
+    The date is taken from the instant, so it does not depend on the session time zone.
+    Role fields get their ``rep_*`` names where the role joins (:func:`join_role`).
+    """
+    return calls.withColumn("call_date", utc_date(ts))
+
+
+def bucket_subregion(df: DataFrame, mapping: Mapping[str, str] = config.SUBREGION_LABELS,
+                     source: str = "account_subregion") -> DataFrame:
+    """Adds ``apac_subregion``, the report label of the account's sub-region."""
+    return df.withColumn("apac_subregion", labels.subregion_label(source, mapping))
+
+
+def bucket_segment(df: DataFrame, mapping: Mapping[str, str] = config.SEGMENT_BUCKETS,
+                   source: str = "rep_segment") -> DataFrame:
+    """Adds ``segment_bucket``, the report bucket of the rep's segment."""
+    return df.withColumn("segment_bucket", labels.segment_bucket(source, mapping))
+
+
+def flag_plus_acquisition(df: DataFrame, product: str = config.PLUS_PRODUCT,
+                          motion: str = config.ACQUISITION_MOTION) -> DataFrame:
+    """Adds ``is_plus_acquisition``: the deal's product and the rep's motion both match (never NULL)."""
+    return df.withColumn("is_plus_acquisition", labels.plus_acquisition("primary_product_interest", "rep_motion",
+                                                                       product, motion))
+
+
 def add_labels(df: DataFrame,
                subregions: Mapping[str, str] = config.SUBREGION_LABELS,
                segments: Mapping[str, str] = config.SEGMENT_BUCKETS) -> DataFrame:
     """Adds ``apac_subregion``, ``segment_bucket`` and ``is_plus_acquisition``."""
-    return df.withColumns(
-        {
-            "apac_subregion": labels.subregion_label("account_subregion", subregions),
-            "segment_bucket": labels.segment_bucket("rep_segment", segments),
-            "is_plus_acquisition": labels.plus_acquisition("primary_product_interest", "rep_motion"),
-        }
-    )
+    return flag_plus_acquisition(bucket_segment(bucket_subregion(df, subregions), segments))
 
 
 def bucket_stage(df: DataFrame, mapping: Mapping[str, str] = config.STAGE_GROUPS,

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..config import DateWindow
-from ..functions import utc_date
 from ..operators import enrich, filters, themes, transcripts
 from ..operators.partitioning import spread_thin_scan
 from ..operators.themes import CALL_KEYS, Lexicon
@@ -48,14 +47,10 @@ PROSPECT_SENTENCE_COLUMNS = (
 )
 
 
-def _dated(calls: DataFrame) -> DataFrame:
-    return calls.withColumn("call_date", utc_date("event_start"))
-
-
 def eligible_calls(tables: Tables, window: DateWindow,
                    min_duration: float = config.MIN_DURATION_MINUTES) -> DataFrame:
     """Call rows passing the call-level rules, with ``call_date``, spread over the cores."""
-    calls = _dated(filters.eligible_calls(tables.speech_calls, window, min_duration))
+    calls = enrich.project_call_context(filters.eligible_calls(tables.speech_calls, window, min_duration))
     return spread_thin_scan(calls)
 
 
@@ -67,7 +62,7 @@ def call_context(tables: Tables, window: DateWindow, region: str | None = config
     Keys come from the scalar call rules only, so this scan reads four scalar columns
     and never the transcripts; the superset is trimmed by the join with the calls.
     """
-    scalar = _dated(filters.eligible_calls(tables.speech_calls, window, min_duration,
+    scalar = enrich.project_call_context(filters.eligible_calls(tables.speech_calls, window, min_duration,
                                            require_transcript_array=False))
     return context_for_keys(enrich.deal_days(scalar), tables, window, region, roles_by_day)
 
