@@ -43,6 +43,13 @@ CASES = {
     "transcript_text_profile": sql.TRANSCRIPT_TEXT_PROFILE,
     "owner_role_intervals": sql.OWNER_ROLE_INTERVALS,
     "owner_role_transitions": sql.OWNER_ROLE_TRANSITIONS,
+    "theme_cooccurrence": sql.THEME_COOCCURRENCE,
+    "theme_win_loss_gap": sql.THEME_WIN_LOSS_GAP,
+    "theme_prevalence_all_regions": sql.THEME_PREVALENCE_ALL_REGIONS,
+    "monthly_theme_prevalence": sql.MONTHLY_THEME_PREVALENCE,
+    "call_talk_ratio": sql.CALL_TALK_RATIO,
+    "duplicate_transcript_calls": sql.DUPLICATE_TRANSCRIPT_CALLS,
+    "first_theme_mention_per_deal": sql.FIRST_THEME_MENTION_PER_DEAL,
 }
 
 
@@ -64,7 +71,8 @@ def test_odd_rows_match_sql(spark, data_root):
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows copy next to the generated tables")
-    for name in ("prospect_sentences", "call_theme_counts", "theme_prevalence_report", "theme_quotes"):
+    for name in ("prospect_sentences", "call_theme_counts", "theme_prevalence_report", "theme_quotes",
+                 "call_talk_ratio", "duplicate_transcript_calls", "first_theme_mention_per_deal"):
         got = normalise(getattr(jobs, name)(spark, folder).collect())
         want = normalise(duck_for(folder).execute(sql.render(CASES[name])).fetchall())
         assert got == want, name

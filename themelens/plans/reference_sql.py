@@ -478,6 +478,144 @@ SELECT from_role, to_role, count(DISTINCT user_id) AS n_users, count(*) AS n_tra
 FROM s WHERE from_role IS NOT NULL AND from_role <> to_role GROUP BY from_role, to_role
 """
 
+
+# Calls raising each theme, per sub-region, over the staged counts of all stage groups.
+_RAISED = f"""SELECT DISTINCT apac_subregion, event_id, theme
+FROM (UNPIVOT ({STAGED_CLASSIFIED}) ON {_THEME_LIST} INTO NAME theme VALUE hits) WHERE hits >= 1"""
+
+THEME_COOCCURRENCE = f"""
+WITH raised AS ({_RAISED}),
+ids AS (SELECT theme, theme_id FROM theme_lexicon),
+tot AS (SELECT apac_subregion, count(DISTINCT event_id) AS total_calls FROM ({STAGED_CLASSIFIED})
+        GROUP BY apac_subregion),
+per_theme AS (SELECT apac_subregion, theme, count(DISTINCT event_id) AS n FROM raised GROUP BY apac_subregion, theme),
+pairs AS (SELECT a.apac_subregion, a.theme AS theme_a, b.theme AS theme_b, count(DISTINCT a.event_id) AS both_calls
+          FROM raised a
+          JOIN raised b ON a.apac_subregion = b.apac_subregion AND a.event_id = b.event_id
+          JOIN ids ia ON ia.theme = a.theme
+          JOIN ids ib ON ib.theme = b.theme
+          WHERE ia.theme_id < ib.theme_id
+          GROUP BY a.apac_subregion, a.theme, b.theme)
+SELECT p.apac_subregion, p.theme_a, p.theme_b, p.both_calls, t.total_calls,
+       p.both_calls / (na.n + nb.n - p.both_calls) AS jaccard
+FROM pairs p
+JOIN tot t ON t.apac_subregion = p.apac_subregion
+JOIN per_theme na ON na.apac_subregion = p.apac_subregion AND na.theme = p.theme_a
+JOIN per_theme nb ON nb.apac_subregion = p.apac_subregion AND nb.theme = p.theme_b
+"""
+
+THEME_WIN_LOSS_GAP = f"""
+WITH g AS ({_long_shares(STAGED_CLOSED, "apac_subregion, stage_group", digits=False)}),
+regions AS (SELECT DISTINCT apac_subregion FROM g),
+grid AS (SELECT r.apac_subregion, l.theme FROM regions r JOIN theme_lexicon l ON true)
+SELECT x.apac_subregion, x.theme, coalesce(w.total_calls, 0) AS won_calls, coalesce(o.total_calls, 0) AS lost_calls,
+       w.share AS won_share, o.share AS lost_share, w.share - o.share AS gap
+FROM grid x
+LEFT JOIN g w ON w.apac_subregion = x.apac_subregion AND w.theme = x.theme AND w.stage_group = 'Closed Won'
+LEFT JOIN g o ON o.apac_subregion = x.apac_subregion AND o.theme = x.theme AND o.stage_group = 'Closed Lost'
+"""
+
+# The prospect sentences of every rep region: the region test dropped, the region kept as a key.
+_ALL_REGION_SENTENCES = PROSPECT_SENTENCES.replace("\n      AND r.region = 'APAC'", "")
+_ALL_REGION_COUNTS = (
+    CALL_THEME_COUNTS.replace(PROSPECT_SENTENCES, _ALL_REGION_SENTENCES)
+    .replace(f"SELECT {_KEYS},", f"SELECT {_KEYS}, rep_region,")
+    .replace(f"GROUP BY {_KEYS}", f"GROUP BY {_KEYS}, rep_region")
+)
+THEME_PREVALENCE_ALL_REGIONS = _long_shares(
+    f"""SELECT *, {STAGE_GROUP_SQL} AS stage_group FROM ({_ALL_REGION_COUNTS})
+WHERE {STAGE_GROUP_SQL} IN ('Closed Won', 'Closed Lost') AND apac_subregion <> 'Other / Unclassified'""",
+    "rep_region, apac_subregion, stage_group, segment_bucket")
+
+
+def _monthly_prevalence() -> str:
+    cols = ",\n       ".join(f"{_share(t, m)} AS {name}" for name, t, m in REPORT_SHARES)
+    return f"""
+SELECT month, apac_subregion, stage_group, segment_bucket, count(DISTINCT event_id) AS total_calls,
+       month AS window_start, CAST(month + INTERVAL 1 MONTH AS DATE) AS window_end,
+       {cols}
+FROM (SELECT *, CAST(date_trunc('month', call_date) AS DATE) AS month FROM ({CALL_THEMES_STAGED}))
+WHERE stage_group IN ('Closed Won', 'Closed Lost') AND apac_subregion <> 'Other / Unclassified'
+GROUP BY month, apac_subregion, stage_group, segment_bucket
+"""
+
+
+MONTHLY_THEME_PREVALENCE = _monthly_prevalence()
+
+CALL_TALK_RATIO = """
+WITH w AS (
+    SELECT *, CAST(timezone('UTC', event_start) AS DATE) AS call_date FROM calls
+    WHERE has_transcript AND len(transcript_details) > 0
+      AND CAST(timezone('UTC', event_start) AS DATE) >= {start}
+      AND CAST(timezone('UTC', event_start) AS DATE) < {end}
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC) = 1
+), emp AS (
+    SELECT event_id, list(a.attendee_email) AS emails
+    FROM (SELECT event_id, unnest(attendee_details) AS a FROM w) WHERE a.is_employee GROUP BY event_id
+), tr AS (
+    SELECT event_id, unnest(transcript_details) AS t FROM w
+), st AS (
+    SELECT event_id, unnest(t.full_transcript) AS s FROM tr
+), tagged AS (
+    SELECT st.event_id, length(st.s.speaker_text) AS n,
+           coalesce(list_contains(emp.emails, st.s.speaker_email), false) AS is_emp
+    FROM st LEFT JOIN emp ON emp.event_id = st.event_id
+    WHERE st.s.speaker_text IS NOT NULL
+), agg AS (
+    SELECT event_id,
+           count(*) FILTER (WHERE is_emp) AS employee_sentences,
+           count(*) FILTER (WHERE NOT is_emp) AS prospect_sentences,
+           coalesce(sum(n) FILTER (WHERE is_emp), 0) AS employee_chars,
+           coalesce(sum(n) FILTER (WHERE NOT is_emp), 0) AS prospect_chars
+    FROM tagged GROUP BY event_id
+)
+SELECT w.event_id, w.call_date,
+       coalesce(a.employee_sentences, 0) AS employee_sentences,
+       coalesce(a.prospect_sentences, 0) AS prospect_sentences,
+       CAST(coalesce(a.employee_chars, 0) AS BIGINT) AS employee_chars,
+       CAST(coalesce(a.prospect_chars, 0) AS BIGINT) AS prospect_chars,
+       CASE WHEN coalesce(a.employee_chars, 0) + coalesce(a.prospect_chars, 0) > 0
+            THEN a.employee_chars / (a.employee_chars + a.prospect_chars) END AS employee_share
+FROM w LEFT JOIN agg a ON a.event_id = w.event_id
+"""
+
+DUPLICATE_TRANSCRIPT_CALLS = """
+WITH latest AS (
+    SELECT * FROM calls QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC) = 1
+), el AS (
+    SELECT event_id, len(transcript_details) AS n_transcripts, unnest(transcript_details) AS t FROM latest
+), per_call AS (
+    SELECT event_id, any_value(n_transcripts) AS n_transcripts,
+           count(t.full_transcript) AS n_present,
+           count(DISTINCT t.full_transcript) AS n_distinct,
+           coalesce(sum(len(t.full_transcript)), 0) AS n_sentences
+    FROM el GROUP BY event_id
+)
+SELECT event_id, CAST(n_transcripts AS INTEGER) AS n_transcripts, CAST(n_distinct AS INTEGER) AS n_distinct,
+       CAST(n_sentences AS BIGINT) AS n_sentences
+FROM per_call WHERE n_present > n_distinct
+"""
+
+FIRST_THEME_MENTION_PER_DEAL = f"""
+WITH latest AS (
+    SELECT event_id, opportunity_id FROM calls
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC) = 1
+), raised AS (
+    SELECT l.opportunity_id, u.event_id, u.call_date, u.theme
+    FROM (UNPIVOT ({CALL_THEME_COUNTS}) ON {_THEME_LIST} INTO NAME theme VALUE hits) u
+    JOIN latest l ON l.event_id = u.event_id
+    WHERE u.hits >= 1
+), firsts AS (
+    SELECT opportunity_id, theme, min(call_date) AS first_call_date FROM raised GROUP BY opportunity_id, theme
+)
+SELECT f.opportunity_id, f.theme, f.first_call_date,
+       (SELECT min(r.event_id) FROM raised r WHERE r.opportunity_id IS NOT DISTINCT FROM f.opportunity_id
+          AND r.theme = f.theme AND r.call_date = f.first_call_date) AS first_event_id,
+       (SELECT count(DISTINCT r.event_id) FROM raised r WHERE r.opportunity_id IS NOT DISTINCT FROM f.opportunity_id
+          AND r.theme = f.theme) AS n_calls
+FROM firsts f
+"""
+
 STAGE_SEGMENT_MIX_ORACLE = STAGE_SEGMENT_MIX
 
 BY_NAME.update({
@@ -504,4 +642,11 @@ BY_NAME.update({
     "transcript_text_profile": TRANSCRIPT_TEXT_PROFILE,
     "owner_role_intervals": OWNER_ROLE_INTERVALS,
     "owner_role_transitions": OWNER_ROLE_TRANSITIONS,
+    "theme_cooccurrence": THEME_COOCCURRENCE,
+    "theme_win_loss_gap": THEME_WIN_LOSS_GAP,
+    "theme_prevalence_all_regions": THEME_PREVALENCE_ALL_REGIONS,
+    "monthly_theme_prevalence": MONTHLY_THEME_PREVALENCE,
+    "call_talk_ratio": CALL_TALK_RATIO,
+    "duplicate_transcript_calls": DUPLICATE_TRANSCRIPT_CALLS,
+    "first_theme_mention_per_deal": FIRST_THEME_MENTION_PER_DEAL,
 })
