@@ -50,6 +50,8 @@ CASES = {
     "call_talk_ratio": sql.CALL_TALK_RATIO,
     "duplicate_transcript_calls": sql.DUPLICATE_TRANSCRIPT_CALLS,
     "first_theme_mention_per_deal": sql.FIRST_THEME_MENTION_PER_DEAL,
+    "theme_rolling_28d_share": sql.THEME_ROLLING_28D_SHARE,
+    "asof_owner_role_context": sql.ASOF_OWNER_ROLE_CONTEXT,
 }
 
 
@@ -66,6 +68,13 @@ def test_rolling_report_matches_sql(spark, sf01):
     assert got == want
 
 
+def test_window_shift_matches_sql(spark, sf01):
+    """The last 90 days of the data against the 90 days before."""
+    got = normalise(jobs.theme_window_shift(spark, sf01).collect())
+    want = normalise(duck_for(sf01).execute(sql.render_last_days(sql.THEME_WINDOW_SHIFT)).fetchall())
+    assert got == want
+
+
 def test_odd_rows_match_sql(spark, data_root):
     """The small copy with NULLs, repeated rows and repeated keys."""
     folder = os.path.join(data_root, "odd")

@@ -239,6 +239,11 @@ def render_exprs(sql: str, start_expr: str, end_expr: str) -> str:
     return sql.replace("{start}", f"({start_expr})").replace("{end}", f"({end_expr})")
 
 
+def render_last_days(sql: str, days: int = 90) -> str:
+    """The last ``days`` days of the calls' span (the whole span when shorter)."""
+    return render_exprs(sql, f"greatest({FULL_SPAN_START}, {FULL_SPAN_END} - {days})", FULL_SPAN_END)
+
+
 def render_rolling(sql: str, days: int = 90) -> str:
     """The window of the ``days`` days ending at the end of the calls' span."""
     return render_exprs(sql, f"{FULL_SPAN_END} - {days}", FULL_SPAN_END)
@@ -616,6 +621,49 @@ SELECT f.opportunity_id, f.theme, f.first_call_date,
 FROM firsts f
 """
 
+# Current window [start, end) against the equally long window before it.
+_PREVIOUS_START = "({start} - CAST({end} - {start} AS INTEGER))"
+THEME_WINDOW_SHIFT = f"""
+WITH s AS (SELECT *, CASE WHEN call_date >= {{start}} THEN 'current' ELSE 'previous' END AS part
+           FROM ({STAGED_CLOSED.replace("{start}", _PREVIOUS_START)})),
+g AS ({_long_shares("SELECT * FROM s", "apac_subregion, part", digits=False)}),
+regions AS (SELECT DISTINCT apac_subregion FROM g),
+grid AS (SELECT r.apac_subregion, l.theme FROM regions r JOIN theme_lexicon l ON true)
+SELECT x.apac_subregion, x.theme, coalesce(p.total_calls, 0) AS previous_calls, coalesce(c.total_calls, 0) AS current_calls,
+       p.share AS previous_share, c.share AS current_share, c.share - p.share AS delta
+FROM grid x
+LEFT JOIN g p ON p.apac_subregion = x.apac_subregion AND p.theme = x.theme AND p.part = 'previous'
+LEFT JOIN g c ON c.apac_subregion = x.apac_subregion AND c.theme = x.theme AND c.part = 'current'
+"""
+
+# Each day of [start, end) against the 28 days ending on it.
+THEME_ROLLING_28D_SHARE = f"""
+WITH s AS (SELECT * FROM ({STAGED_CLASSIFIED.replace("{start}", "({start} - 27)")})),
+d AS (SELECT CAST(x AS DATE) AS day
+      FROM generate_series(CAST({{start}} AS TIMESTAMP), CAST({{end}} AS TIMESTAMP) - INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)),
+j AS (SELECT d.day, s.* FROM d JOIN s ON s.call_date BETWEEN d.day - 27 AND d.day)
+{_long_shares("SELECT * FROM j", "day, apac_subregion")}
+"""
+
+ASOF_OWNER_ROLE_CONTEXT = """
+WITH c AS (
+    SELECT DISTINCT event_id, opportunity_id, CAST(timezone('UTC', event_start) AS DATE) AS call_date FROM calls
+    WHERE CAST(timezone('UTC', event_start) AS DATE) >= {start} AND CAST(timezone('UTC', event_start) AS DATE) < {end}
+), co AS (
+    SELECT DISTINCT c.event_id, c.opportunity_id, o.owner_id, c.call_date
+    FROM c JOIN opportunities o ON o.opportunity_id = c.opportunity_id WHERE o.owner_id IS NOT NULL
+), sd AS (
+    SELECT co.*, (SELECT max(s.date) FROM user_snapshots s
+                  WHERE s.user_id = co.owner_id AND s.user_role IS NOT NULL
+                    AND s.date <= co.call_date AND s.date >= co.call_date - 7) AS snapshot_date
+    FROM co
+)
+SELECT DISTINCT sd.event_id, sd.opportunity_id, sd.owner_id, sd.call_date, sd.snapshot_date, s.user_role,
+       CAST(sd.call_date - sd.snapshot_date AS INTEGER) AS lag_days
+FROM sd LEFT JOIN user_snapshots s
+  ON s.user_id = sd.owner_id AND s.date = sd.snapshot_date AND s.user_role IS NOT NULL
+"""
+
 STAGE_SEGMENT_MIX_ORACLE = STAGE_SEGMENT_MIX
 
 BY_NAME.update({
@@ -649,4 +697,6 @@ BY_NAME.update({
     "call_talk_ratio": CALL_TALK_RATIO,
     "duplicate_transcript_calls": DUPLICATE_TRANSCRIPT_CALLS,
     "first_theme_mention_per_deal": FIRST_THEME_MENTION_PER_DEAL,
+    "theme_rolling_28d_share": THEME_ROLLING_28D_SHARE,
+    "asof_owner_role_context": ASOF_OWNER_ROLE_CONTEXT,
 })
