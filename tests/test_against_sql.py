@@ -52,6 +52,8 @@ CASES = {
     "first_theme_mention_per_deal": sql.FIRST_THEME_MENTION_PER_DEAL,
     "theme_rolling_28d_share": sql.THEME_ROLLING_28D_SHARE,
     "asof_owner_role_context": sql.ASOF_OWNER_ROLE_CONTEXT,
+    "employee_exclusion_effect": sql.EMPLOYEE_EXCLUSION_EFFECT,
+    "call_filter_funnel": sql.CALL_FILTER_FUNNEL,
 }
 
 
@@ -81,7 +83,17 @@ def test_odd_rows_match_sql(spark, data_root):
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows copy next to the generated tables")
     for name in ("prospect_sentences", "call_theme_counts", "theme_prevalence_report", "theme_quotes",
-                 "call_talk_ratio", "duplicate_transcript_calls", "first_theme_mention_per_deal"):
+                 "call_talk_ratio", "duplicate_transcript_calls", "first_theme_mention_per_deal",
+                 "call_filter_funnel", "employee_exclusion_effect"):
         got = normalise(getattr(jobs, name)(spark, folder).collect())
         want = normalise(duck_for(folder).execute(sql.render(CASES[name])).fetchall())
         assert got == want, name
+
+
+def test_funnel_ends_at_the_analysed_calls(spark, sf01):
+    """The last step keeps exactly the calls that have prospect sentences; no step adds calls."""
+    steps = sorted(jobs.call_filter_funnel(spark, sf01).collect())
+    counts = [r.calls for r in steps]
+    assert counts == sorted(counts, reverse=True)
+    analysed = jobs.prospect_sentences(spark, sf01).select("event_id").distinct().count()
+    assert counts[-1] == analysed

@@ -149,8 +149,10 @@ def deal_day_levels(keys: DataFrame, tables: Tables, window: DateWindow,
     df = keys.join(opps, "opportunity_id", "left").join(accts, "account_id", "left")
     df = df.join(snaps, (df["owner_id"] == snaps["user_id"]) & (df["call_date"] == snaps["date"]), "left")
     df = df.join(broadcast_if_small(roles), "user_role", "left")
-    level = (F.when(F.col("_apac"), 5).when(F.col("_r").isNotNull(), 4).when(F.col("_s").isNotNull(), 3)
-             .when(F.col("_a").isNotNull(), 2).when(F.col("_o").isNotNull(), 1).otherwise(0))
+    # A path gets only as far as its first missing link: a snapshot found through a deal
+    # whose account is missing does not count, since the inner joins drop that path.
+    level = (F.when(F.col("_o").isNull(), 0).when(F.col("_a").isNull(), 1).when(F.col("_s").isNull(), 2)
+             .when(F.col("_r").isNull(), 3).when(F.coalesce(F.col("_apac"), F.lit(False)), 5).otherwise(4))
     return df.groupBy("opportunity_id", "call_date").agg(F.max(level).alias("level"))
 
 

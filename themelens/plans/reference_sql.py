@@ -664,6 +664,89 @@ FROM sd LEFT JOIN user_snapshots s
   ON s.user_id = sd.owner_id AND s.date = sd.snapshot_date AND s.user_role IS NOT NULL
 """
 
+# Call rows passing every call-level rule and join of the prospect sentences.
+_QUALIFYING_ROWS = """
+SELECT DISTINCT c.event_id, c.loaded_at, c.transcript_details, c.attendee_details
+FROM (SELECT *, CAST(timezone('UTC', event_start) AS DATE) AS call_date FROM calls) c
+JOIN opportunities o ON c.opportunity_id = o.opportunity_id
+JOIN accounts a ON o.account_id = a.account_id
+JOIN user_snapshots s ON o.owner_id = s.user_id AND c.call_date = s.date
+JOIN user_roles r ON s.user_role = r.user_role
+WHERE c.has_transcript AND len(c.transcript_details) > 0
+  AND c.call_date >= {start} AND c.call_date < {end}
+  AND s.date BETWEEN {start} AND {end}
+  AND c.call_duration_minutes >= 5
+  AND r.region = 'APAC'
+"""
+
+EMPLOYEE_EXCLUSION_EFFECT = f"""
+WITH one AS (
+    SELECT * FROM ({_QUALIFYING_ROWS}) QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC) = 1
+), tr AS (
+    SELECT event_id, attendee_details, unnest(transcript_details) AS t FROM one
+), st AS (
+    SELECT event_id, attendee_details, unnest(t.full_transcript) AS s FROM tr
+), judged AS (
+    SELECT x.event_id, length(x.s.speaker_text) >= 30 AS long_enough,
+           coalesce(x.s.speaker_email NOT IN (SELECT a.attendee_email FROM (SELECT unnest(x.attendee_details) AS a)
+                                              WHERE a.is_employee), false) AS kept
+    FROM st x
+), cnt AS (
+    SELECT event_id, count(*) FILTER (WHERE long_enough) AS before,
+           count(*) FILTER (WHERE long_enough AND kept) AS after
+    FROM judged GROUP BY event_id
+)
+SELECT one.event_id, coalesce(cnt.before, 0) AS before, coalesce(cnt.after, 0) AS after,
+       coalesce(cnt.before, 0) - coalesce(cnt.after, 0) AS removed,
+       coalesce(len(list_filter(one.attendee_details, lambda a: a.is_employee AND a.attendee_email IS NULL)) > 0,
+                false) AS null_email_employee
+FROM one LEFT JOIN cnt ON cnt.event_id = one.event_id
+"""
+
+_DEAL_PATH = "FROM opportunities o WHERE o.opportunity_id = c.opportunity_id"
+_ACCOUNT_PATH = "FROM opportunities o JOIN accounts a ON a.account_id = o.account_id WHERE o.opportunity_id = c.opportunity_id"
+_SNAPSHOT_PATH = ("FROM opportunities o JOIN accounts a ON a.account_id = o.account_id "
+                  "JOIN user_snapshots s ON s.user_id = o.owner_id AND s.date = c.call_date "
+                  "AND s.date BETWEEN {start} AND {end} WHERE o.opportunity_id = c.opportunity_id")
+_ROLE_PATH = _SNAPSHOT_PATH.replace(" WHERE ", " JOIN user_roles r ON r.user_role = s.user_role WHERE ")
+
+CALL_FILTER_FUNNEL = f"""
+WITH c AS (
+    SELECT *, CAST(timezone('UTC', event_start) AS DATE) AS call_date FROM calls
+    WHERE CAST(timezone('UTC', event_start) AS DATE) >= {{start}} AND CAST(timezone('UTC', event_start) AS DATE) < {{end}}
+), sentences AS (
+    SELECT event_id, loaded_at, attendee_details, unnest(t.full_transcript) AS s
+    FROM (SELECT event_id, loaded_at, attendee_details, unnest(transcript_details) AS t FROM c)
+), long_ones AS (
+    SELECT x.event_id, x.loaded_at,
+           coalesce(x.s.speaker_email NOT IN (SELECT a.attendee_email FROM (SELECT unnest(x.attendee_details) AS a)
+                                              WHERE a.is_employee), false) AS kept
+    FROM sentences x WHERE length(x.s.speaker_text) >= 30
+), f AS (
+    SELECT c.event_id,
+           coalesce(c.has_transcript AND len(c.transcript_details) > 0, false) AS s2,
+           coalesce(c.call_duration_minutes >= 5, false) AS s3,
+           EXISTS (SELECT 1 {_DEAL_PATH}) AS s4,
+           EXISTS (SELECT 1 {_ACCOUNT_PATH}) AS s5,
+           EXISTS (SELECT 1 {_SNAPSHOT_PATH}) AS s6,
+           EXISTS (SELECT 1 {_ROLE_PATH}) AS s7,
+           EXISTS (SELECT 1 {_ROLE_PATH} AND r.region = 'APAC') AS s8,
+           EXISTS (SELECT 1 FROM long_ones l WHERE l.event_id = c.event_id AND l.loaded_at = c.loaded_at) AS s9,
+           EXISTS (SELECT 1 FROM long_ones l WHERE l.event_id = c.event_id AND l.loaded_at = c.loaded_at AND l.kept) AS s10
+    FROM c
+)
+SELECT 1 AS step_no, 'in_window' AS step, count(DISTINCT event_id) AS calls FROM f
+UNION ALL SELECT 2, 'transcribed', count(DISTINCT event_id) FILTER (WHERE s2) FROM f
+UNION ALL SELECT 3, 'long_enough', count(DISTINCT event_id) FILTER (WHERE s2 AND s3) FROM f
+UNION ALL SELECT 4, 'has_deal', count(DISTINCT event_id) FILTER (WHERE s2 AND s3 AND s4) FROM f
+UNION ALL SELECT 5, 'has_account', count(DISTINCT event_id) FILTER (WHERE s2 AND s3 AND s5) FROM f
+UNION ALL SELECT 6, 'has_owner_snapshot', count(DISTINCT event_id) FILTER (WHERE s2 AND s3 AND s6) FROM f
+UNION ALL SELECT 7, 'has_role', count(DISTINCT event_id) FILTER (WHERE s2 AND s3 AND s7) FROM f
+UNION ALL SELECT 8, 'apac_role', count(DISTINCT event_id) FILTER (WHERE s2 AND s3 AND s8) FROM f
+UNION ALL SELECT 9, 'has_long_sentence', count(DISTINCT event_id) FILTER (WHERE s2 AND s3 AND s8 AND s9) FROM f
+UNION ALL SELECT 10, 'has_prospect_sentence', count(DISTINCT event_id) FILTER (WHERE s2 AND s3 AND s8 AND s10) FROM f
+"""
+
 STAGE_SEGMENT_MIX_ORACLE = STAGE_SEGMENT_MIX
 
 BY_NAME.update({
@@ -699,4 +782,6 @@ BY_NAME.update({
     "first_theme_mention_per_deal": FIRST_THEME_MENTION_PER_DEAL,
     "theme_rolling_28d_share": THEME_ROLLING_28D_SHARE,
     "asof_owner_role_context": ASOF_OWNER_ROLE_CONTEXT,
+    "employee_exclusion_effect": EMPLOYEE_EXCLUSION_EFFECT,
+    "call_filter_funnel": CALL_FILTER_FUNNEL,
 })
