@@ -54,6 +54,8 @@ CASES = {
     "asof_owner_role_context": sql.ASOF_OWNER_ROLE_CONTEXT,
     "employee_exclusion_effect": sql.EMPLOYEE_EXCLUSION_EFFECT,
     "call_filter_funnel": sql.CALL_FILTER_FUNNEL,
+    "talk_ratio_by_outcome": sql.TALK_RATIO_BY_OUTCOME,
+    "top_prospect_terms": sql.TOP_PROSPECT_TERMS,
 }
 
 

@@ -747,6 +747,37 @@ UNION ALL SELECT 9, 'has_long_sentence', count(DISTINCT event_id) FILTER (WHERE
 UNION ALL SELECT 10, 'has_prospect_sentence', count(DISTINCT event_id) FILTER (WHERE s2 AND s3 AND s8 AND s10) FROM f
 """
 
+# The calls and labels of the prospect-sentence joins and call rules, before any sentence rule.
+_ENRICHED_CALLS = (PROSPECT_SENTENCES[:PROSPECT_SENTENCES.index("), transcripts AS (")]
+                   + ")\nSELECT DISTINCT event_id, apac_subregion, segment_bucket, current_stage_name FROM enriched")
+
+TALK_RATIO_BY_OUTCOME = f"""
+WITH talk AS ({CALL_TALK_RATIO}),
+ctx AS (SELECT DISTINCT event_id, apac_subregion, segment_bucket, {STAGE_GROUP_SQL} AS stage_group
+        FROM ({_ENRICHED_CALLS}))
+SELECT x.apac_subregion, x.segment_bucket, x.stage_group, count(*) AS n_calls,
+       avg(t.employee_share) AS avg_employee_share
+FROM ctx x JOIN talk t ON t.event_id = x.event_id
+WHERE t.employee_share IS NOT NULL AND x.stage_group IN ('Closed Won', 'Closed Lost')
+  AND x.apac_subregion <> 'Other / Unclassified'
+GROUP BY x.apac_subregion, x.segment_bucket, x.stage_group
+"""
+
+# Words: maximal runs of letters or decimal digits of the lower-cased text, three or more long.
+TOP_PROSPECT_TERMS = f"""
+WITH w AS (
+    SELECT apac_subregion, event_id,
+           unnest(regexp_split_to_array(lower(speaker_text), '[^\\p{{L}}\\p{{Nd}}]+')) AS word
+    FROM ({PROSPECT_SENTENCES})
+), c AS (
+    SELECT apac_subregion, word, count(*) AS occurrences, count(DISTINCT event_id) AS n_calls
+    FROM w WHERE length(word) >= 3 GROUP BY apac_subregion, word
+)
+SELECT apac_subregion, CAST(rnk AS INTEGER) AS rank, word, occurrences, n_calls
+FROM (SELECT *, row_number() OVER (PARTITION BY apac_subregion ORDER BY occurrences DESC, word ASC) AS rnk FROM c)
+WHERE rnk <= 50
+"""
+
 STAGE_SEGMENT_MIX_ORACLE = STAGE_SEGMENT_MIX
 
 BY_NAME.update({
@@ -784,4 +815,6 @@ BY_NAME.update({
     "asof_owner_role_context": ASOF_OWNER_ROLE_CONTEXT,
     "employee_exclusion_effect": EMPLOYEE_EXCLUSION_EFFECT,
     "call_filter_funnel": CALL_FILTER_FUNNEL,
+    "talk_ratio_by_outcome": TALK_RATIO_BY_OUTCOME,
+    "top_prospect_terms": TOP_PROSPECT_TERMS,
 })
