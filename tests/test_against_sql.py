@@ -56,6 +56,10 @@ CASES = {
     "call_filter_funnel": sql.CALL_FILTER_FUNNEL,
     "talk_ratio_by_outcome": sql.TALK_RATIO_BY_OUTCOME,
     "top_prospect_terms": sql.TOP_PROSPECT_TERMS,
+    "theme_prevalence_asof_roles": sql.THEME_PREVALENCE_ASOF_ROLES,
+    "late_row_report_drift": sql.LATE_ROW_REPORT_DRIFT,
+    "streaming_daily_theme_share": sql.STREAMING_DAILY_THEME_SHARE,
+    "streaming_quote_feed": sql.STREAMING_QUOTE_FEED,
 }
 
 

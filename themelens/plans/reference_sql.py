@@ -778,6 +778,67 @@ FROM (SELECT *, row_number() OVER (PARTITION BY apac_subregion ORDER BY occurren
 WHERE rnk <= 50
 """
 
+
+def _over_calls(sql: str, source: str) -> str:
+    """``sql`` with the calls of the prospect sentences read from ``source`` instead of the table."""
+    return sql.replace("AS call_date FROM calls\n", f"AS call_date FROM {source} calls\n")
+
+
+# The flagship with the owner's role as of the latest snapshot day within a week of the call.
+_ASOF_JOIN = """    JOIN (SELECT DISTINCT user_id, date, user_role FROM user_snapshots WHERE user_role IS NOT NULL) s
+      ON o.owner_id = s.user_id
+     AND s.date = (SELECT max(x.date) FROM user_snapshots x
+                   WHERE x.user_id = o.owner_id AND x.user_role IS NOT NULL
+                     AND x.date <= c.call_date AND x.date >= c.call_date - 7)
+"""
+THEME_PREVALENCE_ASOF_ROLES = (
+    THEME_PREVALENCE_REPORT
+    .replace("    JOIN user_snapshots s ON o.owner_id = s.user_id AND c.call_date = s.date\n", _ASOF_JOIN)
+    .replace("      AND s.date BETWEEN {start} AND {end}\n", "      AND s.date BETWEEN {start} - 7 AND {end}\n")
+)
+
+# The flagship as loaded 30 days (720 hours) before the last load, against the last load.
+_LAST_LOAD = "(SELECT max(loaded_at) FROM calls)"
+_SHARE_LIST = ", ".join(name for name, _, _ in REPORT_SHARES)
+
+
+def _loaded_by(cutoff: str) -> str:
+    report = _over_calls(THEME_PREVALENCE_REPORT, f"(SELECT * FROM calls WHERE loaded_at <= {cutoff})")
+    return f"UNPIVOT ({report}) ON {_SHARE_LIST} INTO NAME column_name VALUE share"
+
+
+LATE_ROW_REPORT_DRIFT = f"""
+WITH a AS ({_loaded_by(f"{_LAST_LOAD} - INTERVAL 720 HOUR")}),
+b AS ({_loaded_by(_LAST_LOAD)}),
+k AS (SELECT apac_subregion, stage_group, segment_bucket, column_name FROM a
+      UNION SELECT apac_subregion, stage_group, segment_bucket, column_name FROM b)
+SELECT k.apac_subregion, k.stage_group, k.segment_bucket, k.column_name,
+       coalesce(a.total_calls, 0) AS calls_a, coalesce(b.total_calls, 0) AS calls_b,
+       a.share AS share_a, b.share AS share_b, b.share - a.share AS delta
+FROM k
+LEFT JOIN a ON a.apac_subregion = k.apac_subregion AND a.stage_group = k.stage_group
+           AND a.segment_bucket = k.segment_bucket AND a.column_name = k.column_name
+LEFT JOIN b ON b.apac_subregion = k.apac_subregion AND b.stage_group = k.stage_group
+           AND b.segment_bucket = k.segment_bucket AND b.column_name = k.column_name
+"""
+
+# What the streaming jobs hold once the stream has been read to its end: the latest
+# delivery of each call, among rows landing at most 45 days after the call for the shares.
+_LATEST_CALLS = ("(SELECT * FROM calls{where} "
+                 "QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC) = 1)")
+
+STREAMING_DAILY_THEME_SHARE = _long_shares(
+    f"""SELECT * FROM ({_over_calls(STAGED_CLASSIFIED, _LATEST_CALLS.format(
+        where=" WHERE loaded_at <= event_start + INTERVAL 1080 HOUR"))})""",
+    "call_date, apac_subregion")
+
+STREAMING_QUOTE_FEED = f"""
+SELECT event_id, call_date, apac_subregion, current_stage_name, speaker_text
+FROM ({_over_calls(PROSPECT_SENTENCES, _LATEST_CALLS.format(where=""))})
+WHERE regexp_matches(lower(speaker_text),
+      '(?:\\bai\\b|artificial intelligence|machine learning|automat|sidekick|copilot|agentic)')
+"""
+
 STAGE_SEGMENT_MIX_ORACLE = STAGE_SEGMENT_MIX
 
 BY_NAME.update({
@@ -817,4 +878,8 @@ BY_NAME.update({
     "call_filter_funnel": CALL_FILTER_FUNNEL,
     "talk_ratio_by_outcome": TALK_RATIO_BY_OUTCOME,
     "top_prospect_terms": TOP_PROSPECT_TERMS,
+    "theme_prevalence_asof_roles": THEME_PREVALENCE_ASOF_ROLES,
+    "late_row_report_drift": LATE_ROW_REPORT_DRIFT,
+    "streaming_daily_theme_share": STREAMING_DAILY_THEME_SHARE,
+    "streaming_quote_feed": STREAMING_QUOTE_FEED,
 })
