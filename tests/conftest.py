@@ -54,6 +54,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 def normalise(rows) -> list:
     def fix(v):
+        if isinstance(v, dict):
+            return tuple(fix(x) for x in v.values())
         if isinstance(v, (list, tuple)):
             return tuple(fix(x) for x in v)
         if isinstance(v, float):

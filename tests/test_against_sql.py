@@ -60,6 +60,11 @@ CASES = {
     "late_row_report_drift": sql.LATE_ROW_REPORT_DRIFT,
     "streaming_daily_theme_share": sql.STREAMING_DAILY_THEME_SHARE,
     "streaming_quote_feed": sql.STREAMING_QUOTE_FEED,
+    "call_themes_table_write": sql.CALL_THEMES_TABLE_WRITE,
+    "call_themes_late_refresh": sql.CALL_THEMES_LATE_REFRESH,
+    "streaming_call_theme_counts": sql.STREAMING_CALL_THEME_COUNTS,
+    "streaming_call_dedup": sql.STREAMING_CALL_DEDUP,
+    "calls_latest_delivery": sql.CALLS_LATEST_DELIVERY,
 }
 
 

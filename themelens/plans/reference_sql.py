@@ -839,6 +839,31 @@ WHERE regexp_matches(lower(speaker_text),
       '(?:\\bai\\b|artificial intelligence|machine learning|automat|sidekick|copilot|agentic)')
 """
 
+# The stored per-call table holds exactly the staged counts of its window.
+CALL_THEMES_TABLE_WRITE = CALL_THEMES_STAGED
+
+# After a refresh from 30 days (720 hours) before the last load to the last load: the staged
+# counts of every call date touched by a row loaded in between.
+CALL_THEMES_LATE_REFRESH = f"""
+SELECT * FROM ({CALL_THEMES_STAGED})
+WHERE call_date IN (SELECT DISTINCT CAST(timezone('UTC', event_start) AS DATE) FROM calls
+                    WHERE loaded_at > {_LAST_LOAD} - INTERVAL 720 HOUR AND loaded_at <= {_LAST_LOAD})
+"""
+
+STREAMING_CALL_THEME_COUNTS = _over_calls(CALL_THEME_COUNTS, _LATEST_CALLS.format(where=""))
+
+STREAMING_CALL_DEDUP = f"""
+SELECT event_id, loaded_at, event_start, opportunity_id, has_transcript,
+       CAST(len(transcript_details) AS INTEGER) AS n_transcripts
+FROM {_LATEST_CALLS.format(where="")}
+"""
+
+CALLS_LATEST_DELIVERY = f"""
+SELECT event_id, event_start, call_duration_minutes, has_transcript, transcript_details, attendee_details,
+       opportunity_id, call_sentiment, call_disposition, loaded_at
+FROM {_LATEST_CALLS.format(where="")}
+"""
+
 STAGE_SEGMENT_MIX_ORACLE = STAGE_SEGMENT_MIX
 
 BY_NAME.update({
@@ -882,4 +907,9 @@ BY_NAME.update({
     "late_row_report_drift": LATE_ROW_REPORT_DRIFT,
     "streaming_daily_theme_share": STREAMING_DAILY_THEME_SHARE,
     "streaming_quote_feed": STREAMING_QUOTE_FEED,
+    "call_themes_table_write": CALL_THEMES_TABLE_WRITE,
+    "call_themes_late_refresh": CALL_THEMES_LATE_REFRESH,
+    "streaming_call_theme_counts": STREAMING_CALL_THEME_COUNTS,
+    "streaming_call_dedup": STREAMING_CALL_DEDUP,
+    "calls_latest_delivery": CALLS_LATEST_DELIVERY,
 })
