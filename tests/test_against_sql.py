@@ -60,6 +60,7 @@ CASES = {
     "late_row_report_drift": sql.LATE_ROW_REPORT_DRIFT,
     "streaming_daily_theme_share": sql.STREAMING_DAILY_THEME_SHARE,
     "streaming_quote_feed": sql.STREAMING_QUOTE_FEED,
+    "lexicon_term_suggestions": sql.LEXICON_TERM_SUGGESTIONS,
     "call_themes_table_write": sql.CALL_THEMES_TABLE_WRITE,
     "call_themes_late_refresh": sql.CALL_THEMES_LATE_REFRESH,
     "streaming_call_theme_counts": sql.STREAMING_CALL_THEME_COUNTS,
@@ -108,3 +109,22 @@ def test_funnel_ends_at_the_analysed_calls(spark, sf01):
     assert counts == sorted(counts, reverse=True)
     analysed = jobs.prospect_sentences(spark, sf01).select("event_id").distinct().count()
     assert counts[-1] == analysed
+
+
+def test_term_suggestions_fill_short_themes(spark, tmp_path, sf001):
+    """A theme raised in only three sentences still lists frequent words it never met, at lift 0."""
+    import datetime as dt
+
+    from .builders import call, say, sentence, write_tables
+
+    snaps = [(dt.date(2024, 1, d), 1, "ent") for d in range(1, 29)]
+    calls = [call(i, 1 + i % 28, 1, [sentence(say("weather"))]) for i in range(1, 41)]
+    calls += [call(100 + i, 1 + i, 1, [sentence(say("budget"))]) for i in range(3)]
+    folder = write_tables(spark, str(tmp_path / "terms"), sf001, calls=calls,
+                          opportunities=[(1, 1, 1, "Closed Won", "Basic")],
+                          accounts=[(1, "APAC", "ANZ", "APAC")], user_snapshots=snaps,
+                          user_roles=[("ent", "Enterprise", "APAC", None, "Acquisition")])
+    got = normalise(jobs.lexicon_term_suggestions(spark, folder).collect())
+    want = normalise(duck_for(folder).execute(sql.render(sql.LEXICON_TERM_SUGGESTIONS)).fetchall())
+    assert got == want
+    assert ("theme_cost_tco", "weather", 0.0) in {(r[0], r[2], r[5]) for r in got}

@@ -864,6 +864,38 @@ SELECT event_id, event_start, call_duration_minutes, has_transcript, transcript_
 FROM {_LATEST_CALLS.format(where="")}
 """
 
+# Per theme, the words of prospect sentences most associated with it (lift), among words seen in
+# at least 25 sentences that the theme's own pattern does not match; 20 per theme.
+LEXICON_TERM_SUGGESTIONS = f"""
+WITH ps AS (
+    SELECT row_number() OVER () AS sid, speaker_text FROM ({PROSPECT_SENTENCES})
+), ws AS (
+    SELECT DISTINCT sid, word
+    FROM (SELECT sid, unnest(regexp_split_to_array(lower(speaker_text), '[^\\p{{L}}\\p{{Nd}}]+')) AS word FROM ps)
+    WHERE length(word) >= 3
+), tm AS (
+    SELECT ps.sid, l.theme FROM ps JOIN theme_lexicon l ON regexp_matches(lower(ps.speaker_text), l.pattern)
+), n_all AS (
+    SELECT count(*) AS n FROM ps
+), n_t AS (
+    SELECT theme, count(*) AS n FROM tm GROUP BY theme
+), b AS (
+    SELECT word, count(*) AS b FROM ws GROUP BY word HAVING count(*) >= 25
+), a AS (
+    SELECT tm.theme, ws.word, count(*) AS a FROM tm JOIN ws ON ws.sid = tm.sid GROUP BY tm.theme, ws.word
+), cand AS (
+    SELECT l.theme, b.word, coalesce(a.a, 0) AS a, b.b
+    FROM theme_lexicon l JOIN b ON true
+    LEFT JOIN a ON a.theme = l.theme AND a.word = b.word
+    WHERE NOT regexp_matches(b.word, l.pattern)
+), scored AS (
+    SELECT c.*, (c.a / t.n) / (c.b / x.n) AS lift FROM cand c JOIN n_t t ON t.theme = c.theme JOIN n_all x ON true
+)
+SELECT theme, CAST(rnk AS INTEGER) AS rank, word, a, b, lift
+FROM (SELECT *, row_number() OVER (PARTITION BY theme ORDER BY lift DESC, word ASC) AS rnk FROM scored)
+WHERE rnk <= 20
+"""
+
 STAGE_SEGMENT_MIX_ORACLE = STAGE_SEGMENT_MIX
 
 BY_NAME.update({
@@ -912,4 +944,5 @@ BY_NAME.update({
     "streaming_call_theme_counts": STREAMING_CALL_THEME_COUNTS,
     "streaming_call_dedup": STREAMING_CALL_DEDUP,
     "calls_latest_delivery": CALLS_LATEST_DELIVERY,
+    "lexicon_term_suggestions": LEXICON_TERM_SUGGESTIONS,
 })
