@@ -120,3 +120,60 @@ def test_length_quantiles_have_the_right_rank(spark, sf01):
             upto = sum(x <= v for x in values)
             slack = n / 10_000 + 1
             assert below - slack <= p * n <= upto + slack, (r.apac_subregion, p)
+
+
+PLACES = ("north", "south", "east", "west", "coastal", "inland", "alpine", "island", "river", "valley")
+
+
+def test_classifier_ranks_held_out_variants_above_unrelated_speech(spark, tmp_path, sf001):
+    """Trained on 'localization' matches, cross-fitted scores put every missed 'localisation'
+    sentence above every unrelated one; sentences the pattern already matches are never returned."""
+    from themelens.plans import models
+
+    sents = []
+    for i in range(40):
+        sents.append(f"Our team worries about localization of the {PLACES[i % 10]} catalogue.")
+        sents.append(f"Our team worries about the weather of the {PLACES[i % 10]} region.")
+    # A few missed spellings among many matches, as in real speech.
+    variants = [f"Our team worries about localisation of the {p} catalogue." for p in PLACES[:6]]
+    calls = [call(i + 1, 1 + i % 28, 1, [sentence(t)]) for i, t in enumerate(sents + variants)]
+    folder = write_tables(spark, str(tmp_path / "variants"), sf001, calls=calls,
+                          opportunities=[(1, 1, 1, "Closed Won", "Basic")], accounts=ACCOUNTS,
+                          user_snapshots=_snapshots(), user_roles=ROLES)
+    tables = load_tables(spark, folder)
+    lexicon = core.lexicon_of(tables).subset(["theme_localisation"])
+    scored = models.sentence_theme_classifier(tables, jobs.full_span(tables), lexicon,
+                                              min_probability=0.0).collect()
+    assert all(r.theme == "theme_localisation" for r in scored)
+    assert not any("localization" in r.speaker_text for r in scored)
+    assert len(scored) == 40 + len(variants)
+    variant_p = [r.probability for r in scored if "localisation" in r.speaker_text]
+    other_p = [r.probability for r in scored if "weather" in r.speaker_text]
+    assert len(variant_p) == len(variants)
+    assert min(variant_p) > max(other_p)
+
+
+TOPICS = (("tomatoes", "seedlings", "compost", "garden"),
+          ("goalkeeper", "stadium", "striker", "penalty"),
+          ("recipe", "oven", "flour", "dough"))
+
+
+def test_discovery_clusters_recover_planted_topics(spark, tmp_path, sf001):
+    """Sentences from three unrelated topics, none matching a theme, fall into three pure clusters."""
+    from themelens.plans import models
+
+    rng = random.Random(11)
+    sents = []
+    for topic in TOPICS:
+        for _ in range(20):
+            a, b, c = rng.sample(topic, 3)
+            sents.append(f"My cousin talked about {a}, {b} and {c} during lunch.")
+    calls = [call(i + 1, 1 + i % 28, 1, [sentence(t)]) for i, t in enumerate(sents)]
+    folder = write_tables(spark, str(tmp_path / "topics"), sf001, calls=calls,
+                          opportunities=[(1, 1, 1, "Closed Won", "Basic")], accounts=ACCOUNTS,
+                          user_snapshots=_snapshots(), user_roles=ROLES)
+    tables = load_tables(spark, folder)
+    rows = models.theme_discovery_clusters(tables, jobs.full_span(tables), k=3).collect()
+    assert sum(r.n_sentences for r in rows) == len(sents)
+    described = sorted(tuple(sorted(r.top_terms)) for r in rows)
+    assert described == sorted(tuple(sorted(t)) for t in TOPICS)
