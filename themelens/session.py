@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,7 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     value = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        if not sc.master.startswith("local"):
+        if not (sc.master == "local" or sc.master.startswith("local[")):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables and checkpoints")
         # A single-machine session has no shared folder to name; a fresh local one serves.
         value = tempfile.mkdtemp(prefix="themelens-checkpoints-")
@@ -53,3 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root, for one run's written tables."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    The plan behind it ends there: later steps neither repeat its work nor depend on
+    the executors that did it. The copy carries no partitioning, so a join on a hot
+    key shuffles both sides and adaptive execution can split that key.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
