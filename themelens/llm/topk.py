@@ -13,52 +13,61 @@ from themelens.session import stored
 
 #: Each vector is cut into so many runs of components; a run's partial products form one score list.
 LISTS = 4
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
 QUERY_ROWS = 1024
-_BLOCK = "ids binary, width int, vectors binary"
-_CUTOFF = "query_id long, score long"
+#: Candidate blocks are dealt to so many shares, each of which meets every block of queries.
+SHARES = 64
+_BLOCK = "ids binary, cutoffs binary, width int, vectors binary"
 _FOUND = "query_id long, vec_id long, score long"
 
 
 def quantised(vectors: pd.Series, scale: float = 256.0) -> np.ndarray:
     """``floor(scale * x)`` of every component as whole numbers, short vectors filled with 0."""
-    width = max(map(len, vectors), default=0)
-    out = np.zeros((len(vectors), width))
+    out = np.zeros((len(vectors), max(map(len, vectors), default=0)))
     for row, v in zip(out, vectors):
         row[:len(v)] = v
     return np.floor(out * scale)
 
 
 def _blocks(df: DataFrame, rows: int, scale: float) -> DataFrame:
-    """One row per block of up to ``rows`` vectors: their ids and their components as bytes."""
+    """One row per block of up to ``rows`` vectors: ids, cutoffs and components as bytes."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), rows):
                 part = batch.iloc[i:i + rows]
                 values = quantised(part["vector"], scale)
-                yield pd.DataFrame({"ids": [part["vec_id"].to_numpy(np.int64).tobytes()], "width": [values.shape[1]],
-                                    "vectors": [values.tobytes()]})
+                yield pd.DataFrame({
+                    "ids": [part["vec_id"].to_numpy(np.int64).tobytes()],
+                    "cutoffs": [part["cutoff"].to_numpy(np.float64).tobytes()],
+                    "width": [values.shape[1]], "vectors": [values.tobytes()]})
 
     return df.mapInPandas(pack, _BLOCK)
 
 
-def _open(ids: bytes, width: int, vectors: bytes, to: int) -> tuple[np.ndarray, np.ndarray]:
+def _opened(ids: bytes, width: int, vectors: bytes, to: int) -> tuple[np.ndarray, np.ndarray]:
     ids_ = np.frombuffer(ids, np.int64)
     values = np.zeros((len(ids_), to))
     values[:, :width] = np.frombuffer(vectors).reshape(len(ids_), width)
     return ids_, values
 
 
-def _pair(row, lists: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-    """Ids, the local score lists (queries x candidates) and the mask of a query's own row."""
+def _local_scores(row, lists: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """Query ids, candidate ids, one queries x candidates score list per run, and each query's own row."""
     width = max(row.width, row.q_width)
-    q_ids, q = _open(row.q_ids, row.q_width, row.q_vectors, width)
-    ids, x = _open(row.ids, row.width, row.vectors, width)
-    if width * np.abs(q).max(initial=0) * np.abs(x).max(initial=0) >= 2.0 ** 53:
-        q, x = (np.clip(v, -2.0 ** 62, 2.0 ** 62).astype(np.int64) for v in (q, x))
-    cuts = [c for c in np.array_split(np.arange(width), lists) if len(c)] or [np.arange(0)]
-    local = [q[:, c[0]:c[-1] + 1] @ x[:, c[0]:c[-1] + 1].T if len(c) else np.zeros((len(q), len(x))) for c in cuts]
-    return q_ids, ids, local, q_ids[:, None] == ids[None, :]
+    q_ids, q = _opened(row.q_ids, row.q_width, row.q_vectors, width)
+    ids, x = _opened(row.ids, row.width, row.vectors, width)
+    runs = np.array_split(np.arange(width), max(1, min(lists, width)))
+    return q_ids, ids, [q[:, r] @ x[:, r].T for r in runs], q_ids[:, None] == ids[None, :]
+
+
+def _best(q_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` best entries of each query, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, q_ids))
+    q = q_ids[order]
+    rank = np.arange(len(q)) - np.searchsorted(q, q)
+    order = order[rank < k]
+    return pd.DataFrame({"query_id": q_ids[order], "vec_id": ids[order],
+                         "score": np.clip(scores[order], -2.0 ** 62, 2.0 ** 62).astype(np.int64)})
 
 
 def top_k_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
@@ -74,59 +83,64 @@ def top_k_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_
        list, so entries below that in every list are left out.
     3. The remaining candidates' scores are resolved exactly, and the best ``k`` returned.
 
-    Queries and candidates meet block by block; a query's scores never gather in one task
+    Queries and candidates meet block by block, so a query's scores never gather in one task
     beyond ``k`` per block.
 
     Returns ``query_id, rank, vec_id, score``, ties to the smaller ``vec_id``, and fewer than
     ``k`` rows if there are fewer candidates. Vectors that are NULL or hold NULL or non-finite
     components take no part; missing trailing components count as 0. A row with the query's own
-    id is not a candidate, so repeated rows of one id never match each other; as candidates
-    of another query they keep a row each. Rows without an id take no part.
+    id is not a candidate; other repeated rows are candidates each. Rows without an id take no
+    part. Scores are exact up to 2**53. An empty table gives an empty result.
     """
     def usable(df: DataFrame) -> DataFrame:
-        x = F.col(vector_col)
-        finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-        return df.where(F.col(id_col).isNotNull() & x.isNotNull() & finite).select(
-            F.col(id_col).cast("long").alias("vec_id"), x.cast("array<double>").alias("vector"))
-
-    blocks = stored(_blocks(usable(vectors), BLOCK_ROWS, scale), "vector-blocks")
-    asked = stored(_blocks(usable(queries).distinct(), QUERY_ROWS, scale).select(
-        *[F.col(c).alias(f"q_{c}") for c in ("ids", "width", "vectors")]).withColumn(
-        "block", F.monotonically_increasing_id()), "query-blocks")
-    # Each block of candidates is sent once to each block of queries, under that block's number.
-    numbers = asked.agg(F.collect_list("block").alias("blocks"))
-    placed = blocks.join(F.broadcast(numbers)).withColumn("block", F.explode("blocks")).drop("blocks")
-    meetings = placed.join(asked, "block")
+        finite = F.forall(F.col(vector_col), lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+        return df.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & finite).select(
+            F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+
+    asked = stored(usable(queries).dropDuplicates(["vec_id"]), "queries")
+    groups = max(1, -(-asked.count() // QUERY_ROWS))
+    share = F.pmod(F.xxhash64("ids"), F.lit(SHARES)).cast("int")
+    blocks = stored(_blocks(usable(vectors).withColumn("cutoff", F.lit(0.0)), BLOCK_ROWS, scale).drop("cutoffs")
+                    .withColumn("share", share), "vector-blocks")
+    placed = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+
+    def meetings(with_cutoffs: DataFrame) -> DataFrame:
+        packed = _blocks(with_cutoffs.repartition(groups), QUERY_ROWS, scale).select(
+            *[F.col(c).alias(f"q_{c}") for c in ("ids", "cutoffs", "width", "vectors")],
+            F.spark_partition_id().alias("group"))
+        packed = stored(packed, "query-blocks")
+        return placed.join(packed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))),
+                           ["group", "share"])
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                q_ids, ids, local, own = _pair(row, lists)
-                total, seen = sum(local), np.zeros(own.shape, bool)
+                q_ids, ids, local, own = _local_scores(row, lists)
+                seen = np.zeros(own.shape, bool)
                 for scores in local:
-                    best = _best(np.where(own, -np.inf, scores), k)
-                    np.put_along_axis(seen, best, True, axis=1)
-                seen &= ~own
-                i, j = np.nonzero(seen)
-                yield _ranked(q_ids[i], ids[j], total[i, j], k)[["query_id", "score"]]
+                    n = min(k, len(ids))
+                    top = np.argpartition(np.where(own, np.inf, -scores), n - 1, axis=1)[:, :n]
+                    np.put_along_axis(seen, top, True, axis=1)
+                i, j = np.nonzero(seen & ~own)
+                yield _best(q_ids[i], ids[j], sum(scores[i, j] for scores in local), k)
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                q_ids, ids, local, own = _pair(row, lists)
-                cutoff = np.frombuffer(row.cutoffs)[:, None]
+                q_ids, ids, local, own = _local_scores(row, lists)
+                cutoffs = np.frombuffer(row.q_cutoffs)[:, None]
                 enough = np.zeros(own.shape, bool)
                 for scores in local:
-                    enough |= scores * len(local) >= cutoff
+                    enough |= scores * len(local) >= cutoffs
                 i, j = np.nonzero(enough & ~own)
-                score = sum(scores[i, j] for scores in local)
-                keep = score >= cutoff[i, 0]
-                yield _ranked(q_ids[i[keep]], ids[j[keep]], score[keep], k)
-
-    ranked = Window.partitionBy("query_id").orderBy(F.col("score").desc())
-    cutoffs = stored(meetings.mapInPandas(gather, _CUTOFF).withColumn("rank", F.row_number().over(ranked))
-                     .where(F.col("rank") == k).select("query_id", "score"), "cutoffs")
-    asked = _with_cutoffs(asked, cutoffs)
-    found = placed.join(asked, "block").mapInPandas(collect, _FOUND)
-    return found.withColumn("rank", F.row_number().over(ranked.orderBy(F.col("score").desc(), "vec_id"))).where(
-        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                yield _best(q_ids[i], ids[j], sum(scores[i, j] for scores in local), k)
+
+    by_score = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    first = meetings(asked.withColumn("cutoff", F.lit(float("-inf")))).mapInPandas(gather, _FOUND)
+    cutoffs = first.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") == k).select(
+        F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("cutoff"))
+    # A query without a k-th entry has fewer than k candidates, and takes them all.
+    bounded = asked.join(cutoffs, "vec_id", "left").fillna(float("-inf"), ["cutoff"])
+    found = meetings(bounded).mapInPandas(collect, _FOUND)
+    return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")
