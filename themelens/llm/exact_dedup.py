@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from themelens.operators.partitioning import broadcast_if_small
 from themelens.session import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -66,4 +67,5 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each group of equal texts, all columns as they were."""
     groups = exact_duplicates(docs, id_col, text_col)
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
+    dropped = broadcast_if_small(stored(dropped, "dropped"))
     return docs.join(dropped, docs[id_col].eqNullSafe(dropped.dropped_id), "left_anti")

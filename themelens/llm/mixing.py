@@ -55,47 +55,61 @@ def _numbered(sizes: DataFrame) -> DataFrame:
         "place", F.col("before") + F.col("within") - 1)
 
 
+def source_rates(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
+                 seeds: int = SEEDS) -> DataFrame:
+    """``source, source_size, target, rate, seed`` from rows of ``doc_id, source, size``.
+
+    ``rate`` is how often a source is repeated. The seed of its draws is chosen from ``seeds``
+    so that the words taken come nearest the target.
+    """
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
+    targets = stored(targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
+                                        .otherwise(1.0)), "targets")
+    few = broadcast_if_small(targets.select(F.col("source").alias("of"), "rate", "target"))
+    sums = sizes.join(few, F.col("source").eqNullSafe(F.col("of"))).groupBy("source").agg(
+        F.first("target").alias("target"), *[F.sum(copies(F.col("doc_id"), F.lit(s)) * F.col("size")).alias(f"taken_{s}")
+                                             for s in range(seeds)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{s}") - F.col("target")), F.lit(s).alias("seed"))
+                                    for s in range(seeds)]))
+    seeded = sums.select(F.col("source").alias("of"), nearest["seed"].alias("seed"))
+    return stored(targets.join(seeded, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "rates")
+
+
+def copies(doc_id: Column, seed: Column) -> Column:
+    """``floor(rate)``, and one more if a seeded hash of the id falls below the rate's fraction."""
+    draw = F.pmod(F.xxhash64(seed, doc_id), F.lit(1 << 40)) / float(1 << 40)
+    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+
+
+def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+                              word_count(text_col).alias("size")), "sizes")
+
+
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seeds: int = SEEDS) -> DataFrame:
+                weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often the mix takes each document.
 
     A source's rate is its target over its size. Each document is taken ``floor(rate)``
-    times, and once more if a hash of its id, seeded, falls below the rate's fraction. All
-    documents of a source share one seed, chosen from ``seeds`` so that the words taken come
-    nearest the target.
+    times, and once more if a hash of its id, seeded per source, falls below the rate's fraction.
 
     Returns ``doc_id, size, source_size, target, copies, taken``, one row per input row. A
     NULL source is a source of its own, named last. Documents without words, NULL texts
     included, have size 0 and are repeated like others of their source; a source without any
     words is taken once. Rows that repeat an id draw alike. An empty table gives an empty result.
     """
-    rows = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                              word_count(text_col).alias("size")), "sizes")
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
-    targets = stored(targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
-                                        .otherwise(1.0)), "targets")
-
-    def copies(seed: Column | int) -> Column:
-        draw = F.pmod(F.xxhash64(F.lit(seed) if isinstance(seed, int) else seed, F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40)
-        return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-
-    rated = rows.join(broadcast_if_small(targets), rows.source.eqNullSafe(targets.source)).select(
-        "doc_id", targets.source, "size", "source_size", "target", "rate")
-    sums = rated.groupBy("source").agg(F.first("target").alias("target"), *[
-        F.sum(copies(s) * F.col("size")).alias(f"taken_{s}") for s in range(seeds)])
-    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{s}") - F.col("target")).alias("off"),
-                                             F.lit(s).alias("seed")) for s in range(seeds)]))
-    seeded = stored(sums.select("source", nearest["seed"].alias("seed")), "seeds")
-    return rated.join(broadcast_if_small(seeded), rated.source.eqNullSafe(seeded.source)).withColumn(
-        "copies", copies(F.col("seed"))).select("doc_id", "size", "source_size", "target", "copies",
-                                                (F.col("copies") * F.col("size")).alias("taken"))
+    sizes = _sizes(docs, id_col, text_col, source_col)
+    rates = source_rates(sizes, weights, max_repeats).withColumnRenamed("source", "of")
+    return sizes.join(broadcast_if_small(rates), F.col("source").eqNullSafe(F.col("of"))).withColumn(
+        "copies", copies(F.col("doc_id"), F.col("seed"))).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mix itself: each document as many times as the plan takes it, all columns as they were."""
-    plan = mixing_plan(docs, id_col, text_col, source_col, weights, max_repeats).groupBy("doc_id").agg(
-        F.max("copies").cast("int").alias("copies"))
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(plan, F.col("doc")[id_col].eqNullSafe(plan.doc_id)).select(
-        "doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
+    rates = source_rates(_sizes(docs, id_col, text_col, source_col), weights, max_repeats)
+    rows = docs.select(F.struct("*").alias("doc")).join(
+        broadcast_if_small(rates), F.col("doc")[source_col].cast("string").eqNullSafe(F.col("source")))
+    times = copies(F.col("doc")[id_col], F.col("seed")).cast("int")
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")

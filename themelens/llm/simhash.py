@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themelens.operators.graph import connected_components
+from themelens.operators.partitioning import broadcast_if_small
 from themelens.session import stored
 
 #: Fingerprints that every fingerprint's distances are computed to.
@@ -127,4 +128,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each linked group (the smallest id), all columns as they were."""
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_id"))
+    dropped = broadcast_if_small(stored(dropped, "dropped"))
     return docs.join(dropped, docs[id_col] == dropped.dropped_id, "left_anti")
