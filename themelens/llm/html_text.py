@@ -29,6 +29,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary table tbody "
     "td tfoot th thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3".split())
+NEARLY_ALL = 0.9
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends the nearest open element of these names, unless a container lies between.
@@ -57,6 +59,7 @@ class _Node:
     main: bool
     chars: int = 0
     linked: int = 0
+    headings: int = 0
 
 
 @dataclass
@@ -86,6 +89,7 @@ def parse_page(source: str) -> Page:
             page.blocks.append((node, block))
             page.nodes[node].chars += len(block)
             page.nodes[node].linked += min(linked, len(block))
+            page.nodes[node].headings += page.nodes[node].tag in HEADINGS
         linked = 0
 
     def leave(names: set[str] | frozenset[str], within: frozenset[str] = frozenset()) -> None:
@@ -127,6 +131,7 @@ def parse_page(source: str) -> Page:
     for node in reversed(page.nodes[1:]):  # children come after their parents
         page.nodes[node.parent].chars += node.chars
         page.nodes[node.parent].linked += node.linked
+        page.nodes[node.parent].headings += node.headings
     return page
 
 
@@ -153,12 +158,22 @@ def _node(parent: _Node, parent_at: int, tag: str, attributes: str) -> _Node:
 
 
 def best_container(page: Page) -> int:
-    """The container with the most text outside links; marked ones count more, and of equals the deepest wins."""
+    """The container with the most text outside links, where marked ones count more.
+
+    If that one is not marked, the search goes on inside it for as long as a single container
+    holds nearly all of its text and every heading.
+    """
     def score(i: int) -> tuple[float, int]:
         node = page.nodes[i]
         return (node.chars - node.linked) * (2 if node.main else 1), i
 
-    return max((i for i, n in enumerate(page.nodes) if n.tag in SCOPES or not i), key=score, default=0)
+    containers = [i for i, n in enumerate(page.nodes) if n.tag in SCOPES or not i]
+    best = max(containers, key=score)
+    for i in containers:  # parents come before their children
+        node, outer = page.nodes[i], page.nodes[best]
+        if i > best and not outer.main and score(i)[0] >= NEARLY_ALL * score(best)[0] and node.headings == outer.headings:
+            best = i
+    return best
 
 
 def main_text(source: str, path: str | None = None) -> str:
