@@ -31,6 +31,7 @@ BLOCKS = frozenset(
     "td tfoot th thead tr ul".split())
 HEADINGS = frozenset("h1 h2 h3".split())
 NEARLY_ALL = 0.9
+LEAST_SHARE = 0.2
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends the nearest open element of these names, unless a container lies between.
@@ -171,8 +172,11 @@ def best_container(page: Page) -> int:
     best = max(containers, key=score)
     for i in containers:  # parents come before their children
         node, outer = page.nodes[i], page.nodes[best]
-        if i > best and not outer.main and score(i)[0] >= NEARLY_ALL * score(best)[0] and node.headings == outer.headings:
-            best = i
+        if not outer.main and node.headings == outer.headings and score(i)[0] >= NEARLY_ALL * score(best)[0]:
+            above = i
+            while above > best:
+                above = page.nodes[above].parent
+            best = i if above == best else best
     return best
 
 
@@ -180,12 +184,12 @@ def main_text(source: str, path: str | None = None) -> str:
     """Blocks of the containers at ``path``, joined by blank lines.
 
     The page's own best container serves where no path is given, or where the containers at it
-    hold under half as much text.
+    hold next to nothing beside it.
     """
     page = parse_page(source)
     own = best_container(page)
     chosen = {i for i, n in enumerate(page.nodes) if n.path == path}
-    if 2 * sum(page.nodes[i].chars for i in chosen) < page.nodes[own].chars or not chosen:
+    if not chosen or sum(page.nodes[i].chars for i in chosen) < LEAST_SHARE * page.nodes[own].chars:
         chosen = {own}
     inside = [i in chosen for i in range(len(page.nodes))]
     for i, node in enumerate(page.nodes):
