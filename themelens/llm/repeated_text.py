@@ -164,7 +164,8 @@ def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES, anchor_bytes: i
         (F.col("a.place") - F.col("a.first")).cast("short").alias("before"),
         (F.col("a.last") - F.col("a.first")).cast("short").alias("more"))
     found = stored(found, "anchors")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored tables carry no partitioning, so that Spark can split a frequent anchor in the joins.
+    shared = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "frequent-anchors")
     found = stored(found.join(shared, "anchor", "left_semi"), "shared-anchors")
 
     # Anchors with equal surroundings make one class; two or more of them repeat from end to end.
@@ -175,7 +176,7 @@ def repeated_spans(texts: DataFrame, min_bytes: int = MIN_BYTES, anchor_bytes: i
         "doc_id", "text_hash", "first", (F.col("first") + F.col("more") + min_bytes).alias("end"))
 
     # Where one anchor has several surroundings, one of each class is compared with the others.
-    contested = classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    contested = stored(classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "contested")
     wanted = classes.join(contested, "anchor", "left_semi").select(
         F.col("of.doc_id").alias("row_id"), F.col("of.text_hash").alias("row_hash"),
         F.struct("anchor", F.col("of.first").alias("first"), "before", "more", (F.col("n") > 1).alias("whole")).alias("at"))
