@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themelens.operators.partitioning import broadcast_if_small
+from themelens.session import stored
 
 # A comment, a whole element whose content is no markup, a declaration, or a tag. Each of them
 # ends with the page if it is never closed.
@@ -227,7 +228,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     votes = rows.select("host", vote("html").alias("path")).where("path IS NOT NULL").groupBy("host", "path").agg(
         F.count("*").alias("n"))
-    paths = votes.groupBy("host").agg(F.max(F.struct("n", "path"))["path"].alias("path"))
+    paths = stored(votes.groupBy("host").agg(F.max(F.struct("n", "path"))["path"].alias("path")), "host-paths")
 
     @F.pandas_udf("string")
     def extract(sources: pd.Series, agreed: pd.Series) -> pd.Series:
