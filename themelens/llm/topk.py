@@ -109,8 +109,9 @@ def top_k_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_
             *[F.col(c).alias(f"q_{c}") for c in ("ids", "cutoffs", "width", "vectors")],
             F.spark_partition_id().alias("group"))
         packed = stored(packed, "query-blocks")
-        return placed.join(packed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))),
-                           ["group", "share"])
+        dealt = packed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+        # Both sides grow with the data, whatever their files' sizes suggest: never broadcast them.
+        return placed.join(dealt.hint("merge"), ["group", "share"])
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
