@@ -29,11 +29,16 @@ def utc_midnight(day: dt.date) -> Column:
     return F.timestamp_seconds(F.lit(seconds))
 
 
-def timestamp_literal(value: dt.datetime) -> Column:
-    """Timestamp literal for an instant; naive values are taken as UTC."""
+def epoch_micros(value: dt.datetime) -> int:
+    """Microseconds since 1970 of an instant; naive values are taken as UTC."""
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    return F.timestamp_micros(F.lit(int(value.timestamp()) * 1_000_000 + value.microsecond))
+    return (value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def timestamp_literal(value: dt.datetime) -> Column:
+    """Timestamp literal for an instant; naive values are taken as UTC."""
+    return F.timestamp_micros(F.lit(epoch_micros(value)))
 
 
 def in_utc_day_range(ts: Column | str, start: dt.date, end: dt.date) -> Column:

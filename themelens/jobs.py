@@ -21,6 +21,9 @@ from .sources import Tables, load_tables, table_path
 from .streaming import calls as streaming
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def full_span(tables: Tables) -> DateWindow:
     """``[first call date, last call date + 1)`` over the calls table (UTC dates)."""
     day = utc_date("event_start")
@@ -97,8 +100,9 @@ def _last_days(window: DateWindow, days: int) -> DateWindow:
 
 def _cutoffs(tables: Tables, days_before_last: int = 30) -> tuple[dt.datetime, dt.datetime]:
     """Two load cutoffs: ``days_before_last`` days before the last load, and the last load."""
-    row = tables.calls.agg(F.max("loaded_at").alias("hi")).first()
-    last = row.hi if row and row.hi else dt.datetime.now(dt.timezone.utc)
+    # Microseconds since 1970: a collected timestamp would come in the driver's time zone.
+    micros = tables.calls.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    last = dt.datetime.now(dt.timezone.utc) if micros is None else EPOCH + dt.timedelta(microseconds=micros)
     return last - dt.timedelta(days=days_before_last), last
 
 

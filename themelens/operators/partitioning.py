@@ -1,12 +1,16 @@
-"""Partitioning helpers: size-checked broadcasts and spreading thin scans."""
+"""Broadcasts of a checked or fixed size."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookup tables at or under this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
+# Size of a filter on keys, in 64-bit words.
+FILTER_WORDS = 1 << 19
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -19,15 +23,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread_thin_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over more tasks when its scan yields fewer partitions than cores.
+def keep_likely_matches(df: DataFrame, keys: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns may occur in ``keys``: all that do, and few others.
 
-    A few large Parquet row groups would otherwise leave most cores idle during the
-    per-sentence regex work. A scan of a large table already has far more splits than
-    cores and passes through unchanged, so no shuffle is added at scale.
+    The keys set bits of a filter of ``words`` 64-bit words, so what is broadcast has a fixed
+    size however many keys there are. An exact join has to follow; it then meets few rows in
+    vain, and costly work between the two is spared for the rest.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    place = F.pmod(F.xxhash64(*on), F.lit(64 * words))
+    word, bit = F.shiftright(place, 6).alias("_word"), F.element_at(
+        F.array(*[F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)]), (place % 64 + 1).cast("int"))
+    table = keys.select(word, bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    hit = df.select("*", word, bit.alias("_bit")).join(F.broadcast(table), "_word")
+    return hit.where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0).select(*df.columns)

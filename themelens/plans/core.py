@@ -2,13 +2,14 @@
 
 Plan shape (see ``README.md``)::
 
+    calls (four scalar columns) ── distinct (opportunity_id, call_date) ⋈ deals ⋈ accounts
+       ⋈ owner role on that day ⋈ broadcast(roles), region and stage filters ─── deal-day context
     calls (narrow nested read) ── window/flag/duration filters (pushed to Parquet)
-       ├─ per call row: filter sentences (length, NOT IN employees), lower-case,
-       │  count each theme  ──────────────────────────────── narrow count rows
-       └─ distinct (opportunity_id, call_date) ⋈ deals ⋈ accounts
-             ⋈ owner role on that day ⋈ broadcast(roles)  ─── deal-day context
+       ── only calls that have a context ── per call row: filter sentences (length,
+       NOT IN employees), lower-case, count each theme ─── narrow count rows
     count rows ⋈ context on (opportunity_id, call_date) → sum by the ten call keys
 
+The context is built first, so patterns are tested only on calls that the result can use.
 Text never crosses a shuffle in the counting path: only numbers do. The sentence
 path (:func:`prospect_sentences`) explodes the surviving sentences of each call and
 joins them to the same context.
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from .. import config
 from ..config import DateWindow
 from ..operators import enrich, filters, themes, transcripts
-from ..operators.partitioning import spread_thin_scan
+from ..operators.partitioning import keep_likely_matches
 from ..operators.themes import CALL_KEYS, Lexicon
+from ..session import stored
 from ..sources import Tables
 
 CALL_COLUMNS = ("event_id", "call_date", "call_sentiment", "call_disposition", "opportunity_id")
@@ -49,22 +51,35 @@ PROSPECT_SENTENCE_COLUMNS = (
 
 def eligible_calls(tables: Tables, window: DateWindow,
                    min_duration: float = config.MIN_DURATION_MINUTES) -> DataFrame:
-    """Call rows passing the call-level rules, with ``call_date``, spread over the cores."""
-    calls = enrich.project_call_context(filters.eligible_calls(tables.speech_calls, window, min_duration))
-    return spread_thin_scan(calls)
+    """Call rows passing the call-level rules, with ``call_date``."""
+    return enrich.project_call_context(filters.eligible_calls(tables.speech_calls, window, min_duration))
+
+
+def calls_in_context(tables: Tables, window: DateWindow, context: DataFrame,
+                     min_duration: float = config.MIN_DURATION_MINUTES, partitions: int | None = None) -> DataFrame:
+    """Eligible calls that (but for a few) have a row in ``context``, for work on their transcripts.
+
+    ``partitions`` deals them out anew. It is worth its shuffle of the transcripts only where
+    the calls lie in fewer row groups than there are cores.
+    """
+    calls = keep_likely_matches(eligible_calls(tables, window, min_duration), context, ["opportunity_id", "call_date"])
+    return calls.repartition(partitions) if partitions else calls
 
 
 def call_context(tables: Tables, window: DateWindow, region: str | None = config.REP_REGION,
                  roles_by_day: DataFrame | None = None,
-                 min_duration: float = config.MIN_DURATION_MINUTES) -> DataFrame:
+                 min_duration: float = config.MIN_DURATION_MINUTES,
+                 only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Context rows per ``(opportunity_id, call_date)`` of the window's eligible calls.
 
     Keys come from the scalar call rules only, so this scan reads four scalar columns
     and never the transcripts; the superset is trimmed by the join with the calls.
+    ``only`` filters the rows by any context column or ``stage_group``.
     """
     scalar = enrich.project_call_context(filters.eligible_calls(tables.speech_calls, window, min_duration,
                                            require_transcript_array=False))
-    return context_for_keys(enrich.deal_days(scalar), tables, window, region, roles_by_day)
+    context = context_for_keys(enrich.deal_days(scalar), tables, window, region, roles_by_day)
+    return context if only is None else only(enrich.bucket_stage(context)).drop("stage_group")
 
 
 def context_for_keys(keys: DataFrame, tables: Tables, window: DateWindow, region: str | None = config.REP_REGION,
@@ -81,20 +96,21 @@ def prospect_sentences_detail(tables: Tables, window: DateWindow, region: str |
                               min_duration: float = config.MIN_DURATION_MINUTES,
                               min_chars: int = config.MIN_SENTENCE_CHARS,
                               extra_call_columns: Sequence[str] = (),
-                              before_join: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                              before_join: Callable[[DataFrame], DataFrame] | None = None,
+                              partitions: int | None = None) -> DataFrame:
     """Prospect sentences with every context column (deal, account, owner, raw labels, e-mail).
 
     Sentence rows carry ``n_chars`` (code points of the text). ``before_join`` runs on
     the sentence rows before they meet the context, so per-sentence work (pattern
     tests, filters) is done once per sentence and only what it keeps is joined.
     """
-    calls = eligible_calls(tables, window, min_duration)
+    ctx = stored(call_context(tables, window, region, roles_by_day, min_duration), "context")
+    calls = calls_in_context(tables, window, ctx, min_duration, partitions)
     keep = [*CALL_COLUMNS, *extra_call_columns]
     sentences = transcripts.prospect_sentence_rows(calls, keep, min_chars)
     sentences = sentences.withColumn("n_chars", F.length("speaker_text").cast("long"))
     if before_join is not None:
         sentences = before_join(sentences)
-    ctx = call_context(tables, window, region, roles_by_day, min_duration)
     return sentences.join(ctx, ["opportunity_id", "call_date"])
 
 
@@ -111,12 +127,13 @@ def call_theme_rows(tables: Tables, window: DateWindow, lexicon: Lexicon,
                     region: str | None = config.REP_REGION, roles_by_day: DataFrame | None = None,
                     min_duration: float = config.MIN_DURATION_MINUTES,
                     min_chars: int = config.MIN_SENTENCE_CHARS,
-                    extra_call_columns: Sequence[str] = ()) -> DataFrame:
+                    extra_call_columns: Sequence[str] = (), only: Callable[[DataFrame], DataFrame] | None = None,
+                    partitions: int | None = None) -> DataFrame:
     """Per call row and context combination: the context and the row's theme counts (ungrouped)."""
-    calls = eligible_calls(tables, window, min_duration)
+    ctx = stored(call_context(tables, window, region, roles_by_day, min_duration, only), "context")
+    calls = calls_in_context(tables, window, ctx, min_duration, partitions)
     keep = [*CALL_COLUMNS, *extra_call_columns]
     counts = themes.per_call_row_counts(calls, lexicon, keep, min_chars)
-    ctx = call_context(tables, window, region, roles_by_day, min_duration)
     return counts.join(ctx, ["opportunity_id", "call_date"])
 
 
@@ -124,17 +141,29 @@ def call_theme_counts(tables: Tables, window: DateWindow, lexicon: Lexicon,
                       region: str | None = config.REP_REGION, roles_by_day: DataFrame | None = None,
                       keys: Sequence[str] = CALL_KEYS,
                       min_duration: float = config.MIN_DURATION_MINUTES,
-                      min_chars: int = config.MIN_SENTENCE_CHARS) -> DataFrame:
+                      min_chars: int = config.MIN_SENTENCE_CHARS,
+                      only: Callable[[DataFrame], DataFrame] | None = None, partitions: int | None = None) -> DataFrame:
     """Per call and context: how many prospect sentences match each theme."""
-    rows = call_theme_rows(tables, window, lexicon, region, roles_by_day, min_duration, min_chars)
+    rows = call_theme_rows(tables, window, lexicon, region, roles_by_day, min_duration, min_chars, only=only,
+                           partitions=partitions)
     return themes.call_themes(rows, lexicon, keys)
 
 
 def call_themes_staged(tables: Tables, window: DateWindow, lexicon: Lexicon,
                        region: str | None = config.REP_REGION, roles_by_day: DataFrame | None = None,
-                       keys: Sequence[str] = CALL_KEYS) -> DataFrame:
-    """Per-call theme counts with the deal's ``stage_group``."""
-    return enrich.bucket_stage(call_theme_counts(tables, window, lexicon, region, roles_by_day, keys))
+                       keys: Sequence[str] = CALL_KEYS,
+                       only: Callable[[DataFrame], DataFrame] | None = None, partitions: int | None = None) -> DataFrame:
+    """Per-call theme counts with the deal's ``stage_group``; ``only`` as in :func:`call_context`."""
+    return enrich.bucket_stage(call_theme_counts(tables, window, lexicon, region, roles_by_day, keys, only=only,
+                                                 partitions=partitions))
+
+
+def reported_call_themes(tables: Tables, window: DateWindow, lexicon: Lexicon,
+                         stage_groups: Sequence[str] = config.CLOSED_STAGES, region: str | None = config.REP_REGION,
+                         roles_by_day: DataFrame | None = None, keys: Sequence[str] = CALL_KEYS) -> DataFrame:
+    """Staged per-call counts of ``stage_groups`` in classified sub-regions; other calls are never tested."""
+    return call_themes_staged(tables, window, lexicon, region, roles_by_day, keys,
+                              only=lambda context: restrict_to_reported(context, stage_groups))
 
 
 def lexicon_of(tables: Tables) -> Lexicon:
@@ -156,10 +185,3 @@ def with_stage_group(df: DataFrame) -> DataFrame:
 def restrict_to_reported(df: DataFrame, stage_groups: Sequence[str] = config.CLOSED_STAGES) -> DataFrame:
     """Rows of the reported stage groups with a classified sub-region."""
     return filters.filter_classified(filters.filter_stage_groups(df, stage_groups))
-
-
-def latest_delivery(calls: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the delivery with the greatest ``loaded_at``."""
-    from ..operators.dedup import latest_per_key
-
-    return latest_per_key(calls, ["event_id"], F.col("loaded_at"))

@@ -39,7 +39,7 @@ def theme_prevalence_report(tables: Tables, window: DateWindow, lexicon: Lexicon
     distinct call count for a HyperLogLog++ estimate.
     """
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = core.call_themes_staged(tables, window, lexicon, roles_by_day=roles_by_day)
+    staged = core.reported_call_themes(tables, window, lexicon, roles_by_day=roles_by_day)
     return ordering.sort_by_subregion_rank(prevalence_from_staged(staged, lexicon, window, approx_rsd))
 
 
@@ -53,8 +53,7 @@ def open_and_closed_stage_report(tables: Tables, window: DateWindow, lexicon: Le
                                  themes: Sequence[tuple[str, str]] = config.PIPELINE_THEMES) -> DataFrame:
     """Shares of five objection themes by sub-region across open and closed stage groups."""
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = core.call_themes_staged(tables, window, lexicon)
-    reported = core.restrict_to_reported(staged, config.STAGE_ORDER)
+    reported = core.reported_call_themes(tables, window, lexicon, config.STAGE_ORDER)
     report = aggregates.theme_prevalence(reported, ["apac_subregion", "stage_group"], themes)
     return ordering.sort_by_stage_rank(report)
 
@@ -63,8 +62,7 @@ def plus_acquisition_report(tables: Tables, window: DateWindow, lexicon: Lexicon
                             themes: Sequence[tuple[str, str]] = config.PLUS_ACQUISITION_THEMES) -> DataFrame:
     """Closed-deal shares split by whether the deal is a Plus product acquisition."""
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = core.call_themes_staged(tables, window, lexicon)
-    reported = core.restrict_to_reported(staged, config.CLOSED_STAGES)
+    reported = core.reported_call_themes(tables, window, lexicon)
     keys = ["apac_subregion", "stage_group", "is_plus_acquisition"]
     return ordering.sort_by_keys(aggregates.theme_prevalence(reported, keys, themes), keys)
 
@@ -98,8 +96,7 @@ def theme_prevalence_all_regions(tables: Tables, window: DateWindow, lexicon: Le
     """Flagship shares for every rep region, in long form (one row per group and theme)."""
     lexicon = lexicon or core.lexicon_of(tables)
     keys = (*themes_keys_all_regions(),)
-    staged = core.call_themes_staged(tables, window, lexicon, region=None, keys=keys)
-    reported = core.restrict_to_reported(staged, config.CLOSED_STAGES)
+    reported = core.reported_call_themes(tables, window, lexicon, region=None, keys=keys)
     by = ["rep_region", "apac_subregion", "stage_group", "segment_bucket"]
     return aggregates.long_theme_shares(reported, by, lexicon.names).select(
         *by, "theme", "total_calls", "share"
@@ -125,9 +122,8 @@ def monthly_theme_prevalence(tables: Tables, first_month: dt.date, last_month: d
     last = last_month.replace(day=1)
     end = dt.date(last.year + (last.month == 12), last.month % 12 + 1, 1)
     window = DateWindow(start, end)
-    staged = core.call_themes_staged(tables, window, lexicon)
-    staged = staged.withColumn("month", F.trunc("call_date", "month"))
-    reported = core.restrict_to_reported(staged, config.CLOSED_STAGES)
+    reported = core.reported_call_themes(tables, window, lexicon)
+    reported = reported.withColumn("month", F.trunc("call_date", "month"))
     shares = lexicon.report_columns()
     keys = ["month", *REPORT_KEYS]
     report = aggregates.share_report(reported, keys, shares)

@@ -13,21 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DateWindow
-from ..functions import week_start
-from ..operators import aggregates, dedup, filters
-from ..operators.themes import Lexicon
+from ..functions import timestamp_literal, week_start
+from ..operators import aggregates, dedup, enrich, filters
+from ..operators.themes import Lexicon, call_themes
+from ..session import stored
 from ..sources import Tables
 from . import core, reports
 
 
-def _staged(tables: Tables, window: DateWindow, lexicon: Lexicon) -> DataFrame:
-    return core.call_themes_staged(tables, window, lexicon)
+def _classified(tables: Tables, window: DateWindow, lexicon: Lexicon) -> DataFrame:
+    return core.call_themes_staged(tables, window, lexicon, only=filters.filter_classified)
 
 
 def theme_weekly_trend(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None) -> DataFrame:
     """Weekly share of calls raising each theme per classified sub-region."""
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = filters.filter_classified(_staged(tables, window, lexicon))
+    staged = _classified(tables, window, lexicon)
     staged = staged.withColumn("week_start", week_start("call_date"))
     return aggregates.long_theme_shares(staged, ["week_start", "apac_subregion"], lexicon.names)
 
@@ -35,14 +36,14 @@ def theme_weekly_trend(tables: Tables, window: DateWindow, lexicon: Lexicon | No
 def theme_prevalence_by_sentiment(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None) -> DataFrame:
     """Closed-deal theme shares by recorded call sentiment and outcome."""
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = core.restrict_to_reported(_staged(tables, window, lexicon))
+    staged = core.reported_call_themes(tables, window, lexicon)
     return aggregates.long_theme_shares(staged, ["call_sentiment", "stage_group"], lexicon.names)
 
 
 def theme_prevalence_by_product(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None) -> DataFrame:
     """Closed-deal theme shares by the deal's primary product interest and outcome."""
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = core.restrict_to_reported(_staged(tables, window, lexicon))
+    staged = core.reported_call_themes(tables, window, lexicon)
     return aggregates.long_theme_shares(staged, ["primary_product_interest", "stage_group"], lexicon.names)
 
 
@@ -54,7 +55,7 @@ def theme_cooccurrence(tables: Tables, window: DateWindow, lexicon: Lexicon | No
     """
     lexicon = lexicon or core.lexicon_of(tables)
     names = lexicon.names
-    staged = filters.filter_classified(_staged(tables, window, lexicon))
+    staged = _classified(tables, window, lexicon)
     per_call = staged.groupBy("apac_subregion", "event_id").agg(
         *[(F.sum(t) >= 1).alias(t) for t in names])
     pairs = list(combinations(range(len(names)), 2))
@@ -77,7 +78,7 @@ def theme_cooccurrence(tables: Tables, window: DateWindow, lexicon: Lexicon | No
 def theme_win_loss_gap(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None) -> DataFrame:
     """Per sub-region and theme: won share minus lost share (unrounded)."""
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = core.restrict_to_reported(_staged(tables, window, lexicon))
+    staged = core.reported_call_themes(tables, window, lexicon)
     long = aggregates.long_theme_shares(staged, ["apac_subregion", "stage_group"], lexicon.names, digits=None)
     won = F.col("stage_group") == F.lit("Closed Won")
     lost = F.col("stage_group") == F.lit("Closed Lost")
@@ -94,7 +95,7 @@ def theme_window_shift(tables: Tables, window: DateWindow, lexicon: Lexicon | No
     """Per sub-region and theme: closed-deal share in the window and in the equally long one before."""
     lexicon = lexicon or core.lexicon_of(tables)
     both = DateWindow(window.previous().start, window.end)
-    staged = core.restrict_to_reported(_staged(tables, both, lexicon))
+    staged = core.reported_call_themes(tables, both, lexicon)
     staged = staged.withColumn("_current", F.col("call_date") >= F.lit(window.start))
     long = aggregates.long_theme_shares(staged, ["apac_subregion", "_current"], lexicon.names, digits=None)
     cur = F.col("_current")
@@ -134,7 +135,7 @@ def theme_rolling_28d_share(tables: Tables, window: DateWindow, days: int = 28,
     it (a fixed fan-out), so every day is an ordinary group with an exact distinct count.
     """
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = filters.filter_classified(_staged(tables, window.widen_back(days - 1), lexicon))
+    staged = _classified(tables, window.widen_back(days - 1), lexicon)
     fanned = staged.withColumn("day", F.explode(F.sequence(F.col("call_date"),
                                                            F.date_add(F.col("call_date"), days - 1))))
     fanned = fanned.where((F.col("day") >= F.lit(window.start)) & (F.col("day") < F.lit(window.end)))
@@ -161,17 +162,22 @@ def first_theme_mention_per_deal(tables: Tables, window: DateWindow, lexicon: Le
 
 def late_row_report_drift(tables: Tables, window: DateWindow, cutoff_a: dt.datetime, cutoff_b: dt.datetime,
                           lexicon: Lexicon | None = None) -> DataFrame:
-    """How each flagship share moves once call rows loaded between two cutoffs are included."""
-    from ..functions import timestamp_literal
+    """How each flagship share moves once call rows loaded between two cutoffs are included.
 
+    The transcripts are tested once, for all rows loaded by the later cutoff; each row's
+    counts then enter the report of every cutoff that it was loaded by.
+    """
     lexicon = lexicon or core.lexicon_of(tables)
     columns = [name for name, _, _ in lexicon.report_columns()]
     keys = list(reports.REPORT_KEYS)
+    last = F.col("loaded_at") <= F.greatest(timestamp_literal(cutoff_a), timestamp_literal(cutoff_b))
+    cut = tables.with_calls(tables.calls.where(last), tables.speech_calls.where(last))
+    rows = stored(core.call_theme_rows(cut, window, lexicon, extra_call_columns=["loaded_at"],
+                                       only=core.restrict_to_reported), "theme-rows")
 
     def at(cutoff: dt.datetime, tag: str) -> DataFrame:
-        loaded = F.col("loaded_at") <= timestamp_literal(cutoff)
-        cut = tables.with_calls(tables.calls.where(loaded), tables.speech_calls.where(loaded))
-        staged = core.call_themes_staged(cut, window, lexicon)
+        loaded = rows.where(F.col("loaded_at") <= timestamp_literal(cutoff))
+        staged = enrich.bucket_stage(call_themes(loaded, lexicon))
         report = reports.prevalence_from_staged(staged, lexicon, window)
         long = report.unpivot([*keys, "total_calls"], columns, "column_name", "share")
         return long.select(*keys, "column_name", F.col("total_calls").alias(f"calls_{tag}"),
