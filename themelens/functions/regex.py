@@ -53,7 +53,8 @@ def re2_to_java(pattern: str) -> str:
                     out.append(_posix_class(pattern[i + 2 : end]))
                     i = end + 2
                     continue
-            out.append(c)
+            # Java would read '[' as a nested class and '&&' as an intersection.
+            out.append("\\" + c if c in "[&" else c)
             i += 1
             continue
         if c == "[":
@@ -114,6 +115,20 @@ def matches_lowered(text: Column | str, pattern: str) -> Column:
     return fast_matches(lowered(text), pattern)
 
 
+def _class_end(pattern: str, open_at: int) -> int:
+    """Index of the ``]`` that ends the class opened at ``open_at`` (the last character if none does)."""
+    i = open_at + 1
+    i += pattern.startswith("^", i)
+    i += pattern.startswith("]", i)  # a leading ']' is a member
+    while i < len(pattern) and pattern[i] != "]":
+        if pattern[i] == "\\":
+            i += 1
+        elif pattern.startswith("[:", i) and ":]" in pattern[i + 2:]:
+            i = pattern.index(":]", i + 2) + 1
+        i += 1
+    return min(i, len(pattern) - 1)
+
+
 _META = set("\\.^$|?*+()[]{}")
 
 
@@ -129,16 +144,14 @@ def top_level_alternatives(pattern: str) -> list[str]:
         body = body[3:-1]
     if body.startswith("(?") and not body.startswith("(?:"):
         return [pattern]
-    parts, depth, start, i, in_class = [], 0, 0, 0, False
+    parts, depth, start, i = [], 0, 0, 0
     while i < len(body):
         c = body[i]
         if c == "\\":
             i += 2
             continue
-        if in_class:
-            in_class = c != "]"
-        elif c == "[":
-            in_class = True
+        if c == "[":
+            i = _class_end(body, i)
         elif c == "(":
             depth += 1
         elif c == ")":
@@ -152,16 +165,14 @@ def top_level_alternatives(pattern: str) -> list[str]:
 
 
 def _closing_paren(pattern: str, open_at: int) -> int:
-    depth, i, in_class = 0, open_at, False
+    depth, i = 0, open_at
     while i < len(pattern):
         c = pattern[i]
         if c == "\\":
             i += 2
             continue
-        if in_class:
-            in_class = c != "]"
-        elif c == "[":
-            in_class = True
+        if c == "[":
+            i = _class_end(pattern, i)
         elif c == "(":
             depth += 1
         elif c == ")":

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+from .partitioning import broadcast_if_small
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` (any one among copies)."""
@@ -34,3 +37,17 @@ def keep_latest_rows(rows: DataFrame, calls: DataFrame) -> DataFrame:
     latest = latest_load_per_call(calls)
     current = rows.join(latest, ["event_id", "loaded_at"], "left_semi")
     return current.dropDuplicates(["event_id", "loaded_at"])
+
+
+def current_calls(calls: DataFrame) -> DataFrame:
+    """The latest delivery of every call, copies once, all columns as they were.
+
+    Repeated calls are found from two narrow columns. Only their rows, a small part of the
+    table, are shuffled with the transcripts in them.
+    """
+    deliveries = calls.groupBy("event_id").agg(F.count("*").alias("n"))
+    repeated = stored(deliveries.where("n > 1").select("event_id"), "repeated-calls")
+    few = broadcast_if_small(repeated)
+    single = calls.join(few, "event_id", "left_anti")
+    return single.unionByName(latest_per_key(calls.join(few, "event_id", "left_semi"), ["event_id"], F.col("loaded_at"))
+                              .select(*single.columns))
