@@ -188,11 +188,10 @@ def approx_distinct_prospects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calls_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the failing call rows with reasons to a fresh quarantine table and returns it."""
-    tables = load_tables(spark, root)
-    target = session.fresh_folder(spark, "quarantine")
-    diagnostics.quarantine_calls(tables, target)
-    return spark.read.parquet(target).select("event_id", "loaded_at", "reasons")
+    """Splits the calls into a table of clean rows and a quarantine table with reasons; returns the latter."""
+    target = session.fresh_folder(spark, "validated-calls")
+    diagnostics.quarantine_calls(load_tables(spark, root), f"{target}/quarantine").write.parquet(f"{target}/clean")
+    return spark.read.parquet(f"{target}/quarantine").select("event_id", "loaded_at", "reasons")
 
 
 def calls_latest_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -305,22 +304,20 @@ def theme_prevalence_asof_roles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def call_themes_table_write(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the whole span to a fresh table under the checkpoint root, twice, and returns it."""
+    """Writes the whole span to a fresh table under the checkpoint root and returns it."""
     tables, window = _setup(spark, root)
     target = session.fresh_folder(spark, "call-themes")
-    storage.write_call_themes(tables, window, target)
     return storage.write_call_themes(tables, window, target)
 
 
 def call_themes_late_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Stores the table as loaded by the earlier cutoff, then refreshes it to the last load (twice)."""
+    """Stores the table as loaded by the earlier cutoff, then refreshes it to the last load."""
     tables, window = _setup(spark, root)
     a, b = _cutoffs(tables)
     loaded = F.col("loaded_at") <= timestamp_literal(a)
     early = tables.with_calls(tables.calls.where(loaded), tables.speech_calls.where(loaded))
     target = session.fresh_folder(spark, "call-themes")
     storage.write_call_themes(early, window, target)
-    storage.refresh_call_themes(tables, target, a, b)
     return storage.refresh_call_themes(tables, target, a, b)
 
 
@@ -331,7 +328,7 @@ def _stream_latest(spark: SparkSession, root: str, with_lexicon: bool, lateness_
     stream = streaming.read_call_stream(spark, table_path(root, "calls"))
     sink = f"{run}/sink"
     streaming.run_latest_calls(stream, sink, f"{run}/checkpoint", lexicon, lateness_days)
-    return tables, window, lexicon, streaming.read_latest_calls(spark, sink)
+    return tables, window, lexicon, streaming.read_latest_calls(spark, sink, lexicon)
 
 
 def streaming_call_theme_counts(spark: SparkSession, root: str) -> DataFrame:

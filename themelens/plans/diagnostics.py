@@ -69,7 +69,7 @@ def quarantine_calls(tables: Tables, quarantine_path: str) -> DataFrame:
 
 def calls_latest_delivery(tables: Tables) -> DataFrame:
     """One current row per call: the delivery with the greatest ``loaded_at``."""
-    return dedup.latest_per_key(tables.calls, ["event_id"], F.col("loaded_at"))
+    return dedup.current_calls(tables.calls)
 
 
 def opportunity_key_conflicts(tables: Tables) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,14 @@ from pyspark.sql import types as T
 
 from ..config import DateWindow
 from ..functions import timestamp_literal, utc_date
+from ..functions.dates import epoch_micros
 from ..operators.themes import CALL_KEYS, Lexicon
+from ..session import stored
 from ..sources import Tables
 from . import core
 
 REFRESH_LOG = "_refresh_log"
+LOG_SCHEMA = "logged_at long, previous_micros long, current_micros long"
 
 
 def staged_schema(lexicon: Lexicon) -> T.StructType:
@@ -36,32 +40,37 @@ def staged_schema(lexicon: Lexicon) -> T.StructType:
     return T.StructType(fields)
 
 
-def _write_partitions(df: DataFrame, target: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy("call_date").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _replace_dates(staged: DataFrame, dates: DataFrame, target: str) -> None:
+    """Replace the partitions of ``dates`` with the rows of ``staged``, all of which lie on them.
+
+    Only partitions that get rows are overwritten, so a date without any gets one row of
+    NULLs in place of what it held before. Readers leave such rows out: a call always has an id.
+    """
+    staged = stored(staged, "staged-themes")
+    empty = dates.join(F.broadcast(staged.select("call_date").distinct()), "call_date", "left_anti")
+    rows = staged.unionByName(empty, allowMissingColumns=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("call_date").parquet(target)
 
 
 def read_stored(spark: SparkSession, target: str, lexicon: Lexicon) -> DataFrame:
     """The stored table with its declared schema and column order."""
     schema = staged_schema(lexicon)
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(target).where("event_id IS NOT NULL").select(*schema.fieldNames())
 
 
 def write_call_themes(tables: Tables, window: DateWindow, target: str, lexicon: Lexicon | None = None) -> DataFrame:
     """Writes the window's staged per-call counts to ``target``, replacing only the window's dates.
 
-    Returns the stored rows of the window after the write.
+    Returns the stored rows of the window after the write. Refreshes logged before it no
+    longer count as done.
     """
+    spark = tables.calls.sparkSession
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = core.call_themes_staged(tables, window, lexicon)
-    _write_partitions(staged, target)
-    stored = read_stored(tables.calls.sparkSession, target, lexicon)
-    return stored.where((F.col("call_date") >= F.lit(window.start)) & (F.col("call_date") < F.lit(window.end)))
+    days = spark.range(window.days).select(F.date_add(F.lit(window.start), F.col("id").cast("int")).alias("call_date"))
+    _log(spark, target, None, None)
+    _replace_dates(core.call_themes_staged(tables, window, lexicon), days, target)
+    table = read_stored(spark, target, lexicon)
+    return table.where((F.col("call_date") >= F.lit(window.start)) & (F.col("call_date") < F.lit(window.end)))
 
 
 def affected_dates(calls: DataFrame, previous: dt.datetime, current: dt.datetime) -> DataFrame:
@@ -72,17 +81,19 @@ def affected_dates(calls: DataFrame, previous: dt.datetime, current: dt.datetime
     return landed.select(utc_date("event_start").alias("call_date")).distinct()
 
 
-def _log_path(target: str) -> str:
-    return os.path.join(target, REFRESH_LOG)
+def _log(spark: SparkSession, target: str, previous: dt.datetime | None, current: dt.datetime | None) -> None:
+    """Adds a refresh between two load cutoffs, or a write (no cutoffs), to the table's log."""
+    row = (time.time_ns(), *[None if c is None else epoch_micros(c) for c in (previous, current)])
+    spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(os.path.join(target, REFRESH_LOG))
 
 
-def processed_cutoff(spark: SparkSession, target: str) -> dt.datetime | None:
-    """The latest load cutoff a refresh has completed for, if any."""
-    try:
-        row = spark.read.parquet(_log_path(target)).agg(F.max("current_cutoff").alias("c")).first()
-    except Exception:
-        return None
-    return None if row is None else row.c
+def is_refreshed(spark: SparkSession, target: str, previous: dt.datetime, current: dt.datetime) -> bool:
+    """Whether a refresh between just these load cutoffs was completed since the last write."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(target, REFRESH_LOG))
+    same = (F.col("previous_micros") == epoch_micros(previous)) & (F.col("current_micros") == epoch_micros(current))
+    written, refreshed = log.agg(F.max(F.when(F.col("current_micros").isNull(), F.col("logged_at"))),
+                                 F.max(F.when(same, F.col("logged_at")))).first()
+    return refreshed is not None and (written is None or refreshed > written)
 
 
 def refresh_call_themes(tables: Tables, target: str, previous: dt.datetime, current: dt.datetime,
@@ -90,26 +101,23 @@ def refresh_call_themes(tables: Tables, target: str, previous: dt.datetime, curr
     """Recomputes the stored partitions of call dates touched by rows loaded in ``(previous, current]``.
 
     Each affected date is recomputed from all call rows loaded by ``current``; other
-    dates are left alone. The cutoff is recorded after the write; a rerun with the
-    same cutoffs finds it and changes nothing. Returns the stored rows of the
-    affected dates.
+    dates are left alone. The pair of cutoffs is recorded after the write; a rerun with the
+    same pair finds it and changes nothing. Returns the stored rows of the affected dates.
     """
     spark = tables.calls.sparkSession
     lexicon = lexicon or core.lexicon_of(tables)
-    dates = affected_dates(tables.calls, previous, current)
-    done = processed_cutoff(spark, target)
-    current_utc = current if current.tzinfo else current.replace(tzinfo=dt.timezone.utc)
-    already = done is not None and (done if done.tzinfo else done.replace(tzinfo=dt.timezone.utc)) >= current_utc
-    if not already:
+    dates = stored(affected_dates(tables.calls, previous, current), "affected-dates")
+    if not is_refreshed(spark, target, previous, current):
         span = dates.agg(F.min("call_date").alias("lo"), F.max("call_date").alias("hi")).first()
-        if span is not None and span.lo is not None:
+        if span.lo is not None:
             loaded = F.col("loaded_at") <= timestamp_literal(current)
             cut = tables.with_calls(tables.calls.where(loaded), tables.speech_calls.where(loaded))
-            window = DateWindow(span.lo, span.hi + dt.timedelta(days=1))
-            staged = core.call_themes_staged(cut, window, lexicon)
-            _write_partitions(staged.join(F.broadcast(dates), "call_date", "left_semi"), target)
-        log = spark.createDataFrame([(previous, current)],
-                                    "previous_cutoff timestamp, current_cutoff timestamp")
-        log.write.mode("append").parquet(_log_path(target))
-    stored = read_stored(spark, target, lexicon)
-    return stored.join(F.broadcast(dates), "call_date", "left_semi").select(*staged_schema(lexicon).fieldNames())
+
+            def affected(context: DataFrame) -> DataFrame:
+                return context.join(F.broadcast(dates), "call_date", "left_semi")
+
+            staged = core.call_themes_staged(cut, DateWindow(span.lo, span.hi + dt.timedelta(days=1)), lexicon, only=affected)
+            _replace_dates(staged, dates, target)
+        _log(spark, target, previous, current)
+    table = read_stored(spark, target, lexicon)
+    return table.join(F.broadcast(dates), "call_date", "left_semi").select(*staged_schema(lexicon).fieldNames())

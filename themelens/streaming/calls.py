@@ -1,39 +1,42 @@
 """Structured Streaming jobs over call rows arriving in load order.
 
 Call rows stream in from a folder of Parquet files; deals, accounts, snapshots and
-roles are static lookups. Each job keeps keyed state in the query's checkpoint, and
-writes every micro-batch to its own ``batch_id=N`` folder of a sink table with
-overwrite, so a batch replayed after a restart replaces its own output instead of
-adding to it. Readers take the latest version of each call from the sink.
-
-* :func:`run_latest_calls` keeps, per call, the narrow record of its latest
-  delivery (greatest ``loaded_at``; copies count once): scalar fields, the
-  call-level eligibility flags and, with a lexicon, the per-row theme counts. The
-  state is a streaming aggregate keyed by call; with ``lateness_days`` it is also
-  keyed by ``event_start`` under a watermark, so state for old calls is dropped.
-* :func:`run_quote_feed` appends matching prospect quotes of each new delivery,
-  with a log of deliveries so superseded ones can be filtered out on read.
+roles are static lookups.
+
+* :func:`run_latest_calls` keeps a table with one narrow record per call, that of its
+  latest delivery (greatest ``loaded_at``; copies count once): scalar fields, the
+  call-level eligibility flags and, with a lexicon, the per-row theme counts. Every
+  micro-batch is merged into it, so a batch replayed after a restart changes nothing.
+* :func:`run_quote_feed` appends matching prospect quotes of each new delivery to a
+  folder per micro-batch, with a log of deliveries so superseded ones can be filtered
+  out on read. A replayed batch replaces its own folder.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config
 from ..config import DateWindow
-from ..functions import matches_lowered, speech, utc_date
+from ..functions import in_utc_day_range, matches_lowered, speech, utc_date
 from ..operators import aggregates, dedup, enrich, filters
 from ..operators.themes import CALL_KEYS, Lexicon, theme_count_columns
-from ..operators.transcripts import prospect_sentence_rows
 from ..plans import core
+from ..session import stored
 from ..sources import SPEECH_FIELDS, Tables, calls_schema
 
-RECORD_COLUMNS = ("event_id", "loaded_at", "event_start", "call_date", "opportunity_id", "call_sentiment",
-                  "call_disposition", "call_duration_minutes", "has_transcript", "n_transcripts", "eligible",
-                  "n_sentences")
+RECORD_FIELDS = [T.StructField(name, kind) for name, kind in (
+    ("event_id", T.LongType()), ("loaded_at", T.TimestampType()), ("event_start", T.TimestampType()),
+    ("call_date", T.DateType()), ("opportunity_id", T.LongType()), ("call_sentiment", T.StringType()),
+    ("call_disposition", T.StringType()), ("call_duration_minutes", T.DoubleType()), ("has_transcript", T.BooleanType()),
+    ("n_transcripts", T.IntegerType()), ("eligible", T.BooleanType()), ("n_sentences", T.LongType()))]
+RECORD_COLUMNS = tuple(f.name for f in RECORD_FIELDS)
+# The table of current calls is rewritten by parts, so many by a hash of the call id.
+SINK_PARTS = 64
 
 
 def read_call_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,13 +54,18 @@ def read_call_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
+def is_eligible(min_duration: float = config.MIN_DURATION_MINUTES) -> Column:
+    """Whether a call row has a transcript and is long enough to be analysed (never NULL)."""
+    return F.coalesce(F.col("has_transcript") & (F.size("transcript_details") > 0)
+                      & (F.col("call_duration_minutes") >= F.lit(min_duration)), F.lit(False))
+
+
 def call_records(calls: DataFrame, lexicon: Lexicon | None,
                  min_duration: float = config.MIN_DURATION_MINUTES,
                  min_chars: int = config.MIN_SENTENCE_CHARS) -> DataFrame:
     """One narrow record per call row: scalars, eligibility, surviving sentences, theme counts."""
     kept = speech.lower_texts(speech.prospect_sentences_array("transcript_details", "attendee_details", min_chars))
-    eligible = F.coalesce(F.col("has_transcript") & (F.size("transcript_details") > 0)
-                          & (F.col("call_duration_minutes") >= F.lit(min_duration)), F.lit(False))
+    eligible = is_eligible(min_duration)
     staged = calls.select(
         "event_id", "loaded_at", "event_start", utc_date("event_start").alias("call_date"), "opportunity_id",
         "call_sentiment", "call_disposition", "call_duration_minutes", "has_transcript",
@@ -71,34 +79,39 @@ def call_records(calls: DataFrame, lexicon: Lexicon | None,
                          .alias("n_sentences"), *counts)
 
 
-def _batch_writer(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
-    return write
-
-
 def run_latest_calls(stream: DataFrame, sink: str, checkpoint: str, lexicon: Lexicon | None = None,
                      lateness_days: int | None = None) -> None:
-    """Runs the latest-delivery job until the source is drained (restartable from ``checkpoint``)."""
+    """Runs the latest-delivery job until the source is drained (restartable from ``checkpoint``).
+
+    The sink is split by a hash of the call id; a batch rewrites the parts that it has calls
+    for. With ``lateness_days``, deliveries that land later than that after the call began are
+    left out; where the start is unknown, they count.
+    """
     records = call_records(stream, lexicon)
-    keys = ["event_id"]
     if lateness_days is not None:
-        late_limit = F.col("event_start") + F.make_interval(days=F.lit(lateness_days))
-        records = records.where(F.col("loaded_at") <= late_limit)
-        records = records.withWatermark("event_start", f"{lateness_days} days")
-        keys.append("event_start")
-    value_cols = [c for c in records.columns if c not in keys]
-    latest = records.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("loaded_at")).alias("_r"))
-    out = latest.select(*keys, "_r.*")
-    query = (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch_writer(sink)).trigger(availableNow=True).start())
+        limit = F.col("event_start") + F.make_interval(days=F.lit(lateness_days))
+        records = records.where(F.coalesce(F.col("loaded_at") <= limit, F.lit(True)))
+    records = records.withColumn("part", F.pmod(F.xxhash64("event_id"), F.lit(SINK_PARTS)).cast("int"))
+    spark, schema = stream.sparkSession, records.schema
+    # An empty append makes the folder, and leaves a sink that is already there as it is.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("part").parquet(sink)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = stored(batch, "batch")
+        parts = [r.part for r in new.select("part").distinct().collect()]
+        old = spark.read.schema(schema).parquet(sink).where(F.col("part").isin(parts)).select(*schema.names)
+        current = stored(dedup.latest_per_key(old.unionByName(new), ["event_id"], F.col("loaded_at")), "merged")
+        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(sink)
+
+    query = (records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_latest_calls(spark: SparkSession, sink: str) -> DataFrame:
-    """Current record per call from the sink: the version with the greatest ``loaded_at``."""
-    versions = spark.read.parquet(sink).drop("batch_id")
-    return dedup.latest_per_key(versions, ["event_id"], F.col("loaded_at"))
+def read_latest_calls(spark: SparkSession, sink: str, lexicon: Lexicon | None = None) -> DataFrame:
+    """The sink's table: the current record of every call."""
+    counts = [T.StructField(name, T.LongType()) for name in (lexicon.names if lexicon else [])]
+    return spark.read.schema(T.StructType([*RECORD_FIELDS, *counts])).parquet(sink)
 
 
 def theme_counts_from_records(records: DataFrame, tables: Tables, window: DateWindow, lexicon: Lexicon) -> DataFrame:
@@ -125,18 +138,21 @@ def daily_theme_share(counts: DataFrame, lexicon: Lexicon) -> DataFrame:
 def run_quote_feed(stream: DataFrame, tables: Tables, window: DateWindow, sink: str, checkpoint: str,
                    pattern: str = config.QUOTE_PATTERN) -> None:
     """Appends matching prospect quotes of each new delivery, plus a delivery log, per micro-batch."""
-    deduped = stream.withWatermark("loaded_at", "1 hour").dropDuplicates(["event_id", "loaded_at"])
+    # Kept for good: one small key per delivery, so a file that lands late keeps its quotes.
+    deduped = stream.dropDuplicates(["event_id", "loaded_at"])
+    texts = speech.texts(speech.prospect_sentences_array("transcript_details", "attendee_details"))
+    in_window = F.coalesce(in_utc_day_range("event_start", window.start, window.end), F.lit(False))
+    hits = F.when(is_eligible() & in_window, F.filter(texts, lambda t: matches_lowered(t, pattern)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         part = f"batch_id={batch_id}"
-        batch.select("event_id", "loaded_at").write.mode("overwrite").parquet(
-            os.path.join(sink, "deliveries", part))
-        calls = filters.eligible_calls(batch, window).withColumn("call_date", utc_date("event_start"))
-        sentences = prospect_sentence_rows(calls, ["event_id", "loaded_at", "call_date", "opportunity_id"])
-        hits = sentences.where(matches_lowered("speaker_text", pattern))
-        ctx = core.context_for_keys(enrich.deal_days(calls), tables, window)
-        quotes = hits.join(ctx, ["opportunity_id", "call_date"]).select(
-            "event_id", "loaded_at", "call_date", "apac_subregion", "current_stage_name", "speaker_text")
+        rows = stored(batch.select("event_id", "loaded_at", utc_date("event_start").alias("call_date"), "opportunity_id",
+                                   hits.alias("hits")), "deliveries")
+        rows.select("event_id", "loaded_at").write.mode("overwrite").parquet(os.path.join(sink, "deliveries", part))
+        found = rows.where(F.size("hits") > 0)
+        ctx = core.context_for_keys(enrich.deal_days(found), tables, window)
+        quotes = found.join(ctx, ["opportunity_id", "call_date"]).select(
+            "event_id", "loaded_at", "call_date", "apac_subregion", "current_stage_name", F.explode("hits").alias("speaker_text"))
         quotes.write.mode("overwrite").parquet(os.path.join(sink, "quotes", part))
 
     query = (deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
