@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from themelens import jobs
-from themelens.plans import core
+from themelens.operators.themes import matched_theme_names
+from themelens.plans import core, models
 from themelens.sources import load_tables
 
 from .builders import attendee, call, say, sentence, write_tables, BUYER, REP
@@ -74,7 +76,7 @@ def test_sentiment_model_fills_held_out_calls(spark, tmp_path, sf001):
     folder = write_tables(spark, str(tmp_path / "sentiment"), sf001, calls=calls,
                           opportunities=[(1, 1, 1, "Closed Won", "Basic")], accounts=ACCOUNTS,
                           user_snapshots=_snapshots(), user_roles=ROLES)
-    rows = jobs.call_sentiment_model(spark, folder).collect()
+    rows = models.call_sentiment_model(load_tables(spark, folder)).collect()
     assert len(rows) == 72
     filled = {r.event_id: r for r in rows if r.is_filled}
     assert set(filled) == set(hidden)
@@ -82,6 +84,16 @@ def test_sentiment_model_fills_held_out_calls(spark, tmp_path, sf001):
     assert right / len(hidden) >= 0.9
 
 
+def test_sentiment_of_coached_calls_is_predicted(spark, data_root):
+    """Trained on four fifths of the coached calls, it agrees with the coach on most of the others."""
+    tables = load_tables(spark, f"{data_root}/sf0.1")
+    coached = spark.read.schema(tables.speech_calls.schema).parquet(f"{data_root}/sf0.1/coached_calls.parquet")
+    held = F.pmod(F.xxhash64("event_id"), F.lit(5)) == 0
+    rows = models.call_sentiment_model(tables.with_calls(coached.where(held)), coached.where(~held)).where("NOT is_filled").collect()
+    right = [r.predicted_sentiment == r.call_sentiment.strip().lower() for r in rows]
+    assert len(right) > 300 and sum(right) > 0.6 * len(right), sum(right) / len(right)
+
+
 def test_approx_prevalence_is_close_to_exact(spark, sf01):
     keys = ["apac_subregion", "stage_group", "segment_bucket"]
     exact = {tuple(r[k] for k in keys): r for r in jobs.theme_prevalence_report(spark, sf01).collect()}
@@ -122,35 +134,37 @@ def test_length_quantiles_have_the_right_rank(spark, sf01):
             assert below - slack <= p * n <= upto + slack, (r.apac_subregion, p)
 
 
-PLACES = ("north", "south", "east", "west", "coastal", "inland", "alpine", "island", "river", "valley")
-
-
-def test_classifier_ranks_held_out_variants_above_unrelated_speech(spark, tmp_path, sf001):
-    """Trained on 'localization' matches, cross-fitted scores put every missed 'localisation'
-    sentence above every unrelated one; sentences the pattern already matches are never returned."""
-    from themelens.plans import models
-
-    sents = []
-    for i in range(40):
-        sents.append(f"Our team worries about localization of the {PLACES[i % 10]} catalogue.")
-        sents.append(f"Our team worries about the weather of the {PLACES[i % 10]} region.")
-    # A few missed spellings among many matches, as in real speech.
-    variants = [f"Our team worries about localisation of the {p} catalogue." for p in PLACES[:6]]
-    calls = [call(i + 1, 1 + i % 28, 1, [sentence(t)]) for i, t in enumerate(sents + variants)]
+def test_sentence_themes_find_what_patterns_miss(spark, data_root):
+    """On held-out reviews, most misspelt and foreign theme sentences are found, and hardly any other."""
+    folder = f"{data_root}/sf0.1"
+    lexicon = core.lexicon_of(load_tables(spark, folder))
+    reviews = spark.read.parquet(f"{folder}/sentence_reviews.parquet").where("themes IS NOT NULL")
+    held = F.pmod(F.xxhash64("review_id", F.lit(1)), F.lit(5)) == 0
+    model = models.learn_sentence_themes(reviews.where(~held), lexicon.names)
+    rows = reviews.where(held).select("speaker_text", "themes", matched_theme_names("speaker_text", lexicon).alias("matched")).collect()
+    missed = found = wrong = 0
+    for row in rows:
+        p = model.probabilities(models.word_pieces(row.speaker_text))
+        guessed = {name for name, x in zip(lexicon.names, p) if x >= 0.5}
+        missed += len(set(row.themes) - set(row.matched or []))
+        found += len(guessed & set(row.themes) - set(row.matched or []))
+        wrong += len(guessed - set(row.themes))
+    assert missed > 200 and found > 0.85 * missed and wrong < 0.05 * missed
+
+
+def test_classifier_returns_missed_variants_by_default(spark, tmp_path, sf001, data_root):
+    """Misspelt 'multilingual support' is returned; unrelated speech and what the pattern matches are not."""
+    variants = [f"Our team worries about multilinugal suport in the {p}." for p in ("north", "south")]
+    others = [f"Our team worries about the weather of the {p} region." for p in ("north", "south")]
+    matched = ["Our team worries about multilingual support in the east."]
+    calls = [call(i + 1, 1 + i, 1, [sentence(t)]) for i, t in enumerate([*variants, *others, *matched])]
     folder = write_tables(spark, str(tmp_path / "variants"), sf001, calls=calls,
                           opportunities=[(1, 1, 1, "Closed Won", "Basic")], accounts=ACCOUNTS,
                           user_snapshots=_snapshots(), user_roles=ROLES)
     tables = load_tables(spark, folder)
-    lexicon = core.lexicon_of(tables).subset(["theme_localisation"])
-    scored = models.sentence_theme_classifier(tables, jobs.full_span(tables), lexicon,
-                                              min_probability=0.0).collect()
-    assert all(r.theme == "theme_localisation" for r in scored)
-    assert not any("localization" in r.speaker_text for r in scored)
-    assert len(scored) == 40 + len(variants)
-    variant_p = [r.probability for r in scored if "localisation" in r.speaker_text]
-    other_p = [r.probability for r in scored if "weather" in r.speaker_text]
-    assert len(variant_p) == len(variants)
-    assert min(variant_p) > max(other_p)
+    reviews = spark.read.parquet(f"{data_root}/sf0.1/sentence_reviews.parquet")
+    found = models.sentence_theme_classifier(tables, jobs.full_span(tables), reviews).collect()
+    assert sorted((r.theme, r.speaker_text) for r in found) == sorted(("theme_localisation", v) for v in variants)
 
 
 TOPICS = (("tomatoes", "seedlings", "compost", "garden"),
@@ -160,8 +174,6 @@ TOPICS = (("tomatoes", "seedlings", "compost", "garden"),
 
 def test_discovery_clusters_recover_planted_topics(spark, tmp_path, sf001):
     """Sentences from three unrelated topics, none matching a theme, fall into three pure clusters."""
-    from themelens.plans import models
-
     rng = random.Random(11)
     sents = []
     for topic in TOPICS:

@@ -29,7 +29,7 @@ def test_flagship_plan(spark, sf001):
 
 def test_snapshot_dates_are_bounded(spark, sf001):
     tables = load_tables(spark, sf001)
-    df = core.prospect_sentences(tables, DateWindow(dt.date(2025, 3, 1), dt.date(2025, 4, 1)))
+    df = core.call_context(tables, DateWindow(dt.date(2025, 3, 1), dt.date(2025, 4, 1)))
     plan = _plan(df)
     assert "GreaterThanOrEqual(date,2025-03-01)" in plan and "LessThanOrEqual(date,2025-04-01)" in plan
 
@@ -38,3 +38,29 @@ def test_quotes_use_top_k(spark, sf001):
     tables = load_tables(spark, sf001)
     df = reports.theme_quotes(tables, DateWindow(dt.date(2025, 1, 1), dt.date(2026, 1, 1)))
     assert "TakeOrderedAndProject" in _plan(df)
+
+
+def test_calls_are_filtered_before_the_text_work(spark, sf001):
+    """The filter on the context's keys stands below the theme patterns, and the text is not shuffled."""
+    tables = load_tables(spark, sf001)
+    df = reports.theme_prevalence_report(tables, DateWindow(dt.date(2025, 1, 1), dt.date(2026, 1, 1)))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    lines = out.getvalue().split("\n")
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "transcript_details" in line)
+    key_filter = max(i for i, line in enumerate(lines[:scan]) if "_bits" in line)
+    patterns = [i for i, line in enumerate(lines) if "n_sentences" in line and "_texts" in line]
+    assert patterns and max(patterns) < key_filter
+    assert not any("Exchange" in line for line in lines[key_filter:scan] if "Broadcast" not in line)
+
+
+def test_likely_matches_keep_every_match(spark):
+    from themelens.operators.partitioning import keep_likely_matches
+
+    keys = spark.range(0, 5000, 7).selectExpr("id AS a", "CAST(id AS string) AS b")
+    rows = spark.range(5000).selectExpr("id AS a", "CAST(id AS string) AS b", "id % 3 AS n")
+    kept = keep_likely_matches(rows, keys, ["a", "b"], words=1024)
+    assert kept.columns == rows.columns
+    assert kept.join(keys, ["a", "b"]).count() == keys.count()
+    assert keys.count() <= kept.count() < 1000

@@ -17,7 +17,7 @@ from . import session
 from .config import DateWindow
 from .functions import timestamp_literal, utc_date
 from .plans import core, diagnostics, models, profiles, reports, roles, storage, text, trends
-from .sources import Tables, load_tables, table_path
+from .sources import SPEECH_FIELDS, Tables, calls_schema, load_tables, table_path
 from .streaming import calls as streaming
 
 
@@ -380,11 +380,12 @@ def deal_outcome_model(spark: SparkSession, root: str) -> DataFrame:
 
 def sentence_theme_classifier(spark: SparkSession, root: str) -> DataFrame:
     tables, window = _setup(spark, root)
-    return models.sentence_theme_classifier(tables, window)
+    return models.sentence_theme_classifier(tables, window, spark.read.parquet(table_path(root, "sentence_reviews")))
 
 
 def call_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.call_sentiment_model(load_tables(spark, root))
+    coached = spark.read.schema(calls_schema(SPEECH_FIELDS)).parquet(table_path(root, "coached_calls"))
+    return models.call_sentiment_model(load_tables(spark, root), coached)
 
 
 def theme_discovery_clusters(spark: SparkSession, root: str) -> DataFrame:

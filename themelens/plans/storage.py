@@ -48,7 +48,7 @@ def _replace_dates(staged: DataFrame, dates: DataFrame, target: str) -> None:
     """
     staged = stored(staged, "staged-themes")
     empty = dates.join(F.broadcast(staged.select("call_date").distinct()), "call_date", "left_anti")
-    rows = staged.unionByName(empty, allowMissingColumns=True)
+    rows = staged.unionByName(empty, allowMissingColumns=True).hint("rebalance", F.col("call_date"))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("call_date").parquet(target)
 
 
