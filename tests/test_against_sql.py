@@ -89,17 +89,15 @@ def test_window_shift_matches_sql(spark, sf01):
     assert got == want
 
 
-def test_odd_rows_match_sql(spark, data_root):
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_odd_rows_match_sql(spark, data_root, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows copy next to the generated tables")
-    for name in ("prospect_sentences", "call_theme_counts", "theme_prevalence_report", "theme_quotes",
-                 "call_talk_ratio", "duplicate_transcript_calls", "first_theme_mention_per_deal",
-                 "call_filter_funnel", "employee_exclusion_effect"):
-        got = normalise(getattr(jobs, name)(spark, folder).collect())
-        want = normalise(duck_for(folder).execute(sql.render(CASES[name])).fetchall())
-        assert got == want, name
+    got = normalise(getattr(jobs, name)(spark, folder).collect())
+    want = normalise(duck_for(folder).execute(sql.render(CASES[name])).fetchall())
+    assert got == want
 
 
 def test_funnel_ends_at_the_analysed_calls(spark, sf01):

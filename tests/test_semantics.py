@@ -41,6 +41,15 @@ def test_employee_emails_skip_null_flags(spark):
     ("customer", "custom", True),
     ("POS.", "pos ", False),
     ("the POS terminal", "pos ", True),
+    ("a[b", "a[[]b", True),
+    ("a&b", "a[x&&y]b", True),
+    ("axb", "a[x&&y]b", True),
+    ("]x", "[]|]x", True),
+    ("|x", "[]|]x", True),
+    ("x", "[]|]x", False),
+    ("a^b", "a[^]|]b", True),
+    ("a|b", "a[^]|]b", False),
+    ("a]b", "a[[:digit:]|]]b|c", False),
 ])
 def test_re2_rules(spark, text, pattern, hit):
     df = spark.createDataFrame([(text,)], "t string")

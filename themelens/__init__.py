@@ -5,8 +5,8 @@ point-in-time owner-role context, tags sentences against a lexicon of themes, an
 reports theme shares by region, segment and deal stage, with the quotes behind them.
 """
 
-from .config import DateWindow, as_window
+from .config import DateWindow
 from .operators.themes import Lexicon
 from .sources import Tables, load_tables, tables_from_sources
 
-__all__ = ["DateWindow", "Lexicon", "Tables", "as_window", "load_tables", "tables_from_sources"]
+__all__ = ["DateWindow", "Lexicon", "Tables", "load_tables", "tables_from_sources"]

@@ -115,16 +115,3 @@ class DateWindow:
 
     def widen_back(self, days: int) -> DateWindow:
         return DateWindow(self.start - dt.timedelta(days=days), self.end)
-
-
-def as_window(start: dt.date | str, end: dt.date | str) -> DateWindow:
-    """Build a window from dates or ISO strings."""
-    return DateWindow(_as_date(start), _as_date(end))
-
-
-def _as_date(value: dt.date | str) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(value)

@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: regex, dates, labels, shares, speech."""
 
-from .dates import in_utc_day_range, month_start, timestamp_literal, utc_date, utc_midnight, week_start
+from .dates import in_utc_day_range, timestamp_literal, utc_date, utc_midnight, week_start
 from .labels import bucket, plus_acquisition, rank_of, segment_bucket, stage_group, subregion_label
 from .metrics import round_half_up_ratio, rows_at_least, safe_ratio
 from .regex import lowered, matches, matches_lowered, re2_to_java
@@ -26,7 +26,6 @@ __all__ = [
     "lowered",
     "matches",
     "matches_lowered",
-    "month_start",
     "not_in_list",
     "plus_acquisition",
     "prospect_sentences_array",

@@ -55,9 +55,3 @@ def week_start(day: Column | str) -> Column:
     col = F.col(day) if isinstance(day, str) else day
     # dayofweek: Sunday = 1, Monday = 2, ... Saturday = 7.
     return F.date_sub(col, (F.dayofweek(col) + F.lit(5)) % F.lit(7))
-
-
-def month_start(day: Column | str) -> Column:
-    """First day of the month of ``day``."""
-    col = F.col(day) if isinstance(day, str) else day
-    return F.trunc(col, "month")

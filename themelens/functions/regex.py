@@ -183,22 +183,6 @@ def _closing_paren(pattern: str, open_at: int) -> int:
     return -1
 
 
-def split_literals(pattern: str) -> tuple[list[str], str | None]:
-    """``(literal terms, RE2 pattern for the other terms or None)`` of a pattern's alternation.
-
-    A text contains a match of an alternation exactly when it contains one of the
-    alternatives, so literal alternatives can be tested with a plain substring search.
-    """
-    literals, others = [], []
-    for alt in top_level_alternatives(pattern):
-        if alt and not (set(alt) & _META):
-            literals.append(alt)
-        else:
-            others.append(alt)
-    rest = None if not others else (others[0] if len(others) == 1 else "(?:" + "|".join(others) + ")")
-    return literals, rest
-
-
 def required_literal(alternative: str) -> str | None:
     """A substring every match of ``alternative`` must contain: its leading literal run.
 

@@ -80,9 +80,3 @@ def long_theme_shares(df: DataFrame, by: Sequence[str], theme_names: Sequence[st
     if raising_col:
         cols.append(F.col("_raising").alias(raising_col))
     return long.select(*cols, share.alias("share"))
-
-
-def unpivot_counts(df: DataFrame, ids: Sequence[str], theme_names: Sequence[str],
-                   value: str = "hits") -> DataFrame:
-    """Per-call theme counts in long form: ``ids``, ``theme`` and the count as ``value``."""
-    return df.unpivot(list(ids), list(theme_names), "theme", value)

@@ -178,10 +178,6 @@ def matching_sentences(sentences: DataFrame, pattern: str) -> DataFrame:
     return filters.filter_text_matches(sentences, pattern)
 
 
-def with_stage_group(df: DataFrame) -> DataFrame:
-    return enrich.bucket_stage(df)
-
-
 def restrict_to_reported(df: DataFrame, stage_groups: Sequence[str] = config.CLOSED_STAGES) -> DataFrame:
     """Rows of the reported stage groups with a classified sub-region."""
     return filters.filter_classified(filters.filter_stage_groups(df, stage_groups))
