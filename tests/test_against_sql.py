@@ -66,6 +66,7 @@ CASES = {
     "streaming_call_theme_counts": sql.STREAMING_CALL_THEME_COUNTS,
     "streaming_call_dedup": sql.STREAMING_CALL_DEDUP,
     "calls_latest_delivery": sql.CALLS_LATEST_DELIVERY,
+    "theme_carryover": sql.THEME_CARRYOVER,
 }
 
 

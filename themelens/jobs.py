@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from . import session
 from .config import DateWindow
 from .functions import timestamp_literal, utc_date
-from .plans import core, diagnostics, models, profiles, reports, roles, storage, text, trends
+from .plans import core, diagnostics, follow_up, models, profiles, publication, reports, roles, storage, text, trends
 from .sources import SPEECH_FIELDS, Tables, calls_schema, load_tables, table_path
 from .streaming import calls as streaming
 
@@ -391,3 +391,19 @@ def call_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
 def theme_discovery_clusters(spark: SparkSession, root: str) -> DataFrame:
     tables, window = _setup(spark, root)
     return models.theme_discovery_clusters(tables, window)
+
+
+def theme_carryover(spark: SparkSession, root: str) -> DataFrame:
+    tables, window = _setup(spark, root)
+    return follow_up.theme_carryover(tables, window)
+
+
+def theme_replies(spark: SparkSession, root: str) -> DataFrame:
+    tables, window = _setup(spark, root)
+    return follow_up.theme_replies(tables, window)
+
+
+def theme_report_publication(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes all reports to a fresh folder under the checkpoint root."""
+    tables, window = _setup(spark, root)
+    return publication.publish_reports(tables, window, session.fresh_folder(spark, "reports"))

@@ -621,6 +621,31 @@ SELECT f.opportunity_id, f.theme, f.first_call_date,
 FROM firsts f
 """
 
+# Per stage group and theme, how often a theme comes back on the deal's next call.
+THEME_CARRYOVER = f"""
+WITH latest AS (
+    SELECT event_id, opportunity_id FROM calls
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC) = 1
+), staged AS (
+    SELECT * FROM ({CALL_THEMES_STAGED}) JOIN latest USING (event_id) WHERE opportunity_id IS NOT NULL
+), ordered AS (
+    SELECT event_id, lead(event_id) OVER (PARTITION BY opportunity_id ORDER BY min(call_date), event_id) AS next_id
+    FROM staged GROUP BY opportunity_id, event_id
+), raised AS (
+    SELECT event_id, theme, max(hits) >= 1 AS hit
+    FROM (UNPIVOT staged ON {_THEME_LIST} INTO NAME theme VALUE hits) GROUP BY event_id, theme
+), pairs AS (
+    SELECT s.stage_group, a.theme, a.hit AS first_hit, b.hit AS next_hit
+    FROM ordered o JOIN (SELECT DISTINCT event_id, stage_group FROM staged) s USING (event_id)
+    JOIN raised a ON a.event_id = o.event_id JOIN raised b ON b.event_id = o.next_id AND b.theme = a.theme
+)
+SELECT stage_group, theme, count(*) FILTER (first_hit) AS n_raised, count(*) FILTER (first_hit AND next_hit) AS n_again,
+       count(*) FILTER (first_hit AND next_hit) / nullif(count(*) FILTER (first_hit), 0) AS again_share,
+       count(*) FILTER (NOT first_hit) AS n_quiet, count(*) FILTER (NOT first_hit AND next_hit) AS n_new,
+       count(*) FILTER (NOT first_hit AND next_hit) / nullif(count(*) FILTER (NOT first_hit), 0) AS new_share
+FROM pairs GROUP BY stage_group, theme
+"""
+
 # Current window [start, end) against the equally long window before it.
 _PREVIOUS_START = "({start} - CAST({end} - {start} AS INTEGER))"
 THEME_WINDOW_SHIFT = f"""

@@ -50,19 +50,26 @@ def rolling_theme_prevalence(tables: Tables, as_of: dt.date | None = None, days:
 
 
 def open_and_closed_stage_report(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None,
-                                 themes: Sequence[tuple[str, str]] = config.PIPELINE_THEMES) -> DataFrame:
-    """Shares of five objection themes by sub-region across open and closed stage groups."""
-    lexicon = lexicon or core.lexicon_of(tables)
-    reported = core.reported_call_themes(tables, window, lexicon, config.STAGE_ORDER)
+                                 themes: Sequence[tuple[str, str]] = config.PIPELINE_THEMES,
+                                 staged: DataFrame | None = None) -> DataFrame:
+    """Shares of five objection themes by sub-region across open and closed stage groups.
+
+    ``staged``: the window's staged per-call counts, if they are stored already.
+    """
+    if staged is None:
+        staged = core.reported_call_themes(tables, window, lexicon or core.lexicon_of(tables), config.STAGE_ORDER)
+    reported = core.restrict_to_reported(staged, config.STAGE_ORDER)
     report = aggregates.theme_prevalence(reported, ["apac_subregion", "stage_group"], themes)
     return ordering.sort_by_stage_rank(report)
 
 
 def plus_acquisition_report(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None,
-                            themes: Sequence[tuple[str, str]] = config.PLUS_ACQUISITION_THEMES) -> DataFrame:
-    """Closed-deal shares split by whether the deal is a Plus product acquisition."""
-    lexicon = lexicon or core.lexicon_of(tables)
-    reported = core.reported_call_themes(tables, window, lexicon)
+                            themes: Sequence[tuple[str, str]] = config.PLUS_ACQUISITION_THEMES,
+                            staged: DataFrame | None = None) -> DataFrame:
+    """Closed-deal shares split by whether the deal is a Plus product acquisition; ``staged`` as above."""
+    if staged is None:
+        staged = core.reported_call_themes(tables, window, lexicon or core.lexicon_of(tables))
+    reported = core.restrict_to_reported(staged, config.CLOSED_STAGES)
     keys = ["apac_subregion", "stage_group", "is_plus_acquisition"]
     return ordering.sort_by_keys(aggregates.theme_prevalence(reported, keys, themes), keys)
 
