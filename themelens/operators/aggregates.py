@@ -73,6 +73,12 @@ def long_theme_shares(df: DataFrame, by: Sequence[str], theme_names: Sequence[st
         F.count_distinct("event_id").alias("total_calls"),
         *[rows_at_least(t, min_hits).alias(t) for t in theme_names],
     )
+    return shares_of_counts(wide, by, theme_names, digits, raising_col)
+
+
+def shares_of_counts(wide: DataFrame, by: Sequence[str], theme_names: Sequence[str],
+                     digits: int | None = config.SHARE_DIGITS, raising_col: str | None = None) -> DataFrame:
+    """Long shares from ``by``, ``total_calls`` and one column of raising rows per theme."""
     long = wide.unpivot([*by, "total_calls"], list(theme_names), "theme", "_raising")
     share = round_half_up_sql("_raising", "total_calls", digits) if digits is not None else \
         safe_ratio(F.col("_raising"), F.col("total_calls"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DateWindow
-from ..functions import timestamp_literal, week_start
+from ..functions import rows_at_least, timestamp_literal, week_start
 from ..operators import aggregates, dedup, enrich, filters
 from ..operators.themes import Lexicon, call_themes
 from ..session import stored
@@ -131,15 +131,24 @@ def theme_rolling_28d_share(tables: Tables, window: DateWindow, days: int = 28,
                             lexicon: Lexicon | None = None) -> DataFrame:
     """Daily trailing ``days``-day share of calls raising each theme per classified sub-region.
 
-    Each per-call row is copied to the ``days`` report days whose trailing range holds
-    it (a fixed fan-out), so every day is an ordinary group with an exact distinct count.
+    Rows are summed per call day first. Only these sums and the bare call ids are copied to
+    the ``days`` report days whose trailing range holds them, for an exact distinct count.
     """
     lexicon = lexicon or core.lexicon_of(tables)
-    staged = _classified(tables, window.widen_back(days - 1), lexicon)
-    fanned = staged.withColumn("day", F.explode(F.sequence(F.col("call_date"),
-                                                           F.date_add(F.col("call_date"), days - 1))))
-    fanned = fanned.where((F.col("day") >= F.lit(window.start)) & (F.col("day") < F.lit(window.end)))
-    long = aggregates.long_theme_shares(fanned, ["day", "apac_subregion"], lexicon.names)
+    names, keys = lexicon.names, ["day", "apac_subregion"]
+    staged = stored(_classified(tables, window.widen_back(days - 1), lexicon).select(
+        "call_date", "apac_subregion", "event_id", *names), "classified-themes")
+
+    def on_report_days(rows: DataFrame) -> DataFrame:
+        until = F.date_add(F.col("call_date"), days - 1)
+        copies = rows.withColumn("day", F.explode(F.sequence(F.col("call_date"), until))).drop("call_date")
+        return copies.where((F.col("day") >= F.lit(window.start)) & (F.col("day") < F.lit(window.end)))
+
+    per_day = staged.groupBy("call_date", "apac_subregion").agg(*[rows_at_least(n, 1).alias(n) for n in names])
+    raising = on_report_days(per_day).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
+    calls = on_report_days(staged.select("call_date", "apac_subregion", "event_id").distinct()).groupBy(*keys).agg(
+        F.count_distinct("event_id").alias("total_calls"))
+    long = aggregates.shares_of_counts(calls.join(raising, keys), keys, names)
     return long.select("day", "apac_subregion", "theme", "total_calls", "share")
 
 
