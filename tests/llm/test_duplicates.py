@@ -108,6 +108,17 @@ def test_one_near_duplicate_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_copies_are_dropped_row_by_row(spark, drop):
+    """Ids that are missing or stand on several rows, with equal and with different texts."""
+    rng = random.Random(4)
+    a, b, c, d, e, f = (words(rng, 100) for _ in range(6))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, c), (7, d), (8, d), (8, e), (None, f), (9, f + " ")]
+    kept = drop(documents(spark, [t for _, t in rows], ids=[i for i, _ in rows])).collect()
+    assert normalise([(r.doc_id, r.text) for r in kept]) == normalise(
+        [(None, a), (None, b), (7, c), (7, d), (8, e), (9, f + " ")])
+
+
 def without_repeats(texts: list[bytes], size: int) -> list[tuple]:
     counts = Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
     out = []

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from themelens.operators.partitioning import broadcast_if_small
-from themelens.session import stored
+from themelens.session import numbered, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -64,8 +64,11 @@ def _set_apart(texts: DataFrame, clashes: DataFrame, digest: Callable[[Column],
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns as they were."""
-    groups = exact_duplicates(docs, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    dropped = broadcast_if_small(stored(dropped, "dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped.dropped_id), "left_anti")
+    """``docs`` with one row of each group of equal texts, all columns as they were.
+
+    Rows are told apart by a number of their own, so ids may be NULL or repeat.
+    """
+    rows = numbered(docs, "numbered-documents")
+    texts = rows.select(F.struct(F.col("doc")[id_col].alias("id"), "row").alias("doc_id"), F.col("doc")[text_col].alias("text"))
+    dropped = exact_duplicates(texts).where(~F.col("kept")).select("doc_id.row")
+    return rows.join(broadcast_if_small(stored(dropped, "dropped")), "row", "left_anti").select("doc.*")

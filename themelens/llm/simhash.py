@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from themelens.operators.graph import connected_components
 from themelens.operators.partitioning import broadcast_if_small
-from themelens.session import stored
+from themelens.session import numbered, stored
 
 #: Fingerprints that every fingerprint's distances are computed to.
 REFERENCES = tuple(xxhash.xxh64_intdigest(bytes([i]), 0) - (1 << 63) for i in range(12))
@@ -125,8 +125,15 @@ def _signed(bits: int) -> int:
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each linked group (the smallest id), all columns as they were."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_id"))
-    dropped = broadcast_if_small(stored(dropped, "dropped"))
-    return docs.join(dropped, docs[id_col] == dropped.dropped_id, "left_anti")
+    """``docs`` with one row of each linked group (the smallest id), all columns as they were.
+
+    Rows are told apart by a number of their own, so ids may be NULL or repeat. A row with a
+    NULL id stays only if no linked row has an id.
+    """
+    rows = numbered(docs, "numbered-documents")
+    own = F.col("doc")[id_col]
+    texts = rows.select(F.struct(own.isNull().alias("unnamed"), own.alias("id"), "row").alias("doc_id"),
+                        F.col("doc")[text_col].alias("text"))
+    groups = near_duplicate_groups(texts, shingle_words=shingle_words, max_bits=max_bits)
+    dropped = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select("doc_id.row")
+    return rows.join(broadcast_if_small(stored(dropped, "dropped")), "row", "left_anti").select("doc.*")

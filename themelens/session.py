@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,3 +66,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``row, doc``: every row of ``df`` as a struct, beside a number that no other row has.
+
+    Written once, so that a row has the same number whenever it is read.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
