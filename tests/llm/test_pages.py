@@ -92,6 +92,13 @@ def test_article_without_its_surroundings():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_head_ends_without_its_closing_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title>\n<style>p{}</style><link rel=x>\n"
+    for body in ("<body><p>Whole page</p></body>", "<p>Whole page", "<div>Whole page</div>", "Whole page", "<b>Whole</b> page",
+                 "</head><body>Whole page"):
+        assert main_text(head + body) == "Whole page"
+
+
 def test_host_agrees_on_a_container(spark):
     """One page's side column outweighs its article; the host's other pages say where articles are."""
     page = "<body><div class='text{}'><p>{}</p></div><div class='column'><p>{}</p></div></body>"

@@ -39,6 +39,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                 "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("article aside body div footer form header main nav ol section table ul dl".split())
+#: Elements that can stand in a head; any other one ends it, as does text.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that never belong to the main text.
 DROPPED = frozenset("aside dialog fieldset footer form head input menu nav search".split())
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
@@ -103,14 +105,23 @@ def parse_page(source: str) -> Page:
             if tag in within:
                 return
 
+    def end_head() -> None:
+        if page.nodes[stack[-1]].tag == "head":
+            flush()
+            stack.pop()
+
     at = 0
     for m in _MARKUP.finditer(source):
         if m.start() > at:
             piece = source[at:m.start()]
+            if not piece.isspace():
+                end_head()
             text.append(piece)
             linked += len(piece) if links else 0
         at = m.end()
         tag = (m[3] or "").lower()
+        if tag and not m[2] and tag not in HEAD_CONTENT:
+            end_head()
         if tag == "a":
             links = 0 if m[2] else 1
         elif tag == "br":
@@ -128,6 +139,8 @@ def parse_page(source: str) -> Page:
                 continue
             stack.append(len(page.nodes))
             page.nodes.append(_node(page.nodes[stack[-2]], stack[-2], tag, m[4]))
+    if source[at:].strip():
+        end_head()
     text.append(source[at:])
     flush()
     for node in reversed(page.nodes[1:]):  # children come after their parents
