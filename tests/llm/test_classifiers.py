@@ -79,6 +79,14 @@ def test_scorer_gives_the_logits_of_the_network(monkeypatch):
     assert toxicity.WindowScorer(network).score(texts) == pytest.approx(want, abs=1e-4)
 
 
+def test_text_without_spaces_is_read_to_its_end():
+    """Made-up text: a change of any character changes the score."""
+    text = "".join(chr(0x4E00 + i) for i in range(200))
+    changed = [text[:i] + "x" + text[i + 1:] for i in range(200)]
+    score, *others = toxicity.WindowScorer(toxicity.GatedNetwork({})).score([text, *changed])
+    assert all(other != score for other in others)
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark, [None, "", "fine words", "x" * 200_000, "a " * 50_000, "fine words"], ids=[None, 1, 2, 3, 4, 2])
     labels = spark.createDataFrame([(2, 1, 0), (3, None, None), (77, 0, 1)], "doc_id long, quality int, toxic int")

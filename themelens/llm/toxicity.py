@@ -19,6 +19,7 @@ CHAR_SIZE = 4
 #: Character trigrams are hashed to so many rows; row 0 is padding.
 TRIGRAMS = 1 << 12
 PUNCTUATION = string.punctuation + "«»„“”‚‘’…–—¿¡·。、！？"
+#: Trigrams that one step reads, and so the most characters of a word or piece.
 GRAMS_PER_WORD = 16
 #: Words in at least so many training texts have an input of their own; all words have characters.
 MIN_TEXTS = 3
@@ -36,6 +37,25 @@ def plain_word(token: str) -> str:
     return token.lower().strip(PUNCTUATION)
 
 
+def steps_of(text: str) -> list[str]:
+    """The tokens between white space in lower case, long ones cut into overlapping pieces.
+
+    A step of the network reads ``GRAMS_PER_WORD`` characters. Pieces overlap by half, so text
+    written without spaces is read to its end and short words in it lie whole in some piece.
+    """
+    tokens = text.lower().split()
+    if max(map(len, tokens), default=0) <= GRAMS_PER_WORD:
+        return tokens
+    steps = []
+    for token in tokens:
+        if len(token) > GRAMS_PER_WORD and len(word := plain_word(token)) > GRAMS_PER_WORD:
+            last = len(word) - GRAMS_PER_WORD
+            steps += [word[i:i + GRAMS_PER_WORD] for i in (*range(0, last, GRAMS_PER_WORD // 2), last)]
+        else:
+            steps.append(token)
+    return steps
+
+
 def trigrams(words: list[str]) -> np.ndarray:
     """Hashes of the character trigrams of every word between ``<`` and ``>``, a row per word, padded with 0."""
     codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
@@ -226,7 +246,7 @@ class WindowScorer:
         """The highest logit of each text. Texts are gathered until they fill a run of the network."""
         out, waiting, size = [], [], 0
         for text in texts:
-            waiting.append(text.split())
+            waiting.append(steps_of(text))
             size += len(waiting[-1])
             if size > RUN_TOKENS:
                 out.append(self._highest(waiting))
@@ -255,7 +275,7 @@ def fit_network(texts: list[str], toxic: np.ndarray, rounds: int = 3, passes: in
     """
     toxic = np.asarray(toxic, np.float32)
     rng = np.random.default_rng(seed)
-    words = [[plain_word(t) for t in text.split()] for text in texts]
+    words = [[plain_word(t) for t in steps_of(text)] for text in texts]
     seen, bad = Counter(), Counter()
     for found, label in zip(words, toxic):
         seen.update(found := set(found) - {""})
