@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themelens.llm import (
-    exact_dedup, html_text, mixing, packing, quality, repeated_text, simhash, topk, toxicity, warc)
+    exact_dedup, filter_audit, html_text, mixing, packing, quality, repeated_text, secrets, simhash, topk, toxicity, warc,
+    whitening)
 from themelens.session import fresh_folder
 
 
@@ -68,3 +69,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 400 bytes and more that repeat."""
     cleaned = repeated_text.remove_repeated_text(_table(spark, folder, "documents"), min_bytes=400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, with weak candidates that other parts of a credential give away."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    strong = F.filter("spans", lambda s: s["kind"] < len(secrets.STRONG))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{part.name}")
+              for k, part in enumerate(secrets.STRONG)]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(strong), 256).alias("base_sha256"),
+                        secrets.listed(F.col("spans")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first 32 principal components, one row per vector and component."""
+    rows = whitening.whitened_components(_table(spark, folder, "embeddings"), components=32)
+    return rows.select("vec_id", "n", "deviation", "explained", "identity_error",
+                       F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", "place").alias("explained"), "identity_error")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per language."""
+    return filter_audit.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
