@@ -7,13 +7,14 @@ import datetime as dt
 import io
 
 from themelens import DateWindow, load_tables
+from themelens.operators.partitioning import keep_matches
 from themelens.plans import core, reports
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -41,26 +42,21 @@ def test_quotes_use_top_k(spark, sf001):
 
 
 def test_calls_are_filtered_before_the_text_work(spark, sf001):
-    """The filter on the context's keys stands below the theme patterns, and the text is not shuffled."""
+    """Calls without context drop out next to the scan, before they are dealt out and tested for themes."""
     tables = load_tables(spark, sf001)
-    df = reports.theme_prevalence_report(tables, DateWindow(dt.date(2025, 1, 1), dt.date(2026, 1, 1)))
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    lines = out.getvalue().split("\n")
+    plan = _plan(reports.theme_prevalence_report(tables, DateWindow(dt.date(2025, 1, 1), dt.date(2026, 1, 1))), "simple")
+    lines = plan.split("\n")
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "transcript_details" in line)
-    key_filter = max(i for i, line in enumerate(lines[:scan]) if "_bits" in line)
+    semi_join = max(i for i, line in enumerate(lines[:scan]) if "LeftSemi" in line)
+    dealt = max(i for i, line in enumerate(lines[:scan]) if "REPARTITION_BY_NUM" in line)
     patterns = [i for i, line in enumerate(lines) if "n_sentences" in line and "_texts" in line]
-    assert patterns and max(patterns) < key_filter
-    assert not any("Exchange" in line for line in lines[key_filter:scan] if "Broadcast" not in line)
-
+    assert patterns and max(patterns) < dealt < semi_join
+    assert "BroadcastHashJoin" in lines[semi_join]
 
-def test_likely_matches_keep_every_match(spark):
-    from themelens.operators.partitioning import keep_likely_matches
 
-    keys = spark.range(0, 5000, 7).selectExpr("id AS a", "CAST(id AS string) AS b")
-    rows = spark.range(5000).selectExpr("id AS a", "CAST(id AS string) AS b", "id % 3 AS n")
-    kept = keep_likely_matches(rows, keys, ["a", "b"], words=1024)
+def test_matches_are_kept_as_they_are(spark):
+    keys = spark.range(0, 50, 7).union(spark.range(0, 50, 7)).selectExpr("id AS a", "CAST(id AS string) AS b", "1 AS n")
+    rows = spark.range(50).union(spark.range(50)).selectExpr("id AS a", "CAST(id AS string) AS b", "id % 3 AS n")
+    kept = keep_matches(rows, keys, ["a", "b"])
     assert kept.columns == rows.columns
-    assert kept.join(keys, ["a", "b"]).count() == keys.count()
-    assert keys.count() <= kept.count() < 1000
+    assert sorted(r.a for r in kept.collect()) == sorted([*range(0, 50, 7)] * 2)

@@ -115,3 +115,8 @@ class DateWindow:
 
     def widen_back(self, days: int) -> DateWindow:
         return DateWindow(self.start - dt.timedelta(days=days), self.end)
+
+# Example searches of the quote index.
+QUOTE_SEARCHES = ("black friday", "net.?(?:30|60|90)", "japanese|mandarin", r"\bai\b")
+# Example revisions of theme patterns: theme, text in its pattern, and what replaces it.
+PATTERN_REVISIONS = (("theme_localisation", "localiz", "locali[sz]"), ("theme_pos_omnichannel", "pos ", r"\bpos\b"))

@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import session
+from . import config, session
 from .config import DateWindow
 from .functions import timestamp_literal, utc_date
-from .plans import core, diagnostics, follow_up, models, profiles, publication, reports, roles, storage, text, trends
+from .plans import (
+    breaks, changelog, confidence, core, diagnostics, follow_up, journeys, lexicon_trial, models, profiles, publication,
+    quote_index as quotes, reach, reports, roles, storage, text, trends)
 from .sources import SPEECH_FIELDS, Tables, calls_schema, load_tables, table_path
 from .streaming import calls as streaming
 
@@ -407,3 +409,71 @@ def theme_report_publication(spark: SparkSession, root: str) -> DataFrame:
     """Publishes all reports to a fresh folder under the checkpoint root."""
     tables, window = _setup(spark, root)
     return publication.publish_reports(tables, window, session.fresh_folder(spark, "reports"))
+
+
+def open_deal_briefing(spark: SparkSession, root: str) -> DataFrame:
+    tables, window = _setup(spark, root)
+    return follow_up.open_deal_briefing(tables, window)
+
+
+def _two_loads(tables: Tables) -> tuple[Tables, Tables]:
+    """The tables as loaded 30 days before the last load, and as they are now."""
+    early = F.col("loaded_at") <= timestamp_literal(_cutoffs(tables)[0])
+    return tables.with_calls(tables.calls.where(early), tables.speech_calls.where(early)), tables
+
+
+def theme_report_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps the flagship report current over two loads of calls, and lists every figure that a day moved."""
+    tables, window = _setup(spark, root)
+    lexicon, store = core.lexicon_of(tables), session.fresh_folder(spark, "report-changes")
+    for loaded in _two_loads(tables):
+        changelog.load_report_changes(loaded, window, store, lexicon)
+    return changelog.report_changelog(spark, store, lexicon)
+
+
+def quote_index(spark: SparkSession, root: str) -> DataFrame:
+    """Indexes the calls in two loads and answers four example searches from the index."""
+    tables, window = _setup(spark, root)
+    store = session.fresh_folder(spark, "quote-index")
+    for loaded in _two_loads(tables):
+        quotes.index_calls(loaded.speech_calls, store)
+    return quotes.search_quotes(store, tables, window, config.QUOTE_SEARCHES)
+
+
+def lexicon_revision_trial(spark: SparkSession, root: str) -> DataFrame:
+    """Tries British spelling of localisation, and "POS" before any punctuation."""
+    tables, window = _setup(spark, root)
+    lexicon = core.lexicon_of(tables)
+    revised = {theme: lexicon.theme(theme).pattern.replace(old, new) for theme, old, new in config.PATTERN_REVISIONS
+               if theme in lexicon.names}
+    return lexicon_trial.lexicon_revision_trial(tables, window, spark.read.parquet(table_path(root, "sentence_reviews")),
+                                                revised, session.fresh_folder(spark, "revised-report"), lexicon)
+
+
+def theme_share_confidence(spark: SparkSession, root: str) -> DataFrame:
+    tables, window = _setup(spark, root)
+    return confidence.theme_share_confidence(tables, window)
+
+
+def theme_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    tables, window = _setup(spark, root)
+    return breaks.theme_trend_breaks(tables, window)
+
+
+def frequent_theme_sequences(spark: SparkSession, root: str) -> DataFrame:
+    tables, window = _setup(spark, root)
+    return journeys.frequent_theme_sequences(tables, window)
+
+
+def time_to_first_theme(spark: SparkSession, root: str) -> DataFrame:
+    tables, window = _setup(spark, root)
+    return journeys.time_to_first_theme(tables, window)
+
+
+def theme_account_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the daily summaries and answers every day of the whole span from them."""
+    tables, window = _setup(spark, root)
+    store = session.fresh_folder(spark, "account-reach")
+    wider = DateWindow(window.start - dt.timedelta(days=config.ROLLING_DAYS), window.end)
+    reach.write_account_summaries(tables, wider, store)
+    return reach.theme_account_reach(spark, store, window)

@@ -39,15 +39,23 @@ def keep_latest_rows(rows: DataFrame, calls: DataFrame) -> DataFrame:
     return current.dropDuplicates(["event_id", "loaded_at"])
 
 
-def current_calls(calls: DataFrame) -> DataFrame:
-    """The latest delivery of every call, copies once, all columns as they were.
+def _once_per(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest of the rows that share ``keys``, all columns as they were.
 
-    Repeated calls are found from two narrow columns. Only their rows, a small part of the
+    Repeated keys are found from narrow columns. Only their rows, a small part of the
     table, are shuffled with the transcripts in them.
     """
-    deliveries = calls.groupBy("event_id").agg(F.count("*").alias("n"))
-    repeated = stored(deliveries.where("n > 1").select("event_id"), "repeated-calls")
+    repeated = stored(calls.groupBy(*keys).count().where("count > 1").select(*keys), "repeated-calls")
     few = broadcast_if_small(repeated)
-    single = calls.join(few, "event_id", "left_anti")
-    return single.unionByName(latest_per_key(calls.join(few, "event_id", "left_semi"), ["event_id"], F.col("loaded_at"))
-                              .select(*single.columns))
+    single = calls.join(few, list(keys), "left_anti").select(*calls.columns)
+    return single.unionByName(latest_per_key(calls.join(few, list(keys), "left_semi"), keys, F.col("loaded_at")))
+
+
+def current_calls(calls: DataFrame) -> DataFrame:
+    """The latest delivery of every call, copies once."""
+    return _once_per(calls, ["event_id"])
+
+
+def distinct_deliveries(calls: DataFrame) -> DataFrame:
+    """Every delivery of every call, copies once."""
+    return _once_per(calls, ["event_id", "loaded_at"])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # Lookup tables at or under this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
-# Size of a filter on keys, in 64-bit words.
-FILTER_WORDS = 1 << 19
+# Keys of a few numbers or dates take far less room than lookup rows.
+BROADCAST_MAX_KEYS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -23,16 +23,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def keep_likely_matches(df: DataFrame, keys: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
-    """Rows of ``df`` whose ``on`` columns may occur in ``keys``: all that do, and few others.
+def keep_matches(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns occur in ``keys``, each as often as before."""
+    return df.join(broadcast_if_small(keys.select(*on), BROADCAST_MAX_KEYS), list(on), "left_semi")
 
-    The keys set bits of a filter of ``words`` 64-bit words, so what is broadcast has a fixed
-    size however many keys there are. An exact join has to follow; it then meets few rows in
-    vain, and costly work between the two is spared for the rest.
+
+def dealt_out(df: DataFrame, key: str) -> DataFrame:
+    """``df`` spread by ``key`` over as many tasks as shuffles use, for work that takes far longer than the shuffle.
+
+    The number is fixed, since adaptive execution would merge tasks by their bytes, not by their work.
     """
-    place = F.pmod(F.xxhash64(*on), F.lit(64 * words))
-    word, bit = F.shiftright(place, 6).alias("_word"), F.element_at(
-        F.array(*[F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)]), (place % 64 + 1).cast("int"))
-    table = keys.select(word, bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
-    hit = df.select("*", word, bit.alias("_bit")).join(F.broadcast(table), "_word")
-    return hit.where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0).select(*df.columns)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

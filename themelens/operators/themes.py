@@ -102,7 +102,7 @@ def per_call_row_counts(eligible: DataFrame, lexicon: Lexicon, keep: Sequence[st
 
     Rows whose sentences all drop out stay, with ``n_sentences = 0``; consumers drop
     them after aggregating (``HAVING``). A row filter on the array here would be pushed
-    by the optimizer below the scan's rebalancing and compute the array twice.
+    by the optimizer below the shuffle and compute the array twice.
     """
     kept = speech.prospect_sentences_array("transcript_details", "attendee_details", min_chars)
     staged = eligible.select(*keep, speech.lower_texts(kept).alias("_texts"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..config import DateWindow
 from ..operators import enrich, filters, themes, transcripts
-from ..operators.partitioning import keep_likely_matches
+from ..operators.partitioning import dealt_out, keep_matches
 from ..operators.themes import CALL_KEYS, Lexicon
 from ..session import stored
 from ..sources import Tables
@@ -56,14 +56,14 @@ def eligible_calls(tables: Tables, window: DateWindow,
 
 
 def calls_in_context(tables: Tables, window: DateWindow, context: DataFrame,
-                     min_duration: float = config.MIN_DURATION_MINUTES, partitions: int | None = None) -> DataFrame:
-    """Eligible calls that (but for a few) have a row in ``context``, for work on their transcripts.
+                     min_duration: float = config.MIN_DURATION_MINUTES) -> DataFrame:
+    """Eligible calls that have a row in ``context``, dealt out for work on their transcripts.
 
-    ``partitions`` deals them out anew. It is worth its shuffle of the transcripts only where
-    the calls lie in fewer row groups than there are cores.
+    Testing patterns takes some fifty times as long as moving the text, and files hold few, unequal
+    row groups, so the calls that are left are always dealt out anew.
     """
-    calls = keep_likely_matches(eligible_calls(tables, window, min_duration), context, ["opportunity_id", "call_date"])
-    return calls.repartition(partitions) if partitions else calls
+    calls = keep_matches(eligible_calls(tables, window, min_duration), context, ["opportunity_id", "call_date"])
+    return dealt_out(calls, "event_id")
 
 
 def call_context(tables: Tables, window: DateWindow, region: str | None = config.REP_REGION,
@@ -96,8 +96,7 @@ def prospect_sentences_detail(tables: Tables, window: DateWindow, region: str |
                               min_duration: float = config.MIN_DURATION_MINUTES,
                               min_chars: int = config.MIN_SENTENCE_CHARS,
                               extra_call_columns: Sequence[str] = (),
-                              before_join: Callable[[DataFrame], DataFrame] | None = None,
-                              partitions: int | None = None) -> DataFrame:
+                              before_join: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Prospect sentences with every context column (deal, account, owner, raw labels, e-mail).
 
     Sentence rows carry ``n_chars`` (code points of the text). ``before_join`` runs on
@@ -105,7 +104,7 @@ def prospect_sentences_detail(tables: Tables, window: DateWindow, region: str |
     tests, filters) is done once per sentence and only what it keeps is joined.
     """
     ctx = stored(call_context(tables, window, region, roles_by_day, min_duration), "context")
-    calls = calls_in_context(tables, window, ctx, min_duration, partitions)
+    calls = calls_in_context(tables, window, ctx, min_duration)
     keep = [*CALL_COLUMNS, *extra_call_columns]
     sentences = transcripts.prospect_sentence_rows(calls, keep, min_chars)
     sentences = sentences.withColumn("n_chars", F.length("speaker_text").cast("long"))
@@ -127,11 +126,10 @@ def call_theme_rows(tables: Tables, window: DateWindow, lexicon: Lexicon,
                     region: str | None = config.REP_REGION, roles_by_day: DataFrame | None = None,
                     min_duration: float = config.MIN_DURATION_MINUTES,
                     min_chars: int = config.MIN_SENTENCE_CHARS,
-                    extra_call_columns: Sequence[str] = (), only: Callable[[DataFrame], DataFrame] | None = None,
-                    partitions: int | None = None) -> DataFrame:
+                    extra_call_columns: Sequence[str] = (), only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per call row and context combination: the context and the row's theme counts (ungrouped)."""
     ctx = stored(call_context(tables, window, region, roles_by_day, min_duration, only), "context")
-    calls = calls_in_context(tables, window, ctx, min_duration, partitions)
+    calls = calls_in_context(tables, window, ctx, min_duration)
     keep = [*CALL_COLUMNS, *extra_call_columns]
     counts = themes.per_call_row_counts(calls, lexicon, keep, min_chars)
     return counts.join(ctx, ["opportunity_id", "call_date"])
@@ -142,20 +140,18 @@ def call_theme_counts(tables: Tables, window: DateWindow, lexicon: Lexicon,
                       keys: Sequence[str] = CALL_KEYS,
                       min_duration: float = config.MIN_DURATION_MINUTES,
                       min_chars: int = config.MIN_SENTENCE_CHARS,
-                      only: Callable[[DataFrame], DataFrame] | None = None, partitions: int | None = None) -> DataFrame:
+                      only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per call and context: how many prospect sentences match each theme."""
-    rows = call_theme_rows(tables, window, lexicon, region, roles_by_day, min_duration, min_chars, only=only,
-                           partitions=partitions)
+    rows = call_theme_rows(tables, window, lexicon, region, roles_by_day, min_duration, min_chars, only=only)
     return themes.call_themes(rows, lexicon, keys)
 
 
 def call_themes_staged(tables: Tables, window: DateWindow, lexicon: Lexicon,
                        region: str | None = config.REP_REGION, roles_by_day: DataFrame | None = None,
                        keys: Sequence[str] = CALL_KEYS,
-                       only: Callable[[DataFrame], DataFrame] | None = None, partitions: int | None = None) -> DataFrame:
+                       only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per-call theme counts with the deal's ``stage_group``; ``only`` as in :func:`call_context`."""
-    return enrich.bucket_stage(call_theme_counts(tables, window, lexicon, region, roles_by_day, keys, only=only,
-                                                 partitions=partitions))
+    return enrich.bucket_stage(call_theme_counts(tables, window, lexicon, region, roles_by_day, keys, only=only))
 
 
 def reported_call_themes(tables: Tables, window: DateWindow, lexicon: Lexicon,

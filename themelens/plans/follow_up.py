@@ -8,11 +8,27 @@ from pyspark.sql import functions as F
 from ..config import DateWindow
 from ..functions import speech
 from ..operators import dedup, enrich, filters
+from ..operators.partitioning import keep_matches
 from ..operators.themes import Lexicon, matched_theme_names
+from ..session import stored
 from ..sources import Tables
 from . import core
 
 
+def deal_calls(tables: Tables, window: DateWindow, lexicon: Lexicon, min_hits: int = 1) -> DataFrame:
+    """The window's analysed calls that belong to a deal: ``event_id, opportunity_id, day, stages, raised``.
+
+    ``day`` is the call's earliest date, ``stages`` its stage groups, ``raised`` tells per theme of
+    the lexicon whether any of the call's rows counts at least ``min_hits``. The deal is that of the
+    call's latest delivery.
+    """
+    deals = dedup.latest_per_key(tables.calls.select("event_id", "loaded_at", "opportunity_id"), ["event_id"],
+                                 F.col("loaded_at")).where("opportunity_id IS NOT NULL").select("event_id", "opportunity_id")
+    return core.call_themes_staged(tables, window, lexicon).groupBy("event_id").agg(
+        F.min("call_date").alias("day"), F.collect_set("stage_group").alias("stages"),
+        F.array(*[F.max(F.col(n) >= min_hits) for n in lexicon.names]).alias("raised")).join(deals, "event_id")
+
+
 def _with_next_call(calls: DataFrame) -> DataFrame:
     """Pairs each call of a deal with the next one, as ``following``; a deal's last call drops out.
 
@@ -31,12 +47,8 @@ def theme_carryover(tables: Tables, window: DateWindow, lexicon: Lexicon | None
     """Per stage group and theme: how often the deal's next call raises it, after a call that did and one that did not."""
     lexicon = lexicon or core.lexicon_of(tables)
     names = lexicon.names
-    deals = dedup.latest_per_key(tables.calls.select("event_id", "loaded_at", "opportunity_id"), ["event_id"],
-                                 F.col("loaded_at")).where("opportunity_id IS NOT NULL").select("event_id", "opportunity_id")
-    calls = core.call_themes_staged(tables, window, lexicon).groupBy("event_id").agg(
-        F.min("call_date").alias("day"), F.collect_set("stage_group").alias("stages"),
-        F.array(*[F.max(F.col(n) >= 1) for n in names]).alias("raised"))
-    pairs = _with_next_call(calls.join(deals, "event_id")).select(F.explode("stages").alias("stage_group"), "raised", "following")
+    calls = deal_calls(tables, window, lexicon)
+    pairs = _with_next_call(calls).select(F.explode("stages").alias("stage_group"), "raised", "following")
 
     def count(i: int, first: bool, then: bool | None = None) -> Column:
         hit = F.col("raised")[i] if first else ~F.col("raised")[i]
@@ -87,3 +99,25 @@ def theme_replies(tables: Tables, window: DateWindow, lexicon: Lexicon | None =
     return said.select("event_id", "call_date", "transcript_no", "sentence_no",
                        F.explode(matched_theme_names("speaker_text", lexicon)).alias("theme"),
                        "speaker_text", "reply_text", "sentences_before_reply")
+
+
+def open_deal_briefing(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None) -> DataFrame:
+    """Per open deal and theme its prospects raised: how often, when last, in which words, and the reply.
+
+    A deal is open if all its rows are in an open stage. Repeated rows of calls and deals change nothing.
+    """
+    stages = enrich.bucket_stage(tables.opportunities).groupBy("opportunity_id").agg(
+        F.bool_and(F.col("stage_group").isin("Early-Stage", "Late-Stage")).alias("open"))
+    open_deals = stages.where("open").select("opportunity_id")
+    current = dedup.latest_per_key(tables.calls.select("event_id", "loaded_at", "opportunity_id", "event_start"), ["event_id"],
+                                   F.col("loaded_at")).join(open_deals, "opportunity_id", "left_semi")
+    calls = stored(current.select("event_id", "opportunity_id", "event_start"), "open-calls")
+    mentions = theme_replies(tables.with_calls(*[keep_matches(c, calls, ["event_id"]) for c in (tables.calls, tables.speech_calls)]),
+                             window, lexicon)
+    place = F.struct("event_start", "event_id", "transcript_no", "sentence_no")
+    last = F.max_by(F.struct("call_date", "speaker_text", "reply_text"), place)
+    return mentions.join(calls, "event_id").groupBy("opportunity_id", "theme").agg(
+        F.count_distinct("event_id").alias("n_calls"), F.count("*").alias("n_mentions"),
+        F.count_if(F.col("reply_text").isNull()).alias("n_unanswered"), last.alias("last")).select(
+        "opportunity_id", "theme", "n_calls", "n_mentions", "n_unanswered", F.col("last.call_date").alias("last_call_date"),
+        F.col("last.speaker_text").alias("last_quote"), F.col("last.reply_text").alias("last_reply"))

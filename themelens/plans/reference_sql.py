@@ -971,3 +971,54 @@ BY_NAME.update({
     "calls_latest_delivery": CALLS_LATEST_DELIVERY,
     "lexicon_term_suggestions": LEXICON_TERM_SUGGESTIONS,
 })
+
+
+def report_as_loaded(before: str = "") -> str:
+    """The flagship report over each call's latest delivery, of the rows that meet the condition ``before``."""
+    return _over_calls(THEME_PREVALENCE_REPORT, _LATEST_CALLS.format(where=before and f" WHERE {before}"))
+
+
+_INDEXED_QUOTES = _over_calls(PROSPECT_SENTENCES, _LATEST_CALLS.format(where=""))
+QUOTE_INDEX = f"""
+SELECT pattern, event_id, call_date, apac_subregion, current_stage_name, rep_segment, speaker_text
+FROM ({_INDEXED_QUOTES}) JOIN (SELECT unnest(['black friday', 'net.?(?:30|60|90)', 'japanese|mandarin', '\\bai\\b']) AS pattern)
+ON regexp_matches(lower(speaker_text), pattern)
+"""
+
+#: Kaplan-Meier estimate of the share of deals that have raised a theme by a day.
+TIME_TO_FIRST_THEME = f"""
+WITH latest AS (
+    SELECT event_id, opportunity_id FROM calls
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC) = 1
+), staged AS (
+    SELECT * FROM ({CALL_THEMES_STAGED}) JOIN latest USING (event_id) WHERE opportunity_id IS NOT NULL
+), raised AS (
+    SELECT opportunity_id, event_id, theme, min(call_date) AS day, max(hits) >= 1 AS hit
+    FROM (UNPIVOT staged ON {_THEME_LIST} INTO NAME theme VALUE hits) GROUP BY ALL
+), deals AS (
+    SELECT opportunity_id, theme, min(day) FILTER (hit) IS NOT NULL AS seen,
+           coalesce(min(day) FILTER (hit), max(day)) - min(day) AS days
+    FROM raised GROUP BY ALL
+), moments AS (
+    SELECT a.theme, a.days AS day, count(*) AS n_followed, count(*) FILTER (b.seen AND b.days = a.days) AS n_first
+    FROM (SELECT DISTINCT theme, days FROM deals WHERE seen) a JOIN deals b ON b.theme = a.theme AND b.days >= a.days
+    GROUP BY ALL
+)
+SELECT theme, day::INTEGER AS day, n_followed, n_first,
+       1 - coalesce(product(1 - n_first / n_followed) OVER (PARTITION BY theme ORDER BY day), 1) AS share_by_day
+FROM moments
+"""
+
+#: Accounts that raised each theme in the 90 days before each day, counted exactly.
+THEME_ACCOUNT_REACH = f"""
+WITH s AS (
+    SELECT DISTINCT call_date, apac_subregion, account_id, theme
+    FROM (UNPIVOT ({_counts_by("account_id").replace("{start}", "({start} - 90)")}) ON {_THEME_LIST} INTO NAME theme VALUE hits)
+    WHERE hits >= 1 AND apac_subregion <> 'Other / Unclassified'
+), d AS (
+    SELECT CAST(x AS DATE) AS day
+    FROM generate_series(CAST({{start}} AS TIMESTAMP), CAST({{end}} AS TIMESTAMP) - INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)
+)
+SELECT day, apac_subregion, theme, count(DISTINCT account_id) AS accounts
+FROM d JOIN s ON s.call_date >= d.day - 90 AND s.call_date < d.day GROUP BY ALL
+"""
