@@ -92,6 +92,25 @@ def test_article_without_its_surroundings():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_text_around_the_box_with_the_heading_stays(spark):
+    page = "<body><p>An introduction to it all.</p><div class='lead'><h1>Title</h1><p>{}</p></div><p>Closing words.</p></body>"
+    long = "the story goes on " * 40
+    want = f"An introduction to it all.\n\nTitle\n\n{long.strip()}\n\nClosing words."
+    assert main_text(page.format(long)) == want
+    boxed = "<body><div class='lead'><h1>Title</h1><p>" + long + "</p></div></body>"
+    rows = [(i, f"http://a.example/{i}", boxed) for i in range(3)] + [(3, "http://a.example/3", page.format(long))]
+    assert {r.page_id: r.text for r in extract_main_text(pages(spark, rows)).collect()}[3] == want
+
+
+def test_names_that_only_sound_like_surroundings():
+    article = "<article><h1>Title</h1><p>Text</p><div class='{}'><p>{}</p></div></article>"
+    for name in ("share-price", "promotion-rules", "menu-of-the-day"):
+        assert main_text(article.format(name, "It rose by <a href=x>two</a> per cent.")) == "Title\n\nText\n\nIt rose by two per cent."
+    for name in ("share", "user-comments", "ad_1", "promo-box", "newsletterSignup"):
+        assert main_text(article.format(name, "It rose by two per cent.")) == "Title\n\nText"
+    assert main_text(article.format("related-stories", "<a href=x>One</a> <a href=y>Two</a>")) == "Title\n\nText"
+
+
 def test_head_ends_without_its_closing_tag():
     head = "<html><head><meta charset=utf-8><title>T</title>\n<style>p{}</style><link rel=x>\n"
     for body in ("<body><p>Whole page</p></body>", "<p>Whole page", "<div>Whole page</div>", "Whole page", "<b>Whole</b> page",

@@ -50,6 +50,11 @@ DROPPED_NAMES = frozenset(
     "cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices overlay pager "
     "pagination paywall popup promo promotion recommended related replies reply respond share sharing sidebar signup skip "
     "social sponsor sponsored subscribe subscription toolbar topbar widget widgets".split())
+#: Words that say nothing about the content of what they name.
+PLAIN_NAMES = frozenset(
+    "area bar block body bottom box btn button buttons col column container content entry footer form group header inline inner "
+    "item items left link links list main message mid middle outer page post reader right row section site slot text thread top "
+    "unit user users wrap wrapper".split())
 #: Elements, roles and names that mark the article itself.
 MAIN_NAMES = frozenset("article articlebody content entry main maincontent post story".split())
 
@@ -61,9 +66,13 @@ class _Node:
     parent: int
     dropped: bool
     main: bool
+    #: Dropped by its name alone, if its text turns out to be mostly links.
+    doubtful: bool = False
     chars: int = 0
     linked: int = 0
     headings: int = 0
+    #: Text outside links that stands directly in this container, in no box of its own.
+    loose: int = 0
 
 
 @dataclass
@@ -143,11 +152,31 @@ def parse_page(source: str) -> Page:
         end_head()
     text.append(source[at:])
     flush()
-    for node in reversed(page.nodes[1:]):  # children come after their parents
+    _add_up(page)
+    return page
+
+
+def _add_up(page: Page) -> None:
+    """Settle which doubtful containers go, and add the figures of each container to those around it."""
+    if any(n.doubtful for n in page.nodes):
+        chars, linked = [n.chars for n in page.nodes], [n.linked for n in page.nodes]
+        for i in range(len(page.nodes) - 1, 0, -1):  # children come after their parents
+            chars[page.nodes[i].parent] += chars[i]
+            linked[page.nodes[i].parent] += linked[i]
+        for i, node in enumerate(page.nodes):
+            node.dropped |= (node.doubtful and 2 * linked[i] >= chars[i]) or (i > 0 and page.nodes[node.parent].dropped)
+            if node.dropped:
+                node.chars = node.linked = node.headings = 0
+        page.blocks = [(i, text) for i, text in page.blocks if not page.nodes[i].dropped]
+    for i in range(len(page.nodes) - 1, 0, -1):
+        node, box = page.nodes[i], i
+        while box and page.nodes[box].tag not in SCOPES:
+            box = page.nodes[box].parent
+        page.nodes[box].loose += node.chars - node.linked
+    for node in reversed(page.nodes[1:]):
         page.nodes[node.parent].chars += node.chars
         page.nodes[node.parent].linked += node.linked
         page.nodes[node.parent].headings += node.headings
-    return page
 
 
 def _node(parent: _Node, parent_at: int, tag: str, attributes: str) -> _Node:
@@ -164,19 +193,21 @@ def _node(parent: _Node, parent_at: int, tag: str, attributes: str) -> _Node:
     main = tag in ("article", "main") or role in ("article", "main") or not MAIN_NAMES.isdisjoint(names)
     # A header inside an article holds its title; one outside is the site's.
     header = tag == "header" and not parent.main
-    dropped = parent.dropped or hidden or header or tag in DROPPED or role in DROPPED_ROLES or (
-        tag not in ("html", "body", "article", "main") and not DROPPED_NAMES.isdisjoint(names))
+    named = tag not in ("html", "body", "article", "main") and not DROPPED_NAMES.isdisjoint(names)
+    # Inside an article, "share-price" is no share button: other words than plain ones cast doubt on the name.
+    doubtful = named and parent.main and not (DROPPED_NAMES | PLAIN_NAMES).issuperset(names)
+    dropped = parent.dropped or hidden or header or tag in DROPPED or role in DROPPED_ROLES or (named and not doubtful)
     # Digits are gone from the names, so numbered classes of one template give one path.
     label = ".".join([tag, *dict.fromkeys(names)])
     path = ">".join([*parent.path.split(">")[1 - PATH_LEVELS:], label]) if parent.path else label
-    return _Node(tag, path, parent_at, dropped, main or parent.main)
+    return _Node(tag, path, parent_at, dropped, main or parent.main, doubtful)
 
 
 def best_container(page: Page) -> int:
     """The container with the most text outside links, where marked ones count more.
 
     If that one is not marked, the search goes on inside it for as long as a single container
-    holds nearly all of its text and every heading.
+    holds nearly all of its text and every heading, and the rest stands in boxes of its own.
     """
     def score(i: int) -> tuple[float, int]:
         node = page.nodes[i]
@@ -186,11 +217,21 @@ def best_container(page: Page) -> int:
     best = max(containers, key=score)
     for i in containers:  # parents come before their children
         node, outer = page.nodes[i], page.nodes[best]
-        if not outer.main and node.headings == outer.headings and score(i)[0] >= NEARLY_ALL * score(best)[0]:
-            above = i
+        if i > best and not outer.main and node.headings == outer.headings and score(i)[0] >= NEARLY_ALL * score(best)[0]:
+            above, loose = i, 0
             while above > best:
                 above = page.nodes[above].parent
-            best = i if above == best else best
+                loose += page.nodes[above].loose if above >= best else 0
+            best = i if above == best and not loose else best
+    return best
+
+
+def _with_loose_text(page: Page, at: int) -> int:
+    """The container at ``at``, or the outermost one around it that also has text outside any box."""
+    best = at
+    while at > 0 and not page.nodes[at].main:
+        at = page.nodes[at].parent
+        best = at if page.nodes[at].loose else best
     return best
 
 
@@ -202,7 +243,7 @@ def main_text(source: str, path: str | None = None) -> str:
     """
     page = parse_page(source)
     own = best_container(page)
-    chosen = {i for i, n in enumerate(page.nodes) if n.path == path}
+    chosen = {_with_loose_text(page, i) for i, n in enumerate(page.nodes) if n.path == path}
     if not chosen or sum(page.nodes[i].chars for i in chosen) < LEAST_SHARE * page.nodes[own].chars:
         chosen = {own}
     inside = [i in chosen for i in range(len(page.nodes))]
