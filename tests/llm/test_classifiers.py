@@ -103,3 +103,19 @@ def test_odd_rows_and_missing_labels(spark):
 def test_one_in_five_ids_is_held_out(spark):
     share = spark.range(5000).select(F.avg(toxicity.held_out("id").cast("int"))).first()[0]
     assert 0.15 < share < 0.25
+
+
+def test_views_pass_on_the_surest_of_the_whole_corpus(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 2)).astype(np.float32)
+    pool = spark.createDataFrame([(i, [float(a)], [float(b)]) for i, (a, b) in enumerate(x)], quality._POOL).repartition(5)
+    fitted = [quality.Logistic(np.array([[-1.0], [-0.9], [0.9], [1.0]] * 9), np.array([0, 0, 1, 1] * 9)) for _ in range(2)]
+    handed = set(range(0, 3000, 2))
+    examples = [quality._Examples(np.zeros((0, 1)), np.zeros(0), set()), quality._Examples(np.zeros((0, 1)), np.zeros(0), handed)]
+    found = quality._surest(pool, fitted, examples, 50, 0.6)
+    for view, column in enumerate(x.T):
+        logits = fitted[view].logit(column[:, None].astype(float))
+        free = [i for i in range(3000) if view or i not in handed]
+        for label, sign in ((0, -1), (1, 1)):
+            want = sorted(free, key=lambda i: (-sign * logits[i], i))[:50]
+            assert found[(found["view"] == view) & (found["label"] == label)].sort_values("place")["doc_id"].tolist() == want

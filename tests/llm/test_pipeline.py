@@ -24,3 +24,16 @@ def test_queries_cover_their_tables(spark, sf001):
         assert job(spark, sf001).count() == n
     pages = spark.read.parquet(f"{sf001}/pages.parquet").count()
     assert queries.page_archives(spark, sf001).count() == queries.page_text(spark, sf001).count() == pages
+
+
+def test_pipeline_of_odd_and_empty_tables(spark, tmp_path, sf001):
+    """Labels and documents as given, with NULLs and repeated rows among them, and no documents at all."""
+    given = spark.read.parquet(f"{sf001}/documents.parquet")
+    odd = spark.createDataFrame([(None, None, None, None, None), (1, "", "en", "x", 0), (1, "", "en", "x", 0)], given.schema)
+    for name, docs in (("odd", given.unionByName(odd)), ("empty", given.limit(0))):
+        folder = str(tmp_path / name)
+        docs.write.parquet(f"{folder}/documents.parquet")
+        spark.read.parquet(f"{sf001}/labels.parquet").limit(10 ** 6 if name == "odd" else 0).write.parquet(f"{folder}/labels.parquet")
+        packed = corpus_pipeline.run(spark, folder).collect()
+        assert bool(packed) == (name == "odd")
+        assert all(r.n_words == sum(r.part_words) <= r.capacity for r in packed)

@@ -108,3 +108,13 @@ def test_best_fit_of_sizes():
     assert sorted(i for _, items in bins for i in items) == list(range(6))
     assert sum(capacity for capacity, _ in bins) == 128
     assert cut_text("a b c", 2) == [("a b ", 2), ("c", 1)]
+
+
+def test_copies_are_packed_apart():
+    """Three copies each of ten documents; the last ones have nowhere else to go."""
+    owners = [i // 3 for i in range(30)]
+    packed = pack_sizes([40] * 30, (100, 200), owners)
+    assert sorted(i for _, items in packed for i in items) == list(range(30))
+    repeats = sum(len(items) - len({owners[i] for i in items}) for _, items in packed)
+    assert repeats <= 2 and len(packed) <= 8
+    assert pack_sizes([40, 40], (100,), [7, 7]) == [(100, [0, 1])]

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from themelens.llm.toxicity import held_out
+from themelens.session import stored
 
-#: Most labelled and most unlabelled texts that the classifiers learn from.
+#: Most labelled texts that the classifiers learn from.
 LABELLED_TEXTS = 4_000
-UNLABELLED_TEXTS = 4_000
 ROUNDS = 5
 #: Pseudo-labels that a view may hand over per round and class, and how sure it must be of them.
 HANDED_OVER = 200
 SURE = 0.95
 _NAMES = 16
+_VIEWS = ("content", "page")
+_POOL = "doc_id long, content array<float>, page array<float>"
 _LETTER = np.array([chr(b).isalpha() or b >= 128 for b in range(128)] + [True] * 128)
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
@@ -94,25 +97,63 @@ class CoTrained:
         return np.column_stack([_sigmoid(logits), _sigmoid(self.both.logit(logits))])
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS,
+@dataclass
+class _Examples:
+    """What one view learns from: its columns, labels, and the ids of documents that the other view labelled."""
+    x: np.ndarray
+    y: np.ndarray
+    handed: set
+
+    def fit(self) -> Logistic:
+        return Logistic(self.x, self.y)
+
+
+def _surest(pool: DataFrame, fitted: list[Logistic], examples: list[_Examples], most: int, sure: float) -> pd.DataFrame:
+    """For each view and label the ``most`` documents of the whole pool that the view is surest of.
+
+    ``view, label, certainty, doc_id, content, page``; documents that the other view knows already are left out.
+    """
+    least = np.log(sure / (1 - sure))
+    known = [np.array(sorted(e.handed)) for e in examples]
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for view, name in enumerate(_VIEWS):
+                logits = fitted[view].logit(np.stack(batch[name]).astype(float)) if len(batch) else np.zeros(0)
+                free = ~np.isin(batch["doc_id"], known[1 - view])
+                for label in (0, 1):
+                    certainty = logits * (2 * label - 1)
+                    at = np.flatnonzero(free & (certainty >= least))
+                    at = at[np.argsort(-certainty[at], kind="stable")[:most]]
+                    yield batch.iloc[at].assign(view=view, label=label, certainty=certainty[at])
+
+    found = pool.mapInPandas(best, f"view int, label int, certainty double, {_POOL}")
+    place = Window.partitionBy("view", "label").orderBy(F.desc("certainty"), "doc_id")
+    return found.withColumn("place", F.row_number().over(place)).where(F.col("place") <= most).toPandas()
+
+
+def co_train(known: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: DataFrame, rounds: int = ROUNDS,
              handed_over: int = HANDED_OVER, sure: float = SURE) -> CoTrained:
-    """Train on rows of both views; ``labels`` holds 0, 1, or NaN for unlabelled rows.
+    """Train on labelled rows of both views and on the unlabelled documents of ``pool``.
 
-    In every round each view is fitted to its labels and passes the unlabelled rows that it is
-    surest of on to the other view. In the end the two are combined on the labelled rows.
+    In every round each view is fitted to its examples, scores the whole pool in Spark, and passes
+    the documents that it is surest of on to the other view. In the end the two are combined on
+    the labelled rows.
     """
-    known = ~np.isnan(labels)
-    own = [labels.copy(), labels.copy()]
+    examples = [_Examples(x, labels, set()) for x in known]
     for _ in range(rounds):
-        fitted = [Logistic(x[has], y[has]) for x, y in zip(views, own) for has in [~np.isnan(y)]]
-        for i, view in enumerate(fitted):
-            p, other = _sigmoid(view.logit(views[i])), own[1 - i]
-            for label, certainty in ((0.0, 1 - p), (1.0, p)):
-                free = np.flatnonzero(np.isnan(other) & (certainty >= sure))
-                other[free[np.argsort(-certainty[free], kind="stable")[:handed_over]]] = label
-    fitted = [Logistic(x[has], y[has]) for x, y in zip(views, own) for has in [~np.isnan(y)]]
-    logits = np.stack([v.logit(x[known]) for v, x in zip(fitted, views)], axis=1)
-    return CoTrained((fitted[0], fitted[1]), Logistic(logits, labels[known]))
+        found = _surest(pool, [e.fit() for e in examples], examples, handed_over, sure)
+        if found.empty:
+            break
+        for view, name in enumerate(_VIEWS):
+            new = found[found["view"] == 1 - view].sort_values(["label", "place"]).drop_duplicates("doc_id")
+            if len(new):
+                own = examples[view]
+                examples[view] = _Examples(np.vstack([own.x, np.stack(new[name]).astype(float)]),
+                                           np.r_[own.y, new["label"]], own.handed | set(new["doc_id"]))
+    fitted = [e.fit() for e in examples]
+    logits = np.stack([v.logit(x) for v, x in zip(fitted, known)], axis=1)
+    return CoTrained((fitted[0], fitted[1]), Logistic(logits, labels))
 
 
 def _views(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -123,29 +164,27 @@ def _views(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> tuple[np.n
     return np.array(content, float).reshape(len(content), -1), np.array(page, float).reshape(len(page), -1)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_TEXTS,
-                  unlabelled: int = UNLABELLED_TEXTS) -> CoTrained:
-    """Fit on at most ``labelled`` labelled and ``unlabelled`` other documents, chosen by a hash of their ids.
+def learn_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_TEXTS) -> CoTrained:
+    """Fit on at most ``labelled`` labelled documents, chosen by a hash of their ids, and on all unlabelled ones.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; other values are ignored). Labels of
     held-out ids are not used. Without any label every document is good.
     """
-    docs = docs.select("doc_id", "text", "lang", "source")
+    view = F.pandas_udf(lambda *c: pd.DataFrame(dict(zip(_VIEWS, map(list, _views(*c))))), "content array<float>, page array<float>")
+    of_text = view(F.coalesce("text", F.lit("")), F.col("lang"), F.col("source"))
+    # Every text is read once; the rounds work on some fifty numbers per document.
+    rows = stored(docs.where("doc_id IS NOT NULL").select("doc_id", of_text.alias("of")).select("doc_id", "of.*"), "quality-views")
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out("doc_id")).groupBy("doc_id").agg(
         F.min("quality").cast("double").alias("quality"))
     chosen = docs.select("doc_id").join(known, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
-    others = docs.select("doc_id").where("doc_id IS NOT NULL").join(labels.select("doc_id"), "doc_id", "left_anti").distinct(
-    ).orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled).withColumn("quality", F.lit(None).cast("double"))
-    view = F.pandas_udf(lambda *c: pd.DataFrame(dict(zip(("content", "page"), map(list, _views(*c))))),
-                        "content array<double>, page array<double>")
-    rows = docs.join(F.broadcast(chosen.unionByName(others)), "doc_id").select(
-        "doc_id", "quality", view(F.coalesce("text", F.lit("")), F.col("lang"), F.col("source")).alias("view"))
-    rows = rows.select("doc_id", "quality", "view.*").toPandas().sort_values("doc_id", kind="stable")
-    y = rows["quality"].to_numpy(float)
-    if not len(rows) or np.isnan(y).all():
+    learnt = rows.join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id", kind="stable")
+    pool = rows.select(*[F.col(c).cast(t) for c, t in (x.split() for x in _POOL.split(", "))]).join(
+        labels.select("doc_id").distinct(), "doc_id", "left_anti")
+    if not len(learnt):
         empty = _views(*[pd.Series([""])] * 3)
-        return co_train(empty, np.ones(1), 0)
-    return co_train((np.stack(rows["content"]), np.stack(rows["page"])), y)
+        return co_train(empty, np.ones(1), pool, 0)
+    return co_train((np.stack(learnt["content"]).astype(float), np.stack(learnt["page"]).astype(float)),
+                    learnt["quality"].to_numpy(float), stored(pool, "unlabelled-views"))
 
 
 def _scores(model: CoTrained) -> Column:
