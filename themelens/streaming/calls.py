@@ -3,10 +3,11 @@
 Call rows stream in from a folder of Parquet files; deals, accounts, snapshots and
 roles are static lookups.
 
-* :func:`run_latest_calls` keeps a table with one narrow record per call, that of its
-  latest delivery (greatest ``loaded_at``; copies count once): scalar fields, the
-  call-level eligibility flags and, with a lexicon, the per-row theme counts. Every
-  micro-batch is merged into it, so a batch replayed after a restart changes nothing.
+* :func:`run_latest_calls` keeps a table of narrow records, one per delivery: scalar fields, the
+  call-level eligibility flags and, with a lexicon, the per-row theme counts. Readers take
+  the latest delivery of each call (greatest ``loaded_at``; copies count once). Every
+  micro-batch adds a folder of its own, so nothing that is written is ever rewritten, and a batch
+  replayed after a restart replaces just what it had written.
 * :func:`run_quote_feed` appends matching prospect quotes of each new delivery to a
   folder per micro-batch, with a log of deliveries so superseded ones can be filtered
   out on read. A replayed batch replaces its own folder.
@@ -35,8 +36,6 @@ RECORD_FIELDS = [T.StructField(name, kind) for name, kind in (
     ("call_disposition", T.StringType()), ("call_duration_minutes", T.DoubleType()), ("has_transcript", T.BooleanType()),
     ("n_transcripts", T.IntegerType()), ("eligible", T.BooleanType()), ("n_sentences", T.LongType()))]
 RECORD_COLUMNS = tuple(f.name for f in RECORD_FIELDS)
-# The table of current calls is rewritten by parts, so many by a hash of the call id.
-SINK_PARTS = 64
 
 
 def read_call_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,35 +82,32 @@ def run_latest_calls(stream: DataFrame, sink: str, checkpoint: str, lexicon: Lex
                      lateness_days: int | None = None) -> None:
     """Runs the latest-delivery job until the source is drained (restartable from ``checkpoint``).
 
-    The sink is split by a hash of the call id; a batch rewrites the parts that it has calls
-    for. With ``lateness_days``, deliveries that land later than that after the call began are
-    left out; where the start is unknown, they count.
+    With ``lateness_days``, deliveries that land later than that after the call began are
+    left out; where the start is unknown, they count. Copies are then dropped on the way in, by keys
+    that the stream forgets once no more copies within that time can come.
     """
     records = call_records(stream, lexicon)
     if lateness_days is not None:
         limit = F.col("event_start") + F.make_interval(days=F.lit(lateness_days))
-        records = records.where(F.coalesce(F.col("loaded_at") <= limit, F.lit(True)))
-    records = records.withColumn("part", F.pmod(F.xxhash64("event_id"), F.lit(SINK_PARTS)).cast("int"))
-    spark, schema = stream.sparkSession, records.schema
+        in_time = records.where(F.coalesce(F.col("loaded_at") <= limit, F.lit(True)))
+        began = in_time.withColumn("began", F.coalesce("event_start", "loaded_at")).withWatermark("began", f"{lateness_days} days")
+        records = began.dropDuplicatesWithinWatermark(["event_id", "loaded_at"]).drop("began")
     # An empty append makes the folder, and leaves a sink that is already there as it is.
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("part").parquet(sink)
+    stream.sparkSession.createDataFrame([], records.schema).write.mode("append").parquet(os.path.join(sink, "batch_id=-1"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new = stored(batch, "batch")
-        parts = [r.part for r in new.select("part").distinct().collect()]
-        old = spark.read.schema(schema).parquet(sink).where(F.col("part").isin(parts)).select(*schema.names)
-        current = stored(dedup.latest_per_key(old.unionByName(new), ["event_id"], F.col("loaded_at")), "merged")
-        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(sink)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
-    query = (records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    query = (records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_latest_calls(spark: SparkSession, sink: str, lexicon: Lexicon | None = None) -> DataFrame:
-    """The sink's table: the current record of every call."""
-    counts = [T.StructField(name, T.LongType()) for name in (lexicon.names if lexicon else [])]
-    return spark.read.schema(T.StructType([*RECORD_FIELDS, *counts])).parquet(sink)
+    """The current record of every call."""
+    schema = T.StructType([*RECORD_FIELDS, *[T.StructField(name, T.LongType()) for name in (lexicon.names if lexicon else [])]])
+    records = spark.read.schema(schema).parquet(sink).select(*schema.names)
+    return dedup.latest_per_key(records, ["event_id"], F.col("loaded_at"))
 
 
 def theme_counts_from_records(records: DataFrame, tables: Tables, window: DateWindow, lexicon: Lexicon) -> DataFrame:
