@@ -67,6 +67,8 @@ CASES = {
     "streaming_call_dedup": sql.STREAMING_CALL_DEDUP,
     "calls_latest_delivery": sql.CALLS_LATEST_DELIVERY,
     "theme_carryover": sql.THEME_CARRYOVER,
+    "quote_index": sql.QUOTE_INDEX,
+    "time_to_first_theme": sql.TIME_TO_FIRST_THEME,
 }
 
 

@@ -68,11 +68,6 @@ def test_next_mentions_follow_the_order_of_calls(spark):
     assert got == {0: [2, 1], 1: [2, 2], 2: [4, 3], 3: [4, 5], 4: [None, 5], 5: [None, None]}
 
 
-def test_waiting_times_match_sql(spark, sf01):
-    got = jobs.time_to_first_theme(spark, sf01).collect()
-    assert normalise(got) == normalise(duck_for(sf01).execute(sql.render(sql.TIME_TO_FIRST_THEME)).fetchall())
-
-
 def slow_starts(calls, hits, penalty, min_weeks) -> list[int]:
     def cost(a: int, b: int) -> float:
         n, h = sum(calls[a:b]), sum(hits[a:b])
