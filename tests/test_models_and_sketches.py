@@ -141,11 +141,11 @@ def test_sentence_themes_find_what_patterns_miss(spark, data_root):
     reviews = spark.read.parquet(f"{folder}/sentence_reviews.parquet").where("themes IS NOT NULL")
     held = F.pmod(F.xxhash64("review_id", F.lit(1)), F.lit(5)) == 0
     model = models.learn_sentence_themes(reviews.where(~held), lexicon.names)
-    rows = reviews.where(held).select("speaker_text", "themes", matched_theme_names("speaker_text", lexicon).alias("matched")).collect()
+    scored = models.likely_themes(reviews.where(held), model, lexicon.names)
+    rows = scored.select("themes", "_likely.theme", matched_theme_names("speaker_text", lexicon).alias("matched")).collect()
     missed = found = wrong = 0
     for row in rows:
-        p = model.probabilities(models.word_pieces(row.speaker_text))
-        guessed = {name for name, x in zip(lexicon.names, p) if x >= 0.5}
+        guessed = set(row.theme)
         missed += len(set(row.themes) - set(row.matched or []))
         found += len(guessed & set(row.themes) - set(row.matched or []))
         wrong += len(guessed - set(row.themes))

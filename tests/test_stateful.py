@@ -183,3 +183,4 @@ def test_quote_feed_restarts_and_keeps_late_files(spark, sf001, tmp_path):
         stream = streaming.read_call_stream(spark, str(landing), 1)
         streaming.run_quote_feed(stream, load_tables(spark, folder), JANUARY, str(tmp_path / "sink"), str(tmp_path / "ckpt"))
     assert sorted(r.event_id for r in streaming.read_quote_feed(spark, str(tmp_path / "sink")).collect()) == [1, 2, 3]
+    assert not (tmp_path / "ckpt" / "state").exists(), "deliveries are looked up in the log, not remembered"

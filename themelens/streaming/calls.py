@@ -133,25 +133,35 @@ def daily_theme_share(counts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def run_quote_feed(stream: DataFrame, tables: Tables, window: DateWindow, sink: str, checkpoint: str,
                    pattern: str = config.QUOTE_PATTERN) -> None:
-    """Appends matching prospect quotes of each new delivery, plus a delivery log, per micro-batch."""
-    # Kept for good: one small key per delivery, so a file that lands late keeps its quotes.
-    deduped = stream.dropDuplicates(["event_id", "loaded_at"])
+    """Appends matching prospect quotes of each new delivery, plus a delivery log, per micro-batch.
+
+    Copies from earlier batches are found in the log, so the stream itself remembers nothing. A batch
+    reads only the part of the log that was loaded at the same time as its own rows.
+    """
+    keys, log = ["event_id", "loaded_at"], os.path.join(sink, "deliveries")
     texts = speech.texts(speech.prospect_sentences_array("transcript_details", "attendee_details"))
     in_window = F.coalesce(in_utc_day_range("event_start", window.start, window.end), F.lit(False))
     hits = F.when(is_eligible() & in_window, F.filter(texts, lambda t: matches_lowered(t, pattern)))
 
+    # An empty append makes the log, and leaves one that is already there as it is.
+    stream.sparkSession.createDataFrame([], stream.select(*keys).schema).write.mode("append").parquet(os.path.join(log, "batch_id=-1"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         part = f"batch_id={batch_id}"
-        rows = stored(batch.select("event_id", "loaded_at", utc_date("event_start").alias("call_date"), "opportunity_id",
-                                   hits.alias("hits")), "deliveries")
-        rows.select("event_id", "loaded_at").write.mode("overwrite").parquet(os.path.join(sink, "deliveries", part))
+        arrived = stored(batch.dropDuplicates(keys).select(
+            *keys, utc_date("event_start").alias("call_date"), "opportunity_id", hits.alias("hits")), "arrived")
+        loaded = arrived.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).first()
+        earlier = batch.sparkSession.read.parquet(log).where(
+            (F.col("batch_id") < batch_id) & F.col("loaded_at").between(F.lit(loaded["first"]), F.lit(loaded["last"])))
+        rows = stored(arrived.join(earlier, keys, "left_anti"), "deliveries")
+        rows.select(*keys).write.mode("overwrite").parquet(os.path.join(log, part))
         found = rows.where(F.size("hits") > 0)
         ctx = core.context_for_keys(enrich.deal_days(found), tables, window)
         quotes = found.join(ctx, ["opportunity_id", "call_date"]).select(
             "event_id", "loaded_at", "call_date", "apac_subregion", "current_stage_name", F.explode("hits").alias("speaker_text"))
         quotes.write.mode("overwrite").parquet(os.path.join(sink, "quotes", part))
 
-    query = (deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
