@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+import zlib
 
 import duckdb
 
@@ -55,6 +56,30 @@ def test_repeated_rows_and_empty_tables(spark, tmp_path):
     assert warc.archived_pages(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_archives_are_bounded_by_bytes(spark, tmp_path):
+    """Long pages that hardly compress fill several archives, each a chain of members with one record."""
+    rng = random.Random(8)
+    html = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=20_000)) for _ in range(60)]
+    warc.write_archives(pages(spark, [(i, "u", h) for i, h in enumerate(html)]).coalesce(1), str(tmp_path / "a"),
+                        segment_bytes=5000, archive_bytes=100_000)
+    archives = [p.read_bytes() for p in (tmp_path / "a").glob("part-*")]
+    assert len(archives) > 6 and max(map(len, archives)) < 100_000 + warc.PARTS_PER_ARCHIVE * 5000
+    for content in archives:
+        while content:
+            member = zlib.decompressobj(31)
+            text = member.decompress(content)
+            assert text == b"\r\n\r\n" or text.count(b"WARC/1.1\r\n") == 1
+            content = member.unused_data
+    got = {int(r.page_id): r.payload.decode() for r in warc.read_archives(spark, str(tmp_path / "a")).collect()}
+    assert got == dict(enumerate(html))
+
+
+def test_archive_that_breaks_off():
+    whole = b"".join(gzip.compress(record("response", str(i), b"x" * 99)) for i in range(3))
+    assert [r["record_id"] for r in warc.parse_archive(whole[:-30])][:2] == ["<0>", "<1>"]
+    assert list(warc.parse_archive(b"")) == []
+
+
 def record(kind: str, name: str, block: bytes, **fields: object) -> bytes:
     lines = "".join(f"WARC-{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items())
     return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{lines}"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -16,8 +17,12 @@ from themelens.session import stored
 #: Records with longer blocks are cut into a first segment and continuation records.
 SEGMENT_BYTES = 1 << 20
 CHUNK_BYTES = 1 << 15
-RECORDS_PER_ARCHIVE = 10_000
+#: Archives hold at most about so many compressed bytes, and are written in so many parts.
+ARCHIVE_BYTES = 1 << 26
+PARTS_PER_ARCHIVE = 16
 _END = b"\r\n\r\n"
+#: The blank lines after each record, as a gzip member of their own.
+_BLANK_LINES = gzip.compress(_END, mtime=0)
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _RECORD = ("record_id string, record_type string, page_id string, url string, refers_to string, payload_digest string, "
            "origin_id string, segment int, total_length long, block binary")
@@ -66,8 +71,10 @@ def _record(fields: list[tuple[str, object]], block: bytes) -> bytes:
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", written_at: datetime | None = None,
-                   segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Write one WARC record per row of ``pages`` as gzip archives in ``folder``.
+                   segment_bytes: int = SEGMENT_BYTES, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write one WARC record per row of ``pages`` as archives in ``folder``, each record compressed by itself.
+
+    An archive is closed at about ``archive_bytes``, however long its records are.
 
     Of rows with equal payloads, that with the largest id becomes a ``response`` record and
     the others ``revisit`` records that refer to it. Blocks over ``segment_bytes`` are cut into
@@ -87,71 +94,75 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                                                                              others.cast("int"))).alias("payload"))
     rows = responses.withColumn("revisit", F.lit(False)).unionByName(revisits.withColumn("revisit", F.lit(True)))
 
-    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out, size = [], 0
-            for row in batch.itertuples():
-                name = f"<urn:sha1:{row.digest}>"
-                fields = [("WARC-Date", date), ("WARC-Target-URI", row.url), ("Page-ID", row.id),
-                          ("WARC-Payload-Digest", f"sha1:{row.digest}")]
-                if row.revisit:
-                    out.append(_record([
-                        ("WARC-Type", "revisit"), ("WARC-Record-ID", f"<urn:revisit:{row.digest}:{row.id}>"),
-                        ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-                        ("WARC-Refers-To", name), *fields], b""))
-                    continue
-                block = _HTTP + chunked(row.payload)
-                parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
-                cut = len(parts) > 1
-                out.append(_record([("WARC-Type", "response"), ("WARC-Record-ID", name), *fields,
-                                    ("Content-Type", "application/http;msgtype=response"),
-                                    ("WARC-Segment-Number", 1 if cut else None)], parts[0]))
-                for i, part in enumerate(parts[1:], 2):
-                    out.append(_record([
-                        ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:sha1:{row.digest}:{i}>"),
-                        ("WARC-Date", date), ("WARC-Segment-Origin-ID", name), ("WARC-Segment-Number", i),
-                        ("WARC-Segment-Total-Length", len(block) if i == len(parts) else None)], part))
-                size += len(block)
-                if size > 1 << 24:
-                    yield pd.DataFrame({"value": out})
-                    out, size = [], 0
-            yield pd.DataFrame({"value": out})
-
-    text = rows.select(F.col("id").cast("string").alias("id"), "url", "payload", "digest", "revisit").mapInPandas(
-        records, "value binary").select(F.col("value").cast("string"))
-    # The text writer ends each row with the bytes that end a WARC record.
-    text.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option(
-        "maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
+    def records(row) -> Iterator[bytes]:
+        name = f"<urn:sha1:{row.digest}>"
+        fields = [("WARC-Date", date), ("WARC-Target-URI", row.url), ("Page-ID", row.id),
+                  ("WARC-Payload-Digest", f"sha1:{row.digest}")]
+        if row.revisit:
+            yield _record([
+                ("WARC-Type", "revisit"), ("WARC-Record-ID", f"<urn:revisit:{row.digest}:{row.id}>"),
+                ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
+                ("WARC-Refers-To", name), *fields], b"")
+            return
+        block = _HTTP + chunked(row.payload)
+        last = -(-len(block) // segment_bytes)
+        yield _record([("WARC-Type", "response"), ("WARC-Record-ID", name), *fields,
+                       ("Content-Type", "application/http;msgtype=response"),
+                       ("WARC-Segment-Number", 1 if last > 1 else None)], block[:segment_bytes])
+        for i in range(2, last + 1):
+            yield _record([
+                ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:sha1:{row.digest}:{i}>"),
+                ("WARC-Date", date), ("WARC-Segment-Origin-ID", name), ("WARC-Segment-Number", i),
+                ("WARC-Segment-Total-Length", len(block) if i == last else None)],
+                block[(i - 1) * segment_bytes:i * segment_bytes])
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Compressed records, joined to parts of about equal size, so that a number of parts bounds an archive."""
+        members, size = [], 0
+        for record in (r for batch in batches for row in batch.itertuples() for r in records(row)):
+            members.append(gzip.compress(record, 6, mtime=0))
+            size += len(members[-1]) + len(_BLANK_LINES)
+            if size >= archive_bytes // PARTS_PER_ARCHIVE:
+                yield pd.DataFrame({"value": [_BLANK_LINES.join(members)]})
+                members, size = [], 0
+        if members:
+            yield pd.DataFrame({"value": [_BLANK_LINES.join(members)]})
+
+    packed = rows.select(F.col("id").cast("string").alias("id"), "url", "payload", "digest", "revisit").mapInPandas(
+        parts, "value binary").select(F.col("value").cast("string"))
+    # The text writer passes bytes on as they are and ends each row with the separator, here in single-byte letters.
+    packed.write.option("encoding", "ISO-8859-1").option("lineSep", _BLANK_LINES.decode("ISO-8859-1")).option(
+        "maxRecordsPerFile", PARTS_PER_ARCHIVE).text(folder)
 
 
 def parse_archive(content: bytes) -> Iterator[dict]:
-    """Records of one archive, plain or gzip with any number of members, by their stated lengths."""
-    if content[:2] == b"\x1f\x8b":
-        parts = []
-        while content:
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(content))
-            content = member.unused_data
-        content = b"".join(parts)
-    at = content.find(b"WARC/")
-    while at >= 0:
-        end = content.find(_END, at)
-        if end < 0:
-            return
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        start = end + 4
-        stop = start + int(fields.get("content-length", 0))
-        number = fields.get("warc-segment-number")
-        yield {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
-               "page_id": fields.get("page-id"), "url": fields.get("warc-target-uri"),
-               "refers_to": fields.get("warc-refers-to"),
-               "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-               "origin_id": (fields.get("warc-segment-origin-id") or fields.get("warc-record-id")) if number else None,
-               "segment": int(number) if number else None,
-               "total_length": int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None,
-               "block": content[start:stop]}
-        at = content.find(b"WARC/", stop)
+    """Records of one archive, plain or gzip with any number of members, by their stated lengths.
+
+    The archive is unpacked as it is read, so only one record is held at a time. One that breaks off
+    gives the records before the break.
+    """
+    file = io.BytesIO(content)
+    stream = gzip.GzipFile(fileobj=file) if content[:2] == b"\x1f\x8b" else file
+    try:
+        while line := stream.readline():
+            if line.startswith(b"WARC/"):
+                yield _parsed(stream)
+    except EOFError:
+        return
+
+
+def _parsed(stream: io.BufferedIOBase) -> dict:
+    """The record whose first line has just been read."""
+    lines = iter(lambda: stream.readline().rstrip(b"\r\n").decode("utf-8", "replace"), "")
+    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
+    return {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
+            "page_id": fields.get("page-id"), "url": fields.get("warc-target-uri"),
+            "refers_to": fields.get("warc-refers-to"),
+            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+            "origin_id": (fields.get("warc-segment-origin-id") or fields.get("warc-record-id")) if number else None,
+            "segment": int(number) if number else None, "total_length": int(total) if total else None,
+            "block": stream.read(int(fields.get("content-length", 0)))}
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
