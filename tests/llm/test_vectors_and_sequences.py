@@ -34,6 +34,16 @@ def test_top_k_matches_brute_force(spark, monkeypatch, rows):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_blocks_out_of_reach_never_meet(spark):
+    """Four groups of vectors in four directions: queries of one need only the block of their own."""
+    rng = random.Random(3)
+    rows = [(i, [100.0 * (j == i // 50) + rng.random() for j in range(4)], 5000.0) for i in range(200)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<double>, limit double").coalesce(1)
+    blocks = topk.vector_blocks(df, 50)
+    pairs = topk.block_pairs(topk.vector_blocks(df.where("vec_id < 50"), 50), blocks).collect()
+    assert len(pairs) == 4 and [p.needed for p in sorted(pairs, key=lambda p: -p.near)] == [True, False, False, False]
+
+
 def test_top_k_of_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (None, [3.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in topk.top_k_inner_products(df, df.where("vec_id = 0")).collect()] == [(0, 1, 1, 256 * 512)]
