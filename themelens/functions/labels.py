@@ -8,37 +8,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import config
+from .regex import sql_string
 
 
-def bucket(value: Column | str, mapping: Mapping[str, str], fallback: str) -> Column:
-    """Map raw values to labels; NULL and unlisted values get ``fallback``.
+def bucket(value: str, mapping: Mapping[str, str], fallback: str) -> Column:
+    """Map raw values of the column ``value`` to labels; NULL and unlisted values get ``fallback``.
 
-    One ``isin`` test per label keeps the expression small for any mapping size.
+    One ``IN`` test per label keeps the expression small for any mapping size.
     """
-    col = F.col(value) if isinstance(value, str) else value
     by_label: dict[str, list[str]] = {}
     for raw, label in mapping.items():
-        by_label.setdefault(label, []).append(raw)
-    expr = None
-    for label, raws in by_label.items():
-        test = col.isin(raws)
-        expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
-    if expr is None:
+        by_label.setdefault(label, []).append(sql_string(raw))
+    if not by_label:
         return F.lit(fallback)
-    return expr.otherwise(F.lit(fallback))
+    cases = " ".join(f"WHEN `{value}` IN ({', '.join(raws)}) THEN {sql_string(label)}" for label, raws in by_label.items())
+    return F.expr(f"CASE {cases} ELSE {sql_string(fallback)} END")
 
 
-def subregion_label(value: Column | str, mapping: Mapping[str, str] = config.SUBREGION_LABELS,
+def subregion_label(value: str, mapping: Mapping[str, str] = config.SUBREGION_LABELS,
                     fallback: str = config.SUBREGION_FALLBACK) -> Column:
     return bucket(value, mapping, fallback)
 
 
-def segment_bucket(value: Column | str, mapping: Mapping[str, str] = config.SEGMENT_BUCKETS,
+def segment_bucket(value: str, mapping: Mapping[str, str] = config.SEGMENT_BUCKETS,
                    fallback: str = config.SEGMENT_FALLBACK) -> Column:
     return bucket(value, mapping, fallback)
 
 
-def stage_group(value: Column | str, mapping: Mapping[str, str] = config.STAGE_GROUPS,
+def stage_group(value: str, mapping: Mapping[str, str] = config.STAGE_GROUPS,
                 fallback: str = config.STAGE_FALLBACK) -> Column:
     return bucket(value, mapping, fallback)
 

@@ -39,7 +39,6 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def rows_at_least(count_col: Column | str, min_hits: int) -> Column:
+def rows_at_least(count_col: str, min_hits: int) -> Column:
     """Aggregate: number of rows whose count reaches ``min_hits``."""
-    col = F.col(count_col) if isinstance(count_col, str) else count_col
-    return F.count_if(col >= F.lit(min_hits))
+    return F.expr(f"count_if(`{count_col}` >= {int(min_hits)})")

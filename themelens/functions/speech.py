@@ -66,9 +66,10 @@ def lower_texts(sentences: Column) -> Column:
     return F.transform(sentences, lambda s: F.lower(s["speaker_text"]))
 
 
-def count_matching(lowered_texts: str, pattern: str) -> Column:
-    """Number of texts in the array column ``lowered_texts`` containing a match of the RE2 ``pattern``.
+def count_matching(lowered_texts: str, pattern: str, name: str) -> Column:
+    """``name``: number of texts in the array column ``lowered_texts`` containing a match of the RE2 ``pattern``.
 
     Built as one SQL expression so a large lexicon costs one call to the JVM per theme.
     """
-    return F.expr(f"CAST(size(filter({lowered_texts}, x -> {fast_matches_sql('x', pattern)})) AS BIGINT)")
+    matching = f"filter({lowered_texts}, x -> {fast_matches_sql('x', pattern)})"
+    return F.expr(f"CAST(size({matching}) AS BIGINT) AS `{name}`")

@@ -93,7 +93,7 @@ class Lexicon:
 
 def theme_count_columns(lowered_texts: str, lexicon: Lexicon) -> list[Column]:
     """One BIGINT count per theme over the array column ``lowered_texts`` of lower-cased texts."""
-    return [speech.count_matching(lowered_texts, t.pattern).alias(t.theme) for t in lexicon.themes]
+    return [speech.count_matching(lowered_texts, t.pattern, t.theme) for t in lexicon.themes]
 
 
 def per_call_row_counts(eligible: DataFrame, lexicon: Lexicon, keep: Sequence[str],
@@ -116,7 +116,7 @@ def per_call_row_counts(eligible: DataFrame, lexicon: Lexicon, keep: Sequence[st
 def call_themes(rows: DataFrame, lexicon: Lexicon, keys: Sequence[str] = CALL_KEYS) -> DataFrame:
     """Sums per-row theme counts by the call keys: one row per key combination with a prospect sentence."""
     sums = rows.groupBy(*keys).agg(F.sum("n_sentences").alias("_n"),
-                                   *[F.sum(t.theme).cast("long").alias(t.theme) for t in lexicon.themes])
+                                   *[F.expr(f"sum(`{name}`) AS `{name}`") for name in lexicon.names])
     return sums.where(F.col("_n") > 0).drop("_n")
 
 
