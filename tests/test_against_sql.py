@@ -14,6 +14,7 @@ from .conftest import duck_for, normalise
 CASES = {
     "prospect_sentences": sql.PROSPECT_SENTENCES,
     "call_theme_counts": sql.CALL_THEME_COUNTS,
+    "colocated_theme_counts": sql.CALL_THEME_COUNTS,
     "call_themes_staged": sql.CALL_THEMES_STAGED,
     "theme_prevalence_report": sql.THEME_PREVALENCE_REPORT,
     "open_and_closed_stage_report": sql.OPEN_AND_CLOSED_STAGE_REPORT,

@@ -9,6 +9,7 @@ given; the rolling report ends at the day after the last call. The functions in
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from . import config, session
 from .config import DateWindow
 from .functions import timestamp_literal, utc_date
 from .plans import (
-    breaks, changelog, confidence, core, diagnostics, follow_up, journeys, lexicon_trial, models, profiles, publication,
-    quote_index as quotes, reach, reports, roles, storage, text, trends)
+    breaks, call_store, changelog, confidence, core, diagnostics, follow_up, journeys, lexicon_trial, models, profiles,
+    publication, quote_index as quotes, reach, reports, roles, storage, text, trends)
 from .sources import SPEECH_FIELDS, Tables, calls_schema, load_tables, table_path
 from .streaming import calls as streaming
 
@@ -477,3 +478,11 @@ def theme_account_reach(spark: SparkSession, root: str) -> DataFrame:
     wider = DateWindow(window.start - dt.timedelta(days=config.ROLLING_DAYS), window.end)
     reach.write_account_summaries(tables, wider, store)
     return reach.theme_account_reach(spark, store, window)
+
+
+def colocated_theme_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the calls in buckets once and counts their themes there."""
+    tables, window = _setup(spark, root)
+    table = f"speech_calls_{uuid.uuid4().hex}"
+    call_store.store_calls(tables.speech_calls, table, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return call_store.call_theme_counts(tables, table, window)
