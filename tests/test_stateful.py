@@ -63,6 +63,24 @@ def test_late_refresh_equals_full_recompute(spark, tables, lexicon, tmp_path):
     assert normalise(storage.refresh_call_themes(tables, target, cutoff, last, lexicon).collect()) == refreshed
 
 
+def test_a_stopped_write_changes_nothing(spark, sf001, tmp_path, monkeypatch):
+    """Stopped after its rows are written, but before they are noted."""
+    b = [sentence(say("budget"))]
+    tables = load_tables(spark, _tiny(spark, str(tmp_path / "a"), sf001, [call(1, 10, 1, b), call(2, 11, 1, b)]))
+    one = tables.with_calls(tables.calls.where("event_id = 1"), tables.speech_calls.where("event_id = 1"))
+    target, lexicon = str(tmp_path / "stored"), core.lexicon_of(tables)
+    storage.write_call_themes(tables, JANUARY, target)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(storage, "epoch_micros", lambda moment: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            cutoff = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+            days = tables.calls.selectExpr("DATE'2024-01-10' AS call_date").distinct()
+            storage._replace_dates(core.call_themes_staged(one, JANUARY, lexicon), days, target, cutoff, cutoff)
+    assert spark.read.parquet(target).count() == 3
+    assert sorted(r.event_id for r in storage.read_stored(spark, target, lexicon).collect()) == [1, 2]
+    assert [r.event_id for r in storage.write_call_themes(one, JANUARY, target).collect()] == [1]
+
+
 def _split_by_load(spark, src: str, folder: str, parts: int = 4) -> list[str]:
     """Writes the calls into ``parts`` files by load time, for replaying them as a stream."""
     calls = spark.read.parquet(src)
