@@ -28,6 +28,15 @@ def test_reply_is_the_next_run_of_employee_speech(spark, sf001, tmp_path):
     assert sorted((r.event_id, r.sentence_no) for r in rows if r.reply_text is None) == [(1, 11), (3, 1)]
 
 
+def test_long_transcripts_are_paired_in_one_pass(spark, sf001, tmp_path):
+    said = [sentence(f"What would number {i} cost us in the end?") if i % 3 else sentence(f"Answer {i}", REP) for i in range(1, 1501)]
+    folder = write_tables(spark, str(tmp_path), sf001, calls=[call(1, 11, 1, said)], opportunities=[], accounts=[],
+                          user_snapshots=[], user_roles=[])
+    tables = load_tables(spark, folder)
+    rows = follow_up.theme_replies(tables, jobs.full_span(tables)).where("theme = 'theme_cost_tco'").collect()
+    assert {r.sentence_no: r.reply_text for r in rows} == {i: f"Answer {i // 3 * 3 + 3}" for i in range(1, 1501) if i % 3}
+
+
 @pytest.fixture(scope="module")
 def published(spark, sf001, tmp_path_factory):
     tables = load_tables(spark, sf001)

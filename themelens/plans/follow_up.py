@@ -63,25 +63,34 @@ def theme_carryover(tables: Tables, window: DateWindow, lexicon: Lexicon | None
         "n_quiet", "n_new", F.try_divide("n_new", "n_quiet").alias("new_share"))
 
 
-def _replies(sentences: Column, emails: Column) -> Column:
-    """Per prospect sentence: its number and text, the employee reply after it, and how many sentences came first."""
-    spoken = F.filter(F.transform(sentences, lambda s, i: F.struct(
+def _with_replies(transcripts: DataFrame) -> DataFrame:
+    """Per prospect sentence of ``transcripts``: its number and text, the employee reply after it, how many sentences came first.
+
+    ``sentences`` and ``emails`` hold a transcript's sentences and the call's employees; other columns are
+    kept. Each run of employee sentences is joined once per transcript, and every sentence takes the first one after it.
+    """
+    keep = [c for c in transcripts.columns if c not in ("sentences", "emails")]
+    said = F.transform("sentences", lambda s, i: F.struct(
         (i + 1).alias("no"), s["speaker_text"].alias("speaker_text"), s["speaker_email"].alias("speaker_email"),
-        F.coalesce(F.exists(emails, lambda e: e == s["speaker_email"]), F.lit(False)).alias("staff"))),
-        lambda s: s["speaker_text"].isNotNull())
+        F.coalesce(F.exists("emails", lambda e: e == s["speaker_email"]), F.lit(False)).alias("staff")))
+    spoken = transcripts.select(*keep, "emails", F.filter(said, lambda s: s["speaker_text"].isNotNull()).alias("spoken"))
+
+    def edges(step: int) -> Column:
+        """Places of the employee sentences that have no other one ``step`` places on."""
+        return F.filter(F.transform("spoken", lambda s, i: F.when(
+            s["staff"] & ~F.coalesce(F.get("spoken", i + step)["staff"], F.lit(False)), i)), lambda i: i.isNotNull())
 
-    def reply(s: Column, i: Column) -> Column:
-        later = F.slice(spoken, i + 2, F.size(spoken))
-        start = F.array_position(F.transform(later, lambda x: x["staff"]), True).cast("int")
-        rest = F.slice(later, F.greatest(start, F.lit(1)), F.size(later))
-        stop = F.array_position(F.transform(rest, lambda x: x["staff"]), False).cast("int")
-        run = F.slice(rest, 1, F.when(stop > 0, stop - 1).otherwise(F.size(rest)))
-        return F.struct(s["no"].alias("sentence_no"), s["speaker_text"].alias("speaker_text"),
-                        speech.is_prospect_sentence(s, emails).alias("prospect"),
-                        F.when(start > 0, F.array_join(F.transform(run, lambda x: x["speaker_text"]), " ")).alias("reply_text"),
-                        F.when(start > 0, start - 1).alias("sentences_before_reply"))
+    def run(first: Column, last: Column) -> Column:
+        texts = F.transform(F.slice("spoken", first + 1, last - first + 1), lambda s: s["speaker_text"])
+        return F.struct(first.alias("place"), F.array_join(texts, " ").alias("text"))
 
-    return F.filter(F.transform(spoken, reply), lambda r: r["prospect"])
+    runs = spoken.select(*keep, "emails", "spoken", F.zip_with(edges(-1), edges(1), run).alias("runs"))
+    prospects = F.filter(F.transform("spoken", lambda s, i: F.struct(i.alias("place"), s.alias("said"))),
+                         lambda s: speech.is_prospect_sentence(s["said"], F.col("emails")))
+    rows = runs.select(*keep, "runs", F.explode(prospects).alias("of"))
+    rows = rows.select(*keep, "of", F.get(F.filter("runs", lambda r: r["place"] > F.col("of.place")), F.lit(0)).alias("reply"))
+    return rows.select(*keep, F.col("of.said.no").alias("sentence_no"), "of.said.speaker_text", F.col("reply.text").alias("reply_text"),
+                       (F.col("reply.place") - F.col("of.place") - 1).alias("sentences_before_reply"))
 
 
 def theme_replies(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None) -> DataFrame:
@@ -94,11 +103,11 @@ def theme_replies(tables: Tables, window: DateWindow, lexicon: Lexicon | None =
     rows = enrich.project_call_context(calls).select(
         "event_id", "call_date", speech.employee_emails("attendee_details").alias("emails"),
         F.posexplode("transcript_details").alias("at", "transcript")).where("transcript.full_transcript IS NOT NULL")
-    said = rows.select("event_id", "call_date", (F.col("at") + 1).alias("transcript_no"),
-                       F.inline(_replies(F.col("transcript.full_transcript"), F.col("emails"))))
-    return said.select("event_id", "call_date", "transcript_no", "sentence_no",
-                       F.explode(matched_theme_names("speaker_text", lexicon)).alias("theme"),
-                       "speaker_text", "reply_text", "sentences_before_reply")
+    said = _with_replies(rows.select("event_id", "call_date", (F.col("at") + 1).alias("transcript_no"), "emails",
+                                     F.col("transcript.full_transcript").alias("sentences")))
+    return said.withColumn("themes", matched_theme_names("speaker_text", lexicon)).select(
+        "event_id", "call_date", "transcript_no", "sentence_no", F.explode("themes").alias("theme"),
+        "speaker_text", "reply_text", "sentences_before_reply")
 
 
 def open_deal_briefing(tables: Tables, window: DateWindow, lexicon: Lexicon | None = None) -> DataFrame:
