@@ -98,3 +98,11 @@ def test_cutoffs_do_not_follow_the_drivers_zone(spark, sf001, monkeypatch, zone)
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_filtering_on_matched_themes_tests_each_text_once(spark, sf001):
+    lexicon = core.lexicon_of(load_tables(spark, sf001))
+    texts = spark.createDataFrame([("What does the PRICING look like?",), ("Nothing here",), (None,)], "speaker_text string")
+    tagged = texts.withColumn("themes", themes.matched_theme_names("speaker_text", lexicon)).where("size(themes) > 0")
+    assert tagged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.themes for r in tagged.collect()] == [["theme_cost_tco"]]

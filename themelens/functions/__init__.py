@@ -6,7 +6,6 @@ from .metrics import round_half_up_ratio, rows_at_least, safe_ratio
 from .regex import lowered, matches, matches_lowered, re2_to_java
 from .speech import (
     all_sentences,
-    count_matching,
     employee_emails,
     is_prospect_sentence,
     lower_texts,
@@ -18,7 +17,6 @@ from .speech import (
 __all__ = [
     "all_sentences",
     "bucket",
-    "count_matching",
     "employee_emails",
     "in_utc_day_range",
     "is_prospect_sentence",

@@ -25,7 +25,7 @@ from .. import config
 from ..config import DateWindow
 from ..functions import in_utc_day_range, matches_lowered, speech, utc_date
 from ..operators import aggregates, dedup, enrich, filters
-from ..operators.themes import CALL_KEYS, Lexicon, theme_count_columns
+from ..operators.themes import CALL_KEYS, Lexicon, theme_count_columns, theme_counts
 from ..plans import core
 from ..session import stored
 from ..sources import SPEECH_FIELDS, Tables, calls_schema
@@ -73,9 +73,9 @@ def call_records(calls: DataFrame, lexicon: Lexicon | None,
         eligible.alias("eligible"),
         F.when(eligible, kept).alias("_texts"),
     )
-    counts = theme_count_columns("_texts", lexicon) if lexicon else []
-    return staged.select(*RECORD_COLUMNS[:-1], F.coalesce(F.size("_texts"), F.lit(0)).cast("long")
-                         .alias("n_sentences"), *counts)
+    records = staged.select(*RECORD_COLUMNS[:-1], F.coalesce(F.size("_texts"), F.lit(0)).cast("long").alias("n_sentences"),
+                            *([theme_counts("_texts", lexicon).alias("_counts")] if lexicon else []))
+    return records.select(*RECORD_COLUMNS, *(theme_count_columns("_counts", lexicon) if lexicon else []))
 
 
 def run_latest_calls(stream: DataFrame, sink: str, checkpoint: str, lexicon: Lexicon | None = None,
