@@ -38,6 +38,17 @@ def test_quote_index_answers_as_a_full_scan(spark, sf01, tables, tmp_path):
     assert got
 
 
+def test_loads_that_are_mostly_new_leave_out_known_calls(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "BROADCAST_MAX_KEYS", 10)
+    store, first = str(tmp_path / "index"), loaded(tables, "2025-01-01", "2025-03-01").speech_calls
+    seen = loads.new_deliveries(first, store)
+    loads.publish(store, {"deliveries": seen})
+    new = loads.calls_of(tables.speech_calls, loads.new_deliveries(tables.speech_calls, store), store)
+    keys = ["event_id", "loaded_at"]
+    want = tables.calls.select(*keys).distinct().join(seen, keys, "left_anti")
+    assert seen.count() > 10 and normalise(new.select(*keys).collect()) == normalise(want.collect())
+
+
 def test_searches_with_enough_letters_read_few_calls(spark, tables, tmp_path):
     store = str(tmp_path / "index")
     quote_index.index_calls(tables.speech_calls, store)

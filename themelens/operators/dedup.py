@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .partitioning import broadcast_if_small
+from .partitioning import BROADCAST_MAX_KEYS, broadcast_if_small
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -46,7 +46,7 @@ def _once_per(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     table, are shuffled with the transcripts in them.
     """
     repeated = stored(calls.groupBy(*keys).count().where("count > 1").select(*keys), "repeated-calls")
-    few = broadcast_if_small(repeated)
+    few = broadcast_if_small(repeated, BROADCAST_MAX_KEYS)
     single = calls.join(few, list(keys), "left_anti").select(*calls.columns)
     return single.unionByName(latest_per_key(calls.join(few, list(keys), "left_semi"), keys, F.col("loaded_at")))
 

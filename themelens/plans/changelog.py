@@ -27,9 +27,9 @@ ADDED = f"{loads.DELIVERY}, added array<struct<{_KEYS.replace(' string', ': stri
 CHANGES = f"load_date date, {_KEYS}, sums array<bigint>"
 
 
-def _contributions(tables: Tables, window: DateWindow, lexicon: Lexicon, keys: DataFrame) -> DataFrame:
+def _contributions(tables: Tables, window: DateWindow, lexicon: Lexicon, keys: DataFrame, store: str) -> DataFrame:
     """What each delivery of ``keys`` adds to the groups of the report: a call, and rows per share column."""
-    calls = loads.calls_of(tables.speech_calls, keys)
+    calls = loads.calls_of(tables.speech_calls, keys, store)
     rows = core.call_theme_rows(tables.with_calls(calls), window, lexicon, extra_call_columns=["loaded_at"],
                                 only=core.restrict_to_reported)
     staged = enrich.bucket_stage(themes.call_themes(rows, lexicon, [*CALL_KEYS, "loaded_at"]))
@@ -73,7 +73,7 @@ def load_report_changes(tables: Tables, window: DateWindow, store: str, lexicon:
     keys = loads.new_deliveries(tables.calls, store)
     if keys.isEmpty():
         return
-    new = stored(_contributions(tables, window, lexicon, keys), "contributions")
+    new = stored(_contributions(tables, window, lexicon, keys, store), "contributions")
     before = keep_matches(loads.read(spark, store, "deliveries", ADDED), keys, ["event_id"])
     changes = stored(_timeline(before.unionByName(new), width, 1).unionByName(_timeline(before, width, -1)), "changes")
     total = loads.read(spark, store, "changes", CHANGES).unionByName(changes)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.dedup import distinct_deliveries
-from ..operators.partitioning import keep_matches
+from ..operators.partitioning import BROADCAST_MAX_KEYS, broadcast_if_small, keep_matches
 from ..session import stored
 
 _LIST = "_loads"
@@ -56,6 +56,14 @@ def new_deliveries(calls: DataFrame, store: str) -> DataFrame:
     return stored(keys, "new-deliveries")
 
 
-def calls_of(calls: DataFrame, keys: DataFrame) -> DataFrame:
-    """The calls of these deliveries, copies once. No other transcripts are read beyond the scan."""
-    return distinct_deliveries(keep_matches(calls, keys, ["event_id", "loaded_at"]))
+def calls_of(calls: DataFrame, keys: DataFrame, store: str) -> DataFrame:
+    """The calls of ``keys``, their deliveries that ``store`` doesn't list yet, copies once.
+
+    Where too many are new to broadcast them, as in a first load, those that the store lists are left
+    out instead, so that no transcripts are shuffled to find the new ones.
+    """
+    on = ["event_id", "loaded_at"]
+    if keys.count() <= BROADCAST_MAX_KEYS:
+        return distinct_deliveries(keep_matches(calls, keys, on))
+    seen = broadcast_if_small(read(calls.sparkSession, store, "deliveries", DELIVERY), BROADCAST_MAX_KEYS)
+    return distinct_deliveries(calls.join(seen, on, "left_anti"))

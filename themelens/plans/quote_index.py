@@ -34,7 +34,7 @@ def index_calls(calls: DataFrame, store: str, min_duration: float = config.MIN_D
     keys = loads.new_deliveries(calls, store)
     if keys.isEmpty():
         return
-    new = loads.calls_of(filters.filter_min_duration(filters.filter_transcribed(calls), min_duration), keys)
+    new = loads.calls_of(filters.filter_min_duration(filters.filter_transcribed(calls), min_duration), keys, store)
     texts = speech.texts(speech.prospect_sentences_array("transcript_details", "attendee_details", min_chars))
     said = stored(new.select("event_id", "loaded_at", utc_date("event_start").alias("call_date"), "opportunity_id",
                              texts.alias("texts")), "speech").where(F.size("texts") > 0)
