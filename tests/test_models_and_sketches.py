@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from themelens import jobs
-from themelens.operators.themes import matched_theme_names
+from themelens.operators.themes import Lexicon, matched_theme_names
 from themelens.plans import core, models
 from themelens.sources import load_tables
 
@@ -152,6 +153,23 @@ def test_sentence_themes_find_what_patterns_miss(spark, data_root):
     assert missed > 200 and found > 0.85 * missed and wrong < 0.05 * missed
 
 
+def test_all_themes_are_scored_in_one_step_as_by_their_models(spark, sf01):
+    """The chances equal those of the fitted models, texts in any script or without letters included."""
+    reviews = spark.read.parquet(f"{sf01}/sentence_reviews.parquet")
+    names = Lexicon.from_table(spark.read.parquet(f"{sf01}/theme_lexicon.parquet")).names
+    model = models.learn_sentence_themes(reviews, names, max_iter=3)
+    # Made up for the test.
+    odd = ["", None, "...", "a", "ab", "日本語の予算 😀 𝒳𝒴𝒵", "Précio del envío", "x" * 70]
+    texts = reviews.select("speaker_text").limit(50).union(spark.createDataFrame([(t,) for t in odd], "speaker_text string"))
+    scored = models.likely_themes(texts, model, names, min_probability=0.0)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+    got = {r.speaker_text: {x.theme: x.probability for x in r._likely} for r in scored.collect()}
+    for row in model.transform(models._letters(texts)).collect():
+        chances = {name: row[f"_p_{name}"][1] if f"_p_{name}" in row else 0.0 for name in names}
+        assert any(chances.values()) and got[row.speaker_text] == pytest.approx(chances, abs=1e-12)
+
+
 def test_classifier_returns_missed_variants_by_default(spark, tmp_path, sf001, data_root):
     """Misspelt 'multilingual support' is returned; unrelated speech and what the pattern matches are not."""
     variants = [f"Our team worries about multilinugal suport in the {p}." for p in ("north", "south")]
