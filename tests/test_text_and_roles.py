@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from themelens import DateWindow, load_tables
+from themelens import DateWindow, jobs, load_tables
 from themelens.plans import roles, text
 from themelens.plans.profiles import top_k_per_group
 
@@ -93,6 +93,26 @@ def test_account_clusters_match_union_find(made_up):
     assert got == want
 
 
+def test_suggested_words_meet_the_patterns_after_counting(spark, sf001, monkeypatch):
+    """Theme patterns are tested on counted words, not on every word of every sentence."""
+    plans, stored = {}, text.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        return stored(df, name)
+
+    monkeypatch.setattr(text, "stored", noted)
+    tables = load_tables(spark, sf001)
+    text.lexicon_term_suggestions(tables, jobs.full_span(tables), min_count=2)
+    plan = plans["scored-words"]
+    tests = [i for i, line in enumerate(plan) if "Filter" in line and "RLIKE" in line]
+    assert tests
+    for i in tests:
+        depth = plan[i].index("Filter")
+        below = itertools.takewhile(lambda line: len(line) - len(line.lstrip(" :+-")) > depth, plan[i + 1:])
+        assert not any("Generate" in line for line in below)
+
+
 def test_top_k_per_group_matches_sort(spark):
     rng = random.Random(5)
     rows = [(rng.choice("abc"), rng.randint(0, 30), i) for i in range(500)]
