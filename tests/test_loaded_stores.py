@@ -57,6 +57,19 @@ def test_searches_with_enough_letters_read_few_calls(spark, tables, tmp_path):
     assert 0 < may_match < loads.read(spark, store, "speech", quote_index.SPEECH).count() / 2
 
 
+def test_triples_are_listed_once_per_block(spark, sf01, tables, tmp_path):
+    """Far fewer rows than calls and triples, and every call is listed with exactly the triples of its speech."""
+    store = str(tmp_path / "quotes")
+    quote_index.index_calls(tables.speech_calls, store)
+    lists = loads.read(spark, store, "triples", quote_index.TRIPLES)
+    said = {r.number: "\n".join(r.texts).lower() for r in loads.read(spark, store, "speech", quote_index.SPEECH).collect()}
+    expected = {(number, text[i:i + 3]) for number, text in said.items() for i in range(len(text) - 2)}
+    listed = [(r.block * quote_index.BLOCK + place, "".join(chr(r.triple >> bits & 0x1FFFFF) for bits in (42, 21, 0)))
+              for r in lists.collect() for place in r.places]
+    assert len(listed) == len(expected) and set(listed) == expected
+    assert lists.count() < len(expected) / 10
+
+
 @pytest.mark.parametrize("pattern, triples", [
     ("japan", [{"jap", "apa", "pan"}]), ("(?:net.?30|abcd?)", [{"net"}, {"abc"}]), (r"\bai\b", None), ("abc|x", None),
     ("(?i)abc", None), ("", None), ("[abc]def", None)])

@@ -40,12 +40,13 @@ def publish(store: str, tables: dict[str, DataFrame]) -> None:
 
 
 def read(spark: SparkSession, store: str, name: str, schema: str, last_only: bool = False) -> DataFrame:
-    """A table of the store, as written by all loads or by the last one."""
+    """A table of the store, as written by all loads or by the last one; a column ``load`` tells which one wrote a row."""
     loads = _loads(spark, store)[-1 if last_only else 0:]
     if not loads:
         return spark.createDataFrame([], schema)
     fields = T.StructType.fromDDL(schema)
-    table = spark.read.schema(T.StructType([*fields, T.StructField("load", T.StringType())])).parquet(os.path.join(store, name))
+    written = [f for f in fields if f.name != "load"]
+    table = spark.read.schema(T.StructType([*written, T.StructField("load", T.StringType())])).parquet(os.path.join(store, name))
     return table.where(F.col("load").isin(loads)).select(*fields.names)
 
 

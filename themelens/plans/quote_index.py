@@ -2,15 +2,18 @@
 
 A search for ``black friday`` can only match calls in which all triples of those letters occur, so
 it reads the speech of few calls. The store keeps three tables: ``deliveries``, every call row seen;
-``speech``, the sentences of each analysed delivery; ``triples``, which triples they hold. Deal and
+``speech``, the sentences of each analysed delivery, which it numbers; ``triples``, the numbers of the
+deliveries that hold a triple, listed in one row per triple and block of neighbouring numbers. Deal and
 role context is joined at the time of a search.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +26,46 @@ from ..session import stored
 from ..sources import Tables
 from . import core, loads
 
-SPEECH = "event_id long, loaded_at timestamp, call_date date, opportunity_id long, texts array<string>"
-TRIPLES = "triple string, event_id long, loaded_at timestamp"
+SPEECH = "load string, number long, event_id long, loaded_at timestamp, call_date date, opportunity_id long, texts array<string>"
+LISTS = "triple long, block long, places array<int>"
+TRIPLES = f"load string, {LISTS}"
+# Numbers in a block, and about how many letters are sorted at a time.
+BLOCK = 1 << 10
+SORTED_LETTERS = 2_000_000
 QUOTE_COLUMNS = ("pattern", "event_id", "call_date", "apac_subregion", "current_stage_name", "rep_segment", "speaker_text")
 
 
+def _triple_number(letters):
+    """Three code points as one number."""
+    first, second, third = letters
+    return first << 42 | second << 21 | third
+
+
+def _triple_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which of the numbered texts hold each triple of letters, for texts of one block at a time."""
+    for batch in batches:
+        numbers, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+        sizes = np.array([len(text) for text in texts])
+        parts = np.stack([numbers // BLOCK, np.cumsum(sizes) // SORTED_LETTERS])
+        cuts = np.flatnonzero(np.diff(parts).any(axis=0)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+            points = np.frombuffer("".join(texts[start:end]).encode("utf-32-le"), np.uint32)
+            place = np.repeat(numbers[start:end] % BLOCK, sizes[start:end])
+            # Counted among the letters that occur, a triple and a place fit into one number, which sorts fast.
+            used = np.zeros(0x110000, bool)
+            used[points] = True
+            letters, code = np.flatnonzero(used), (np.cumsum(used) - 1)[points]
+            triple = (code[:-2] * len(letters) + code[1:-1]) * len(letters) + code[2:]
+            keys = np.sort((triple * BLOCK + place[2:])[place[2:] == place[:-2]])
+            keys = keys[np.diff(keys, prepend=-1) > 0]
+            firsts = np.flatnonzero(np.diff(keys // BLOCK, prepend=-1))
+            rest, third = np.divmod(keys[firsts] // BLOCK, len(letters) or 1)
+            triples = _triple_number(letters[np.stack([*np.divmod(rest, len(letters) or 1), third])])
+            places = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(keys)), pa.int32()), pa.array(keys % BLOCK, pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(triples), pa.array(np.full(len(firsts), numbers[start] // BLOCK)), places],
+                                             ["triple", "block", "places"])
+
+
 def index_calls(calls: DataFrame, store: str, min_duration: float = config.MIN_DURATION_MINUTES,
                 min_chars: int = config.MIN_SENTENCE_CHARS) -> None:
     """Adds the rows of ``calls`` that ``store`` hasn't indexed yet, in any order of loads."""
@@ -36,14 +74,13 @@ def index_calls(calls: DataFrame, store: str, min_duration: float = config.MIN_D
         return
     new = loads.calls_of(filters.filter_min_duration(filters.filter_transcribed(calls), min_duration), keys, store)
     texts = speech.texts(speech.prospect_sentences_array("transcript_details", "attendee_details", min_chars))
-    said = stored(new.select("event_id", "loaded_at", utc_date("event_start").alias("call_date"), "opportunity_id",
-                             texts.alias("texts")), "speech").where(F.size("texts") > 0)
-    # An empty match at every position, whose group looks ahead over three characters.
-    triples = F.regexp_extract_all(F.lower(F.array_join("texts", "\n")), F.lit("(?s)(?=(.{3}))"), F.lit(1))
-    found = said.select(F.explode(F.array_distinct(triples)).alias("triple"), "event_id", "loaded_at")
+    said = stored(new.select(F.monotonically_increasing_id().alias("number"), "event_id", "loaded_at",
+                             utc_date("event_start").alias("call_date"), "opportunity_id", texts.alias("texts")),
+                  "speech").where(F.size("texts") > 0)
+    found = said.select("number", F.lower(F.array_join("texts", "\n")).alias("text")).mapInArrow(_triple_lists, LISTS)
     loads.publish(store, {"deliveries": keys, "speech": said,
                           # In order, so that a search skips all row groups but those of its triples.
-                          "triples": found.repartitionByRange("triple").sortWithinPartitions("triple")})
+                          "triples": found.repartition("triple").sortWithinPartitions("triple")})
 
 
 def needed_triples(pattern: str) -> list[set[str]] | None:
@@ -55,15 +92,17 @@ def needed_triples(pattern: str) -> list[set[str]] | None:
 
 
 def _candidates(triples: DataFrame, needed: dict[str, list[set[str]]]) -> DataFrame:
-    """``event_id, loaded_at, patterns``: the deliveries that may match, with the patterns that they may match."""
+    """``load, number, patterns``: the deliveries that may match, with the patterns that they may match."""
+    needed = {p: [{_triple_number(map(ord, triple)) for triple in s} for s in sets] for p, sets in needed.items()}
     wanted = sorted(set().union(*[s for sets in needed.values() for s in sets]))
-    held = triples.where(F.col("triple").isin(wanted)).groupBy("event_id", "loaded_at").agg(F.collect_set("triple").alias("held"))
+    listed = triples.where(F.col("triple").isin(wanted)).select("load", "triple", "block", F.explode("places").alias("place"))
+    held = listed.groupBy("load", (F.col("block") * BLOCK + F.col("place")).alias("number")).agg(F.collect_set("triple").alias("held"))
 
-    def holds(sets: list[set[str]]) -> Column:
+    def holds(sets: list[set[int]]) -> Column:
         return reduce(Column.__or__, [F.size(F.array_intersect("held", F.array(*map(F.lit, sorted(s))))) == len(s) for s in sets])
 
     patterns = F.array(*[F.when(holds(sets), F.lit(p)) for p, sets in needed.items()])
-    return held.select("event_id", "loaded_at", F.array_compact(patterns).alias("patterns")).where(F.size("patterns") > 0)
+    return held.select("load", "number", F.array_compact(patterns).alias("patterns")).where(F.size("patterns") > 0)
 
 
 def search_quotes(store: str, tables: Tables, window: DateWindow, patterns: Sequence[str]) -> DataFrame:
@@ -82,7 +121,7 @@ def search_quotes(store: str, tables: Tables, window: DateWindow, patterns: Sequ
     everywhere = F.array(*map(F.lit, always)).cast("array<string>")
     if listed:
         found = _candidates(loads.read(spark, store, "triples", TRIPLES), listed)
-        said = said.join(found, ["event_id", "loaded_at"], "left" if always else "inner").withColumn(
+        said = said.join(found, ["load", "number"], "left" if always else "inner").withColumn(
             "patterns", F.concat(F.coalesce("patterns", F.array().cast("array<string>")), everywhere))
     else:
         said = said.withColumn("patterns", everywhere)
