@@ -13,6 +13,7 @@ from .. import config
 from ..config import DateWindow
 from ..operators import filters
 from ..operators.themes import Lexicon
+from ..session import stored
 from ..sources import Tables
 from . import core, loads
 
@@ -28,6 +29,8 @@ def write_account_summaries(tables: Tables, window: DateWindow, store: str, lexi
     """
     lexicon = lexicon or core.lexicon_of(tables)
     rows = core.call_theme_rows(tables, window, lexicon, only=filters.filter_classified)
+    # Written with the number of sentences: without it, Spark plans the theme matching in a way that it can't run.
+    rows = stored(rows.select("call_date", "apac_subregion", "account_id", "n_sentences", *lexicon.names), "account-themes")
     raised = F.array_compact(F.array(*[F.when(F.col(n) >= 1, F.lit(n)) for n in lexicon.names]))
     mentions = rows.select("call_date", "apac_subregion", "account_id", F.explode(raised).alias("theme")).distinct()
     loads.publish(store, {"accounts": mentions.groupBy("call_date", "apac_subregion", "theme").agg(
