@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from themelens import jobs, load_tables
+from themelens.functions import speech
 from themelens.operators import dedup
 from themelens.plans import diagnostics, follow_up, publication, reports
 
@@ -65,3 +68,29 @@ def test_published_reports_are_those_of_clean_calls(spark, published):
     pct = [c for c in report.columns if c.startswith("pct_")]
     assert sum(r[0] == "theme_prevalence_report" for r in first) == len(pct) * report.count()
     assert spark.read.parquet(f"{target}/call_themes").where(F.col("event_id").isNotNull()).count() > 0
+
+
+def test_publication_picks_out_speech_once(spark, sf001, tmp_path, monkeypatch):
+    """Odd rows give the reports of the clean calls, and transcripts are searched for prospect speech in one place only."""
+    ask = say("the budget for ai")
+    calls = [call(1, 11, 1, [sentence(ask), sentence(ask, REP, 1), sentence(None, i=2), sentence("Ok", i=3)]),
+             call(1, 11, 1, [sentence("An earlier delivery that talked about budget.")], loaded_days_late=-1),
+             call(2, 11, 1, None, transcripts=[(None,), ([sentence(ask), sentence(ask, None)],)]),
+             call(3, 12, 1, [sentence(ask)], attendees=[attendee(BUYER, None)]), call(4, 12, 1, [sentence(ask)], attendees=[]),
+             call(5, 12, None, [sentence(ask)]), call(6, 12, 1, None, transcripts=[], has_transcript=False)]
+    days = [(dt.date(2024, 1, day), 1, "ent") for day in (11, 11, 12)]
+    folder = write_tables(spark, str(tmp_path / "in"), sf001, calls=[*calls, *calls[:3]], accounts=[(1, "APAC", "ANZ", "APAC")],
+                          opportunities=[(1, 1, 1, "Closed Won", "Plus")], user_snapshots=days,
+                          user_roles=[("ent", "Enterprise", "APAC", None, "Acquisition")])
+    tables = load_tables(spark, folder)
+    window, target, picked = jobs.full_span(tables), str(tmp_path / "out"), []
+    good = tables.with_calls(diagnostics.split_valid_calls(dedup.current_calls(tables.calls))[0])
+    expected = reports.theme_prevalence_report(good, window), reports.theme_quotes(good, window)
+    search = speech.prospect_sentences_array
+    monkeypatch.setattr(speech, "prospect_sentences_array", lambda *a: picked.append(a) or search(*a))
+    publication.publish_reports(tables, window, target)
+    for name, report in zip(("theme_prevalence_report", "theme_quotes"), expected):
+        rows = normalise(report.collect())
+        assert rows and normalise(spark.read.parquet(f"{target}/{name}").select(*report.columns).collect()) == rows
+    assert sorted(r.event_id for r in spark.read.parquet(f"{target}/set_aside").collect()) == [4, 5]
+    assert len(picked) == 1

theme_report_publication: pick out prospect speech once for all reports

Symptom: The theme table and the quotes each rebuilt the deal context, picked the prospect sentences out of all transcripts and shuffled whole transcripts for it. The clean calls were also copied in full, and finding the latest deliveries read all transcripts twice for every use.
Evidence: On 122,133 calls two shuffles carried 208 and 206 MB of transcripts, the copy took 129 MB, and the transcripts were read in full four times from the table and twice from the copy.
Fix: The context and the prospect sentences of clean calls are stored once, and both jobs read them. Sentences are picked out before the shuffle. The latest of repeated calls are stored, so each use reads the table once; there is no full copy any more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1332 -> 980 s, shuffle 4.34 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 3.90 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 252 -> 254 MB; at 6 GB of input CPU 4848 -> 3755 s, shuffle 28.38 -> 8.05 GB, spill 0.00 -> 0.00 GB, read 39.40 -> 23.29 GB, longest task 19 -> 36 s, peak JVM execution memory of a task 403 -> 448 MB; with hot keys, at 1 GB of input CPU 1213 -> 1067 s, shuffle 4.46 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 3.92 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 254 -> 252 MB.

@@ -6,11 +6,14 @@ per-sentence work of the theme jobs happens where the row is read, before any sh
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
 
+# Holds a call's prospect sentences where an earlier step has picked them out already.
+PROSPECT_SPEECH = "prospect_speech"
+
 
 def all_sentences(transcripts: Column | str = "transcript_details") -> Column:
     """Every sentence of every transcript of the call, in order.
@@ -55,6 +58,13 @@ def prospect_sentences_array(transcripts: Column | str = "transcript_details",
     return F.filter(all_sentences(transcripts), lambda s: is_prospect_sentence(s, emails, min_chars))
 
 
+def prospect_speech(calls: DataFrame, min_chars: int = config.MIN_SENTENCE_CHARS) -> Column:
+    """The prospect sentences of each of ``calls``: those that are picked out already, otherwise from the transcripts."""
+    if PROSPECT_SPEECH in calls.columns:
+        return F.col(PROSPECT_SPEECH)
+    return prospect_sentences_array("transcript_details", "attendee_details", min_chars)
+
+
 def texts(sentences: Column) -> Column:
     """The ``speaker_text`` of each sentence."""
     return F.transform(sentences, lambda s: s["speaker_text"])

@@ -43,12 +43,14 @@ def _once_per(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest of the rows that share ``keys``, all columns as they were.
 
     Repeated keys are found from narrow columns. Only their rows, a small part of the
-    table, are shuffled with the transcripts in them.
+    table, are shuffled with the transcripts in them. The latest of them are stored, so
+    each use of the result reads the table once.
     """
     repeated = stored(calls.groupBy(*keys).count().where("count > 1").select(*keys), "repeated-calls")
     few = broadcast_if_small(repeated, BROADCAST_MAX_KEYS)
     single = calls.join(few, list(keys), "left_anti").select(*calls.columns)
-    return single.unionByName(latest_per_key(calls.join(few, list(keys), "left_semi"), keys, F.col("loaded_at")))
+    latest = latest_per_key(calls.join(few, list(keys), "left_semi"), keys, F.col("loaded_at")).select(*calls.columns)
+    return single.unionByName(stored(latest, "latest-of-repeated"))
 
 
 def current_calls(calls: DataFrame) -> DataFrame:

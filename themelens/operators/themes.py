@@ -131,7 +131,7 @@ def per_call_row_counts(eligible: DataFrame, lexicon: Lexicon, keep: Sequence[st
     them after aggregating (``HAVING``). A row filter on the array here would be pushed
     by the optimizer below the shuffle and compute the array twice.
     """
-    kept = speech.prospect_sentences_array("transcript_details", "attendee_details", min_chars)
+    kept = speech.prospect_speech(eligible, min_chars)
     staged = eligible.select(*keep, speech.lower_texts(kept).alias("_texts"))
     size = F.size("_texts").cast("long").alias("n_sentences")
     if not lexicon.themes:

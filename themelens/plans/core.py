@@ -18,17 +18,19 @@ joins them to the same context.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
 from ..config import DateWindow
+from ..functions import speech
 from ..operators import enrich, filters, themes, transcripts
 from ..operators.partitioning import dealt_out, keep_matches
 from ..operators.themes import CALL_KEYS, Lexicon
 from ..session import stored
-from ..sources import Tables
+from ..sources import SPEECH_FIELDS, Tables
 
 CALL_COLUMNS = ("event_id", "call_date", "call_sentiment", "call_disposition", "opportunity_id")
 
@@ -91,20 +93,45 @@ def context_for_keys(keys: DataFrame, tables: Tables, window: DateWindow, region
                                    tables.user_roles, region)
 
 
+class SpokenCalls(NamedTuple):
+    """What several reports on one window share: its context, and the prospect sentences of each call that has one."""
+
+    context: DataFrame
+    calls: DataFrame
+
+
+def spoken_calls(tables: Tables, window: DateWindow, clean: DataFrame) -> SpokenCalls:
+    """The rows of ``clean``, a part of the calls in ``tables``, made ready for reports with the default rules.
+
+    The context covers all calls of ``tables``, since it takes only their scalar columns; what
+    only calls outside ``clean`` need finds no match later.
+    """
+    context = stored(call_context(tables, window), "context")
+    said = F.transform(speech.prospect_speech(clean), lambda s: F.struct(*[s[f].alias(f) for f in SPEECH_FIELDS]))
+    # Picked out before the calls are dealt out, so that nothing else of the transcripts is shuffled.
+    calls = calls_in_context(tables.with_calls(clean.withColumn(speech.PROSPECT_SPEECH, said)), window, context)
+    return SpokenCalls(context, stored(calls.select(*CALL_COLUMNS, speech.PROSPECT_SPEECH), "prospect-speech"))
+
+
 def prospect_sentences_detail(tables: Tables, window: DateWindow, region: str | None = config.REP_REGION,
                               roles_by_day: DataFrame | None = None,
                               min_duration: float = config.MIN_DURATION_MINUTES,
                               min_chars: int = config.MIN_SENTENCE_CHARS,
                               extra_call_columns: Sequence[str] = (),
-                              before_join: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                              before_join: Callable[[DataFrame], DataFrame] | None = None,
+                              spoken: SpokenCalls | None = None) -> DataFrame:
     """Prospect sentences with every context column (deal, account, owner, raw labels, e-mail).
 
     Sentence rows carry ``n_chars`` (code points of the text). ``before_join`` runs on
     the sentence rows before they meet the context, so per-sentence work (pattern
     tests, filters) is done once per sentence and only what it keeps is joined.
+    ``spoken``: the window's calls, if they are made ready already.
     """
-    ctx = stored(call_context(tables, window, region, roles_by_day, min_duration), "context")
-    calls = calls_in_context(tables, window, ctx, min_duration)
+    if spoken is None:
+        ctx = stored(call_context(tables, window, region, roles_by_day, min_duration), "context")
+        calls = calls_in_context(tables, window, ctx, min_duration)
+    else:
+        ctx, calls = spoken
     keep = [*CALL_COLUMNS, *extra_call_columns]
     sentences = transcripts.prospect_sentence_rows(calls, keep, min_chars)
     sentences = sentences.withColumn("n_chars", F.length("speaker_text").cast("long"))
@@ -116,9 +143,9 @@ def prospect_sentences_detail(tables: Tables, window: DateWindow, region: str |
 def prospect_sentences(tables: Tables, window: DateWindow, region: str | None = config.REP_REGION,
                        roles_by_day: DataFrame | None = None,
                        min_duration: float = config.MIN_DURATION_MINUTES,
-                       min_chars: int = config.MIN_SENTENCE_CHARS) -> DataFrame:
+                       min_chars: int = config.MIN_SENTENCE_CHARS, spoken: SpokenCalls | None = None) -> DataFrame:
     """Enriched prospect-only sentences: one row per context combination and surviving sentence."""
-    detail = prospect_sentences_detail(tables, window, region, roles_by_day, min_duration, min_chars)
+    detail = prospect_sentences_detail(tables, window, region, roles_by_day, min_duration, min_chars, spoken=spoken)
     return detail.select(*PROSPECT_SENTENCE_COLUMNS)
 
 
@@ -126,10 +153,17 @@ def call_theme_rows(tables: Tables, window: DateWindow, lexicon: Lexicon,
                     region: str | None = config.REP_REGION, roles_by_day: DataFrame | None = None,
                     min_duration: float = config.MIN_DURATION_MINUTES,
                     min_chars: int = config.MIN_SENTENCE_CHARS,
-                    extra_call_columns: Sequence[str] = (), only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Per call row and context combination: the context and the row's theme counts (ungrouped)."""
-    ctx = stored(call_context(tables, window, region, roles_by_day, min_duration, only), "context")
-    calls = calls_in_context(tables, window, ctx, min_duration)
+                    extra_call_columns: Sequence[str] = (), only: Callable[[DataFrame], DataFrame] | None = None,
+                    spoken: SpokenCalls | None = None) -> DataFrame:
+    """Per call row and context combination: the context and the row's theme counts (ungrouped).
+
+    ``spoken`` as in :func:`prospect_sentences_detail`.
+    """
+    if spoken is None:
+        ctx = stored(call_context(tables, window, region, roles_by_day, min_duration, only), "context")
+        calls = calls_in_context(tables, window, ctx, min_duration)
+    else:
+        ctx, calls = spoken
     keep = [*CALL_COLUMNS, *extra_call_columns]
     counts = themes.per_call_row_counts(calls, lexicon, keep, min_chars)
     return counts.join(ctx, ["opportunity_id", "call_date"])
@@ -140,18 +174,20 @@ def call_theme_counts(tables: Tables, window: DateWindow, lexicon: Lexicon,
                       keys: Sequence[str] = CALL_KEYS,
                       min_duration: float = config.MIN_DURATION_MINUTES,
                       min_chars: int = config.MIN_SENTENCE_CHARS,
-                      only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                      only: Callable[[DataFrame], DataFrame] | None = None,
+                      spoken: SpokenCalls | None = None) -> DataFrame:
     """Per call and context: how many prospect sentences match each theme."""
-    rows = call_theme_rows(tables, window, lexicon, region, roles_by_day, min_duration, min_chars, only=only)
+    rows = call_theme_rows(tables, window, lexicon, region, roles_by_day, min_duration, min_chars, only=only, spoken=spoken)
     return themes.call_themes(rows, lexicon, keys)
 
 
 def call_themes_staged(tables: Tables, window: DateWindow, lexicon: Lexicon,
                        region: str | None = config.REP_REGION, roles_by_day: DataFrame | None = None,
                        keys: Sequence[str] = CALL_KEYS,
-                       only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                       only: Callable[[DataFrame], DataFrame] | None = None,
+                       spoken: SpokenCalls | None = None) -> DataFrame:
     """Per-call theme counts with the deal's ``stage_group``; ``only`` as in :func:`call_context`."""
-    return enrich.bucket_stage(call_theme_counts(tables, window, lexicon, region, roles_by_day, keys, only=only))
+    return enrich.bucket_stage(call_theme_counts(tables, window, lexicon, region, roles_by_day, keys, only=only, spoken=spoken))
 
 
 def reported_call_themes(tables: Tables, window: DateWindow, lexicon: Lexicon,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ..config import DateWindow
 from ..operators import dedup
 from ..operators.themes import Lexicon
-from ..session import stored
 from ..sources import Tables
 from . import core, diagnostics, reports, storage
 
@@ -18,7 +17,7 @@ GROUPS = {"apac_subregion": "string", "stage_group": "string", "segment_bucket":
 
 
 def publish_reports(tables: Tables, window: DateWindow, target: str, lexicon: Lexicon | None = None) -> DataFrame:
-    """Sets bad calls aside, stores the themes of the others once, and publishes every report from them.
+    """Sets bad calls aside, stores the speech and themes of the others once, and publishes every report from them.
 
     Writes to ``target``: ``set_aside`` (call rows with the rules they break), ``call_themes``
     (staged counts by call date), one table per share report, and ``theme_quotes``. A second run
@@ -26,16 +25,15 @@ def publish_reports(tables: Tables, window: DateWindow, target: str, lexicon: Le
     """
     spark = tables.calls.sparkSession
     lexicon = lexicon or core.lexicon_of(tables)
-    clean = stored(diagnostics.quarantine_calls(tables.with_calls(dedup.current_calls(tables.calls)), f"{target}/set_aside"),
-                   "clean-calls")
-    good = tables.with_calls(clean)
-    staged = storage.write_call_themes(good, window, f"{target}/call_themes", lexicon)
+    clean = diagnostics.quarantine_calls(tables.with_calls(dedup.current_calls(tables.calls)), f"{target}/set_aside")
+    good, spoken = tables.with_calls(clean), core.spoken_calls(tables, window, clean)
+    staged = storage.write_call_themes(good, window, f"{target}/call_themes", lexicon, spoken)
     share_reports = {
         "theme_prevalence_report": reports.prevalence_from_staged(staged, lexicon, window),
         "open_and_closed_stage_report": reports.open_and_closed_stage_report(good, window, lexicon, staged=staged),
         "plus_acquisition_report": reports.plus_acquisition_report(good, window, lexicon, staged=staged),
     }
-    for name, report in {**share_reports, "theme_quotes": reports.theme_quotes(good, window)}.items():
+    for name, report in {**share_reports, "theme_quotes": reports.theme_quotes(good, window, spoken=spoken)}.items():
         report.write.mode("overwrite").parquet(f"{target}/{name}")
 
     def long(name: str) -> DataFrame:

@@ -78,9 +78,12 @@ QUOTE_COLUMNS = ("call_date", "apac_subregion", "current_stage_name", "speaker_t
 
 
 def theme_quotes(tables: Tables, window: DateWindow, pattern: str = config.QUOTE_PATTERN,
-                 k: int = config.QUOTE_LIMIT) -> DataFrame:
-    """The ``k`` most recent verbatim prospect quotes matching ``pattern``, any sub-region or stage."""
-    sentences = core.prospect_sentences(tables, window)
+                 k: int = config.QUOTE_LIMIT, spoken: core.SpokenCalls | None = None) -> DataFrame:
+    """The ``k`` most recent verbatim prospect quotes matching ``pattern``, any sub-region or stage.
+
+    ``spoken``: the window's calls, if they are made ready already.
+    """
+    sentences = core.prospect_sentences(tables, window, spoken=spoken)
     candidates = core.matching_sentences(sentences, pattern).select(*QUOTE_COLUMNS)
     return ordering.top_k_recent(candidates, k)
 

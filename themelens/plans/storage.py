@@ -77,16 +77,17 @@ def read_stored(spark: SparkSession, target: str, lexicon: Lexicon) -> DataFrame
     return rows.select(*schema.fieldNames())
 
 
-def write_call_themes(tables: Tables, window: DateWindow, target: str, lexicon: Lexicon | None = None) -> DataFrame:
+def write_call_themes(tables: Tables, window: DateWindow, target: str, lexicon: Lexicon | None = None,
+                      spoken: core.SpokenCalls | None = None) -> DataFrame:
     """Writes the window's staged per-call counts to ``target``, replacing only the window's dates.
 
     Returns the stored rows of the window after the write. Refreshes logged before it no
-    longer count as done.
+    longer count as done. ``spoken``: the window's calls, if they are made ready already.
     """
     spark = tables.calls.sparkSession
     lexicon = lexicon or core.lexicon_of(tables)
     days = spark.range(window.days).select(F.date_add(F.lit(window.start), F.col("id").cast("int")).alias("call_date"))
-    _replace_dates(core.call_themes_staged(tables, window, lexicon), days, target)
+    _replace_dates(core.call_themes_staged(tables, window, lexicon, spoken=spoken), days, target)
     table = read_stored(spark, target, lexicon)
     return table.where((F.col("call_date") >= F.lit(window.start)) & (F.col("call_date") < F.lit(window.end)))
 
