@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from themelens import config, jobs, load_tables
 from themelens.plans import changelog, core, loads, quote_index, reach
 from themelens.plans import reference_sql as sql
+from themelens.sources import scan_calls
 
+from .builders import call, say, sentence, write_tables
 from .conftest import duck_for, normalise
 
 
@@ -120,3 +122,22 @@ def test_account_reach_is_close_to_exact_counts(spark, sf01, tables, tmp_path):
     got = {(r.day, r.apac_subregion, r.theme): r.accounts for r in reach.theme_account_reach(spark, store, window).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(n - exact[k]) <= max(1, exact[k] / 10) for k, n in got.items())
+
+
+def test_later_loads_read_new_calls_from_their_copy(spark, sf001, tmp_path):
+    """The sentences are made up for the test. Calls, some without a load time, come two times each."""
+    ask = say("the budget for ai")
+    old = [call(n, 11, 1, [sentence(ask)]) for n in (1, 2)]
+    new = [call(3, 12, 1, [sentence(ask), sentence(ask, i=1)]), call(2, 11, 1, [sentence(ask)], loaded_days_late=2),
+           call(4, 12, None, None, transcripts=[(None,)]), (*call(5, 12, 1, [sentence(ask)])[:-1], None)]
+    folder = write_tables(spark, str(tmp_path / "in"), sf001, calls=[*old, *new, *old, *new])
+    calls, store = scan_calls(spark, f"{folder}/calls.parquet"), str(tmp_path / "index")
+    first = calls.where("loaded_at < '2024-01-12'")
+    assert loads.calls_of(first, loads.new_deliveries(first, store), store).count() == 2
+    quote_index.index_calls(first, store)
+    later = loads.calls_of(calls, loads.new_deliveries(calls, store), store)
+    assert sorted(r.event_id for r in later.collect()) == [2, 3, 4]
+    assert not [path for path in later.inputFiles() if path.startswith(f"file://{folder}/")]
+    quote_index.index_calls(calls, store)
+    said = loads.read(spark, store, "speech", quote_index.SPEECH).collect()
+    assert sorted((r.event_id, len(r.texts)) for r in said) == [(1, 1), (2, 1), (2, 1), (3, 2)]

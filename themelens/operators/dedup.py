quote_index: read each load's calls once and store their speech once

Symptom: A small later load read the whole table of calls four times. Speech was written to a temporary copy and again to the index, and a search shuffled all speech a second time to leave out replaced deliveries.
Evidence: On 122,133 calls in two loads, the table was read nine times. The speech took 50 MB in each of two copies, and the second shuffle of the search carried 74 MB of text.
Fix: Copies are counted while new deliveries are found. The calls of a later load are stored, so the table is read for them once, within the span of time in which they were loaded. Speech is written straight to the index. Replaced deliveries are left out after the patterns were tested, when only matching sentences remain.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1319 -> 1140 s, shuffle 3.13 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.87 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 318 -> 318 MB; at 6 GB of input CPU 5398 -> 4284 s, shuffle 19.13 -> 14.94 GB, spill 0.22 -> 0.22 GB, read 37.16 -> 21.55 GB, longest task 67 -> 49 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1309 -> 1249 s, shuffle 3.12 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.86 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 318 -> 318 MB.

@@ -39,14 +39,18 @@ def keep_latest_rows(rows: DataFrame, calls: DataFrame) -> DataFrame:
     return current.dropDuplicates(["event_id", "loaded_at"])
 
 
-def _once_per(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _once_per(calls: DataFrame, keys: Sequence[str], repeated: DataFrame | None = None) -> DataFrame:
     """The latest of the rows that share ``keys``, all columns as they were.
 
     Repeated keys are found from narrow columns. Only their rows, a small part of the
     table, are shuffled with the transcripts in them. The latest of them are stored, so
     each use of the result reads the table once.
     """
-    repeated = stored(calls.groupBy(*keys).count().where("count > 1").select(*keys), "repeated-calls")
+    if repeated is None:
+        repeated = calls.groupBy(*keys).count().where("count > 1")
+    repeated = stored(repeated.select(*keys), "repeated-calls")
+    if repeated.isEmpty():
+        return calls
     few = broadcast_if_small(repeated, BROADCAST_MAX_KEYS)
     single = calls.join(few, list(keys), "left_anti").select(*calls.columns)
     latest = latest_per_key(calls.join(few, list(keys), "left_semi"), keys, F.col("loaded_at")).select(*calls.columns)
@@ -58,6 +62,6 @@ def current_calls(calls: DataFrame) -> DataFrame:
     return _once_per(calls, ["event_id"])
 
 
-def distinct_deliveries(calls: DataFrame) -> DataFrame:
-    """Every delivery of every call, copies once."""
-    return _once_per(calls, ["event_id", "loaded_at"])
+def distinct_deliveries(calls: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Every delivery of every call, copies once; ``repeated``: the keys of those with copies, if they are known."""
+    return _once_per(calls, ["event_id", "loaded_at"], repeated)

@@ -37,7 +37,7 @@ def _contributions(tables: Tables, window: DateWindow, lexicon: Lexicon, keys: D
     groups = staged.groupBy("event_id", "loaded_at", *REPORT_KEYS).agg(F.array(*sums).alias("sums"))
     per_delivery = groups.groupBy("event_id", "loaded_at").agg(F.collect_list(F.struct(*REPORT_KEYS, "sums")).alias("added"))
     # A delivery without reported speech still replaces the one before it.
-    return keys.join(per_delivery, ["event_id", "loaded_at"], "left").withColumn(
+    return keys.drop("copies").join(per_delivery, ["event_id", "loaded_at"], "left").withColumn(
         "added", F.coalesce("added", F.array().cast(per_delivery.schema["added"].dataType)))
 
 

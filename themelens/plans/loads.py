@@ -30,12 +30,27 @@ def _loads(spark: SparkSession, store: str) -> list[str]:
     return [r.load for r in spark.read.schema("load string, place int").parquet(path).orderBy("place").collect()]
 
 
-def publish(store: str, tables: dict[str, DataFrame]) -> None:
-    """Adds the rows of ``tables`` to the store's tables of those names, all of them at once."""
-    spark = next(iter(tables.values())).sparkSession
-    place, load = len(_loads(spark, store)), f"l{uuid.uuid4().hex}"
+def new_load() -> str:
+    """An id for a load that is about to write its tables."""
+    return f"l{uuid.uuid4().hex}"
+
+
+def written(store: str, name: str, load: str, rows: DataFrame) -> DataFrame:
+    """``rows`` as ``load`` has written them to the table ``name``, which other readers see once the load is published."""
+    path = os.path.join(store, name, f"load={load}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish(store: str, tables: dict[str, DataFrame], load: str | None = None) -> None:
+    """Adds the rows of ``tables`` to the store's tables of those names, all of them at once.
+
+    So are the tables that ``load`` has written already.
+    """
+    spark, load = next(iter(tables.values())).sparkSession, load or new_load()
+    place = len(_loads(spark, store))
     for name, rows in tables.items():
-        rows.write.parquet(os.path.join(store, name, f"load={load}"))
+        written(store, name, load, rows)
     spark.createDataFrame([(load, place)], "load string, place int").write.mode("append").parquet(os.path.join(store, _LIST))
 
 
@@ -51,20 +66,27 @@ def read(spark: SparkSession, store: str, name: str, schema: str, last_only: boo
 
 
 def new_deliveries(calls: DataFrame, store: str) -> DataFrame:
-    """``event_id, loaded_at`` of deliveries that the store's table ``deliveries`` doesn't list yet, once each."""
+    """``event_id, loaded_at`` of deliveries that the store's table ``deliveries`` doesn't list yet, once each, and their ``copies``."""
+    on = ["event_id", "loaded_at"]
     seen = read(calls.sparkSession, store, "deliveries", DELIVERY)
-    keys = calls.select("event_id", "loaded_at").distinct().join(seen, ["event_id", "loaded_at"], "left_anti")
-    return stored(keys, "new-deliveries")
+    return stored(calls.groupBy(*on).agg(F.count("*").alias("copies")).join(seen, on, "left_anti"), "new-deliveries")
 
 
 def calls_of(calls: DataFrame, keys: DataFrame, store: str) -> DataFrame:
     """The calls of ``keys``, their deliveries that ``store`` doesn't list yet, copies once.
 
-    Where too many are new to broadcast them, as in a first load, those that the store lists are left
-    out instead, so that no transcripts are shuffled to find the new ones.
+    Only the span of time in which they were loaded is read. In a first load all are new. A later load is
+    mostly a small part of the table, so its calls are stored and the table isn't read for them again. Where too
+    many are new to broadcast them, those that the store lists are left out instead, so that no transcripts
+    are shuffled to find the new ones.
     """
-    on = ["event_id", "loaded_at"]
-    if keys.count() <= BROADCAST_MAX_KEYS:
-        return distinct_deliveries(keep_matches(calls, keys, on))
-    seen = broadcast_if_small(read(calls.sparkSession, store, "deliveries", DELIVERY), BROADCAST_MAX_KEYS)
-    return distinct_deliveries(calls.join(seen, on, "left_anti"))
+    spark, on = calls.sparkSession, ["event_id", "loaded_at"]
+    loaded = F.unix_micros("loaded_at")
+    n, first, last = keys.agg(F.count("*"), F.min(loaded), F.max(loaded)).first()
+    new = calls.where(F.col("loaded_at").between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last)]))
+    if _loads(spark, store):
+        if n <= BROADCAST_MAX_KEYS:
+            new = stored(keep_matches(new, keys, on), "new-calls")
+        else:
+            new = new.join(broadcast_if_small(read(spark, store, "deliveries", DELIVERY), BROADCAST_MAX_KEYS), on, "left_anti")
+    return distinct_deliveries(new, keys.where("copies > 1"))

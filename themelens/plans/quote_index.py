@@ -74,13 +74,15 @@ def index_calls(calls: DataFrame, store: str, min_duration: float = config.MIN_D
         return
     new = loads.calls_of(filters.filter_min_duration(filters.filter_transcribed(calls), min_duration), keys, store)
     texts = speech.texts(speech.prospect_sentences_array("transcript_details", "attendee_details", min_chars))
-    said = stored(new.select(F.monotonically_increasing_id().alias("number"), "event_id", "loaded_at",
-                             utc_date("event_start").alias("call_date"), "opportunity_id", texts.alias("texts")),
-                  "speech").where(F.size("texts") > 0)
+    numbered = new.select(F.monotonically_increasing_id().alias("number"), "event_id", "loaded_at",
+                          utc_date("event_start").alias("call_date"), "opportunity_id", texts.alias("texts"))
+    load = loads.new_load()
+    # Written first, so that the triples are taken from the numbered speech as it is stored.
+    said = loads.written(store, "speech", load, numbered.where(F.size("texts") > 0))
     found = said.select("number", F.lower(F.array_join("texts", "\n")).alias("text")).mapInArrow(_triple_lists, LISTS)
-    loads.publish(store, {"deliveries": keys, "speech": said,
+    loads.publish(store, {"deliveries": keys.drop("copies"),
                           # In order, so that a search skips all row groups but those of its triples.
-                          "triples": found.repartition("triple").sortWithinPartitions("triple")})
+                          "triples": found.repartition("triple").sortWithinPartitions("triple")}, load)
 
 
 def needed_triples(pattern: str) -> list[set[str]] | None:
@@ -130,9 +132,11 @@ def search_quotes(store: str, tables: Tables, window: DateWindow, patterns: Sequ
         found = F.filter("texts", lambda t: matches_lowered(t, pattern))
         return F.struct(F.lit(pattern).alias("pattern"), F.when(F.array_contains("patterns", pattern), found).alias("quotes"))
 
-    quotes = said.join(latest, ["event_id", "loaded_at"], "left_semi").select(
-        "event_id", "call_date", "opportunity_id", F.explode(F.array(*map(quotes_of, patterns))).alias("hit")).select(
-        "event_id", "call_date", "opportunity_id", "hit.pattern", F.explode("hit.quotes").alias("speaker_text"))
+    call = ["event_id", "loaded_at", "call_date", "opportunity_id"]
+    quotes = said.select(*call, F.explode(F.array(*map(quotes_of, patterns))).alias("hit")).select(
+        *call, "hit.pattern", F.explode("hit.quotes").alias("speaker_text"))
     quotes = stored(quotes, "quotes")
     context = core.context_for_keys(enrich.deal_days(quotes), tables, window)
-    return quotes.join(context, ["opportunity_id", "call_date"]).select(*QUOTE_COLUMNS)
+    # Replaced deliveries go here, where only matching sentences are left to be shuffled.
+    current = quotes.join(latest, ["event_id", "loaded_at"], "left_semi")
+    return current.join(context, ["opportunity_id", "call_date"]).select(*QUOTE_COLUMNS)
