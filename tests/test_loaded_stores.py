@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +143,13 @@ def test_later_loads_read_new_calls_from_their_copy(spark, sf001, tmp_path):
     quote_index.index_calls(calls, store)
     said = loads.read(spark, store, "speech", quote_index.SPEECH).collect()
     assert sorted((r.event_id, len(r.texts)) for r in said) == [(1, 1), (2, 1), (2, 1), (3, 2)]
+
+
+def test_changelog_shuffles_no_whole_transcripts(spark, tables, tmp_path):
+    store = str(tmp_path / "changes")
+    keys = loads.new_deliveries(tables.calls, store)
+    new = changelog._contributions(tables, jobs.full_span(tables), core.lexicon_of(tables), keys, store)
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        new.explain("formatted")
+    dealt = [step for step in out.getvalue().split("\n\n") if "REPARTITION_BY_NUM" in step]
+    assert dealt and not [step for step in dealt if "transcript_details" in step]

@@ -31,7 +31,7 @@ def _contributions(tables: Tables, window: DateWindow, lexicon: Lexicon, keys: D
     """What each delivery of ``keys`` adds to the groups of the report: a call, and rows per share column."""
     calls = loads.calls_of(tables.speech_calls, keys, store)
     rows = core.call_theme_rows(tables.with_calls(calls), window, lexicon, extra_call_columns=["loaded_at"],
-                                only=core.restrict_to_reported)
+                                only=core.restrict_to_reported, speech_only=True)
     staged = enrich.bucket_stage(themes.call_themes(rows, lexicon, [*CALL_KEYS, "loaded_at"]))
     sums = [F.lit(1).cast("long"), *[rows_at_least(theme, hits).cast("long") for _, theme, hits in lexicon.report_columns()]]
     groups = staged.groupBy("event_id", "loaded_at", *REPORT_KEYS).agg(F.array(*sums).alias("sums"))
